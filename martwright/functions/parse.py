@@ -56,3 +56,20 @@ def to_second(ts: Column) -> Column:
 def null_if_empty(c) -> Column:
     col = _col(c)
     return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
+
+
+# The same conversions as SQL text, for wide projections built in one call.
+def money_sql(c: str, precision: int = 12) -> str:
+    return f"CAST(round(CAST(`{c}` AS {EXACT}), 2) AS decimal({precision},2)) AS `{c}`"
+
+
+def whole_sql(c: str) -> str:
+    return f"CAST(round(CAST(`{c}` AS {EXACT}), 0) AS bigint) AS `{c}`"
+
+
+def date_sql(c: str) -> str:
+    return f"CAST(`{c}` AS date) AS `{c}`"
+
+
+def timestamp_sql(c: str) -> str:
+    return f"CAST(`{c}` AS timestamp_ntz) AS `{c}`"

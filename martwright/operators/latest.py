@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 def keep_latest(df: DataFrame, keys, order_by) -> DataFrame:
     """One row per ``keys``: the greatest by ``order_by`` (columns or names, all descending)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in rest])
-    return (df.groupBy(*keys).agg(F.max(packed).alias("_w"))
-            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]))
+    ordered = df.select(*keys, *[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}")
+                                 for i, o in enumerate(order_by)], *rest)
+    packed = ", ".join([f"_o{i}" for i in range(len(order_by))] + [f"`{c}`" for c in rest])
+    return (ordered.groupBy(*keys).agg(F.expr(f"max(struct({packed}))").alias("_w"))
+            .selectExpr(*[f"`{k}`" for k in keys], *[f"_w.`{c}` AS `{c}`" for c in rest]))

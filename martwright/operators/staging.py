@@ -75,10 +75,9 @@ def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         rejects(null_id, rules[:1], "RAW.CUSTOMERS", "customer_id", null_key_row_id("customer_id")))
     accepted = with_id.where(email_ok)
     clean = _latest_by_update(accepted.select(*CUSTOMER_COLUMNS, "ingestion_timestamp"), "customer_id")
-    clean = clean.select(
+    clean = clean.selectExpr(
         "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
-        parse.date("registration_date").alias("registration_date"), "customer_segment",
-        parse.timestamp("updated_at").alias("updated_at"))
+        parse.date_sql("registration_date"), "customer_segment", parse.timestamp_sql("updated_at"))
     return clean, rej
 
 
@@ -97,10 +96,10 @@ def stage_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rej = rejects(raw, rules, "RAW.PRODUCTS", "product_id")
     accepted = raw.where(F.col("category").isNotNull() & (lp >= 0) & (uc >= 0))
     clean = _latest_by_update(accepted.select(*PRODUCT_COLUMNS, "ingestion_timestamp"), "product_id")
-    clean = clean.select(
+    clean = clean.selectExpr(
         "product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
-        parse.money("unit_cost").alias("unit_cost"), parse.money("list_price").alias("list_price"),
-        "active_flag", parse.timestamp("updated_at").alias("updated_at"))
+        parse.money_sql("unit_cost"), parse.money_sql("list_price"), "active_flag",
+        parse.timestamp_sql("updated_at"))
     return clean, rej
 
 
@@ -117,10 +116,10 @@ def stage_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date) -> tup
     rej = rejects(df, rules, "RAW.ORDERS", "order_id")
     accepted = df.where(F.col("_has_customer") & (od <= F.lit(run_date)) & known)
     clean = _latest_by_update(accepted.select(*ORDER_COLUMNS, "ingestion_timestamp"), "order_id")
-    clean = clean.select(
-        "order_id", "customer_id", "store_id", parse.date("order_date").alias("order_date"),
-        "order_status", "currency", parse.money("total_amount", 14).alias("total_amount"),
-        parse.timestamp("created_at").alias("created_at"), parse.timestamp("updated_at").alias("updated_at"))
+    clean = clean.selectExpr(
+        "order_id", "customer_id", "store_id", parse.date_sql("order_date"), "order_status", "currency",
+        parse.money_sql("total_amount", 14), parse.timestamp_sql("created_at"),
+        parse.timestamp_sql("updated_at"))
     return clean, rej
 
 
@@ -137,11 +136,9 @@ def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     accepted = df.where((qty > 0) & (price >= 0) & F.col("_has_order") & F.col("_has_product"))
     clean = keep_latest(accepted.select(*ITEM_COLUMNS, "ingestion_timestamp"), "order_item_id",
                         ["ingestion_timestamp"])
-    clean = clean.select(
-        "order_item_id", "order_id", "product_id", parse.whole("quantity").alias("quantity"),
-        parse.money("unit_price").alias("unit_price"),
-        parse.money("discount_amount").alias("discount_amount"),
-        parse.money("tax_amount").alias("tax_amount"))
+    clean = clean.selectExpr(
+        "order_item_id", "order_id", "product_id", parse.whole_sql("quantity"),
+        parse.money_sql("unit_price"), parse.money_sql("discount_amount"), parse.money_sql("tax_amount"))
     return clean, rej
 
 
@@ -156,8 +153,7 @@ def stage_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
     accepted = df.where((qty > 0) & (refund >= 0) & F.col("_has_item"))
     clean = keep_latest(accepted.select(*RETURN_COLUMNS, "ingestion_timestamp"), "return_id",
                         ["ingestion_timestamp"])
-    clean = clean.select(
-        "return_id", "order_item_id", parse.date("return_date").alias("return_date"), "return_reason",
-        parse.whole("return_quantity").alias("return_quantity"),
-        parse.money("refund_amount").alias("refund_amount"))
+    clean = clean.selectExpr(
+        "return_id", "order_item_id", parse.date_sql("return_date"), "return_reason",
+        parse.whole_sql("return_quantity"), parse.money_sql("refund_amount"))
     return clean, rej

@@ -18,30 +18,47 @@ from martwright.functions.dates import date_of_key
 from martwright.operators import facts as facts_ops
 from martwright.operators import marts, profiling, reports
 from martwright.plans import warehouse as wh
+from martwright.plans.materialize import Scratch
+from martwright.operators.staging import (CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS,
+                                          PRODUCT_COLUMNS, RETURN_COLUMNS)
 from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, FEEDS
 from martwright.sources.files import read_deliveries
 
 
-def first_build(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> dict[str, DataFrame]:
-    raw = wh.land_all(spark, data_dir)
-    tables = wh.build(spark, raw, RunContext(run_date))
-    tables.update(raw)
-    return tables
+# Builds shared by the queries of one Spark application, per input folder and run date.
+_BUILDS: dict[tuple, wh.Warehouse] = {}
 
 
-def first_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> dict[str, DataFrame]:
-    tables = first_build(spark, data_dir, run_date)
-    tables.update(wh.refresh(tables))
-    return tables
+def first_build(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> wh.Warehouse:
+    """The warehouse built from empty over every delivery in ``data_dir``.
+
+    Landed raw tables are written once to the checkpoint folder; staging,
+    dimension, fact and mart tables are written on first use. Later queries of
+    the same application over the same input read the written tables.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), run_date)
+    w = _BUILDS.get(key)
+    if w is None:
+        scratch = Scratch(spark, f"build-{run_date.isoformat()}")
+        raw = {t: scratch(t, df) for t, df in wh.land_all(spark, data_dir).items()}
+        w = wh.Warehouse(spark, raw, RunContext(run_date), sink=scratch)
+        _BUILDS[key] = w
+    return w
+
+
+first_refresh = first_build
+
+
+def _columns(df: DataFrame, names) -> DataFrame:
+    return df.select(*names)
 
 
 # ---- landing -------------------------------------------------------------------------------
 
 def _ingest(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        f = FEEDS[name]
-        return landing.land(read_deliveries(spark, data_dir, f), f)
+        return first_build(spark, data_dir)[FEEDS[name].table]
     run.__name__ = f"ingest_{name}"
     run.__doc__ = f"Landed rows of the {name} feed after every delivery, from empty."
     return run
@@ -83,23 +100,25 @@ def raw_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- staging ---------------------------------------------------------------------------------
 
-def _clean(name: str):
+def _clean(name: str, columns):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return first_build(spark, data_dir)[name]
+        return first_build(spark, data_dir)[name].select(*columns)
     run.__name__ = name
+    run.__doc__ = f"The {name} staging table after one build from empty."
     return run
 
 
-stage_customers = _clean("customers_clean")
-stage_products = _clean("products_clean")
-stage_orders = _clean("orders_clean")
-stage_order_items = _clean("order_items_clean")
-stage_returns = _clean("returns_clean")
+stage_customers = _clean("customers_clean", CUSTOMER_COLUMNS)
+stage_products = _clean("products_clean", PRODUCT_COLUMNS)
+stage_orders = _clean("orders_clean", ORDER_COLUMNS)
+stage_order_items = _clean("order_items_clean", ITEM_COLUMNS)
+stage_returns = _clean("returns_clean", RETURN_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quarantine entry per landed row and rule it breaks."""
-    return first_build(spark, data_dir)["rejected_records"]
+    return first_build(spark, data_dir)["rejected_records"].select(
+        "batch_id", "source_table", "record_key", "rejection_reason", "record_payload")
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +140,21 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- dimensions and facts ---------------------------------------------------------------------
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_build(spark, data_dir)["dim_store"]
+    return first_build(spark, data_dir)["dim_store"].select(
+        "store_key", "store_id", "store_name", "store_type", "city", "country", "region", "opening_date")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_build(spark, data_dir)["dim_customer"]
+    return first_build(spark, data_dir)["dim_customer"].select(
+        "customer_key", "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
+        "customer_segment", "registration_date", "effective_from", "effective_to", "is_current",
+        "record_hash")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_build(spark, data_dir)["dim_product"]
+    return first_build(spark, data_dir)["dim_product"].select(
+        "product_key", "product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
+        "unit_cost", "list_price", "effective_from", "effective_to", "is_current", "record_hash")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +191,7 @@ def _mart(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return first_refresh(spark, data_dir)[name]
     run.__name__ = name
+    run.__doc__ = f"The {name} mart refreshed from a warehouse built from empty."
     return run
 
 
@@ -178,3 +204,69 @@ monthly_sales_summary = _mart("monthly_sales_summary")
 
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.approx_daily_customers(first_build(spark, data_dir)["fact_sales"])
+
+
+# ---- reports -------------------------------------------------------------------------------
+
+def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over all sales facts."""
+    return reports.kpis(first_build(spark, data_dir)["fact_sales"])
+
+
+def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_trend(first_refresh(spark, data_dir)["daily_sales"])
+
+
+def revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_vs_target(first_refresh(spark, data_dir)["store_target_performance"])
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_category(first_refresh(spark, data_dir)["monthly_product_performance"])
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ranked_products(first_refresh(spark, data_dir)["monthly_product_performance"], 10)
+
+
+def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ranked_products(first_refresh(spark, data_dir)["monthly_product_performance"], 10,
+                                   bottom=True)
+
+
+def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_return_rate(first_refresh(spark, data_dir)["monthly_product_performance"])
+
+
+def lifetime_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lifetime_value_summary(first_refresh(spark, data_dir)["customer_360_summary"])
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_customers(first_refresh(spark, data_dir)["customer_360_summary"], 10)
+
+
+def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = first_refresh(spark, data_dir)
+    return reports.revenue_by_segment(w["customer_360_summary"], w["dim_customer"])
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_vs_returning(first_refresh(spark, data_dir)["customer_360_summary"])
+
+
+def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_store(first_refresh(spark, data_dir)["daily_sales"])
+
+
+def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = first_refresh(spark, data_dir)
+    return reports.regional_performance(w["daily_sales"], w["dim_store"])
+
+
+def target_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.target_achievement(first_refresh(spark, data_dir)["store_target_performance"])
+
+
+def store_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_profitability(first_refresh(spark, data_dir)["daily_sales"])

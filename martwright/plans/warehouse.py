@@ -11,6 +11,7 @@ decides what to write and where to cut lineage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +50,6 @@ def _stamp(df: DataFrame, ctx: RunContext) -> DataFrame:
         "loaded_at", F.lit(ctx.run_ts).cast("timestamp_ntz"))
 
 
-def _merge(prior: dict | None, name: str, fresh: DataFrame, keys, keep=()) -> DataFrame:
-    current = prior.get(name) if prior else None
-    if current is None:
-        return fresh
-    return upsert(current.select(*fresh.columns), fresh, keys, keep)
-
-
 def new_rejects(found: DataFrame, logged: DataFrame | None) -> DataFrame:
     """Rejects not yet logged for the same batch, table, key and reason (NULL-safe)."""
     if logged is None:
@@ -64,71 +58,137 @@ def new_rejects(found: DataFrame, logged: DataFrame | None) -> DataFrame:
     return found.join(logged.select(*REJECT_KEY).distinct(), cond, "left_anti")
 
 
-def stage_all(raw: dict[str, DataFrame], run_date: dt.date) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Clean rows and rejects of the five screened feeds, each against the clean parents."""
-    customers = staging.stage_customers(raw["raw_customers"])
-    products = staging.stage_products(raw["raw_products"])
-    orders = staging.stage_orders(raw["raw_orders"], customers[0], run_date)
-    items = staging.stage_order_items(raw["raw_order_items"], orders[0], products[0])
-    returns = staging.stage_returns(raw["raw_returns"], items[0])
-    return {"customers_clean": customers, "products_clean": products, "orders_clean": orders,
-            "order_items_clean": items, "returns_clean": returns}
-
+class Warehouse:
+    """The tables of one build run, computed on first use.
 
-def build(spark: SparkSession, raw: dict[str, DataFrame], ctx: RunContext | None = None,
-          prior: dict[str, DataFrame] | None = None, staged: dict | None = None) -> dict[str, DataFrame]:
-    """All build tables after one run. ``prior`` holds the previous run's tables, if any.
-
-    ``staged`` may pass in already materialized staging tables (clean tables
-    after their upsert) to build dimensions and facts from.
+    ``raw`` maps the seven raw table names to landed rows. ``prior`` holds the
+    previous run's tables when the warehouse already exists: staging tables and
+    facts are then upserted, dimensions evolve, and only new rejects are kept.
+    ``sink(name, df)`` decides how a computed table is kept (written and read
+    back, or left lazy); each table passes through it once.
     """
-    ctx = ctx or RunContext(DEFAULT_RUN_DATE)
-    out: dict[str, DataFrame] = {}
-    if staged is None:
-        stages = stage_all(raw, ctx.run_date)
+
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], ctx: RunContext | None = None,
+                 prior: dict[str, DataFrame] | None = None, sink: Callable | None = None):
+        self.spark = spark
+        self.raw = raw
+        self.ctx = ctx or RunContext(DEFAULT_RUN_DATE)
+        self.prior = prior or {}
+        self.sink = sink or (lambda name, df: df)
+        self._tables: dict[str, DataFrame] = {}
+        self._found: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if name in self.raw:
+                return self.raw[name]
+            self._tables[name] = self.sink(name, getattr(self, f"_build_{name}")())
+        return self._tables[name]
+
+    def tables(self, names=BUILD_TABLES) -> dict[str, DataFrame]:
+        return {n: self[n] for n in names}
+
+    # -- staging: clean rows upserted over the previous run, rejects found this run
+    def _staged(self, name: str, clean: DataFrame, found: DataFrame) -> DataFrame:
+        self._found[name] = found
+        clean = _stamp(clean, self.ctx)
+        current = self.prior.get(name)
+        if current is None:
+            return clean
+        return upsert(current.select(*clean.columns), clean, STAGING_KEYS[name])
+
+    def rejects_of(self, name: str) -> DataFrame:
+        """Rejects the staging of ``name`` found this run (logged before or not)."""
+        self[name]
+        return self._found[name]
+
+    def _build_customers_clean(self):
+        return self._staged("customers_clean", *staging.stage_customers(self.raw["raw_customers"]))
+
+    def _build_products_clean(self):
+        return self._staged("products_clean", *staging.stage_products(self.raw["raw_products"]))
+
+    def _build_orders_clean(self):
+        return self._staged("orders_clean", *staging.stage_orders(
+            self.raw["raw_orders"], self["customers_clean"], self.ctx.run_date))
+
+    def _build_order_items_clean(self):
+        return self._staged("order_items_clean", *staging.stage_order_items(
+            self.raw["raw_order_items"], self["orders_clean"], self["products_clean"]))
+
+    def _build_returns_clean(self):
+        return self._staged("returns_clean", *staging.stage_returns(
+            self.raw["raw_returns"], self["order_items_clean"]))
+
+    def _build_rejected_records(self):
         found = None
-        for name, (clean, rej) in stages.items():
-            out[name] = _merge(prior, name, clean, STAGING_KEYS[name])
-            found = rej if found is None else found.unionByName(rej)
-        out["rejected_records"] = new_rejects(found, prior.get("rejected_records") if prior else None)
-    else:
-        out.update(staged)
-
-    out["dim_date"] = dims.calendar(spark)
-    out["dim_sales_channel"] = dims.channels(spark)
-    out["dim_order_status"] = dims.order_statuses(spark)
-    out["dim_store"] = dims.load_stores(raw["raw_stores"], prior.get("dim_store") if prior else None)
-    out["dim_customer"] = dims.load_customers(out["customers_clean"],
-                                              prior.get("dim_customer") if prior else None, ctx.run_date)
-    out["dim_product"] = dims.load_products(out["products_clean"],
-                                            prior.get("dim_product") if prior else None, ctx.run_date)
-    out.update(build_facts(raw, out, prior))
-    return out
-
-
-def build_facts(raw: dict[str, DataFrame], wh: dict[str, DataFrame],
-                prior: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    sales = facts.sales_fact(wh["order_items_clean"], wh["orders_clean"], wh["dim_customer"],
-                             wh["dim_product"], wh["dim_store"], wh["dim_order_status"],
-                             wh["dim_sales_channel"])
-    rets = facts.returns_fact(wh["returns_clean"], wh["order_items_clean"], wh["orders_clean"],
-                              wh["dim_customer"], wh["dim_product"], wh["dim_store"])
-    targets = facts.targets_fact(raw["raw_sales_targets"], wh["dim_store"])
-    return {"fact_sales": _merge(prior, "fact_sales", sales, "order_item_id"),
-            "fact_returns": _merge(prior, "fact_returns", rets, "return_id"),
-            "fact_sales_target": _merge(prior, "fact_sales_target", targets, ["store_id", "month_date_key"])}
-
-
-def refresh(wh: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        for name in STAGING_TABLES:
+            r = self.rejects_of(name)
+            found = r if found is None else found.unionByName(r)
+        fresh = new_rejects(found, self.prior.get("rejected_records"))
+        return fresh.withColumn("rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz"))
+
+    # -- dimensions
+    def _build_dim_date(self):
+        return dims.calendar(self.spark)
+
+    def _build_dim_sales_channel(self):
+        return dims.channels(self.spark)
+
+    def _build_dim_order_status(self):
+        return dims.order_statuses(self.spark)
+
+    def _build_dim_store(self):
+        return dims.load_stores(self.raw["raw_stores"], self.prior.get("dim_store"))
+
+    def _build_dim_customer(self):
+        return dims.load_customers(self["customers_clean"], self.prior.get("dim_customer"), self.ctx.run_date)
+
+    def _build_dim_product(self):
+        return dims.load_products(self["products_clean"], self.prior.get("dim_product"), self.ctx.run_date)
+
+    # -- facts: every produced row is bound to current versions, then upserted
+    def _fact(self, name: str, fresh: DataFrame, keys) -> DataFrame:
+        fresh = _stamp(fresh, self.ctx)
+        current = self.prior.get(name)
+        if current is None:
+            return fresh
+        return upsert(current.select(*fresh.columns), fresh, keys)
+
+    def _build_fact_sales(self):
+        return self._fact("fact_sales", facts.sales_fact(
+            self["order_items_clean"], self["orders_clean"], self["dim_customer"], self["dim_product"],
+            self["dim_store"], self["dim_order_status"], self["dim_sales_channel"]), "order_item_id")
+
+    def _build_fact_returns(self):
+        return self._fact("fact_returns", facts.returns_fact(
+            self["returns_clean"], self["order_items_clean"], self["orders_clean"], self["dim_customer"],
+            self["dim_product"], self["dim_store"]), "return_id")
+
+    def _build_fact_sales_target(self):
+        return self._fact("fact_sales_target", facts.targets_fact(
+            self.raw["raw_sales_targets"], self["dim_store"]), ["store_id", "month_date_key"])
+
+    # -- marts, recomputed in full
+    def _build_daily_sales(self):
+        return marts.daily_sales(self["fact_sales"], self["dim_store"])
+
+    def _build_monthly_product_performance(self):
+        return marts.monthly_product_performance(self["fact_sales"], self["fact_returns"], self["dim_product"])
+
+    def _build_customer_360_summary(self):
+        return marts.customer_360(self["fact_sales"], self["fact_returns"], self["dim_product"])
+
+    def _build_store_target_performance(self):
+        return marts.store_target_performance(self["fact_sales_target"], self["fact_sales"])
+
+    def _build_monthly_sales_summary(self):
+        return marts.monthly_sales_summary(self["fact_sales"], self["dim_store"])
+
+
+def refresh(w: Warehouse) -> dict[str, DataFrame]:
     """The four marts and the monthly summary, recomputed in full from the warehouse."""
-    sales, rets = wh["fact_sales"], wh["fact_returns"]
-    return {
-        "daily_sales": marts.daily_sales(sales, wh["dim_store"]),
-        "monthly_product_performance": marts.monthly_product_performance(sales, rets, wh["dim_product"]),
-        "customer_360_summary": marts.customer_360(sales, rets, wh["dim_product"]),
-        "store_target_performance": marts.store_target_performance(wh["fact_sales_target"], sales),
-        "monthly_sales_summary": marts.monthly_sales_summary(sales, wh["dim_store"]),
-    }
+    return {name: w[name] for name in MART_TABLES}
 
 
 def feed(name: str):

@@ -28,24 +28,27 @@ from martwright.sources.feeds import Feed
 
 def with_lineage(df: DataFrame, feed: Feed) -> DataFrame:
     """Source fields as text with '' as NULL, plus the delivery columns and source system."""
-    return df.select(*[parse.null_if_empty(c).alias(c) for c in feed.fields],
-                     "source_file", F.lit(feed.source_system).alias("source_system"),
-                     "ingestion_timestamp", "batch_id")
+    return df.selectExpr(*[f"nullif(`{c}`, '') AS `{c}`" for c in feed.fields],
+                         "source_file", f"'{feed.source_system}' AS source_system",
+                         "ingestion_timestamp", "batch_id")
 
 
-def record_hash(columns) -> Column:
-    """SHA-256 of the record as JSON with keys in sorted order.
+def record_hash_sql(columns) -> str:
+    """SHA-256 of the record as JSON with keys in sorted order, as a SQL expression.
 
     Two rows get the same hash exactly when their listed fields are equal, with
     NULL matching only NULL; the order the columns are listed in is irrelevant.
     """
-    cols = sorted(columns)
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]),
-                            {"ignoreNullFields": "false"}), 256)
+    fields = ", ".join(f"`{c}`" for c in sorted(columns))
+    return f"sha2(to_json(struct({fields}), map('ignoreNullFields', 'false')), 256)"
+
+
+def record_hash(columns) -> Column:
+    return F.expr(record_hash_sql(columns))
 
 
 def with_record_hash(df: DataFrame, feed: Feed) -> DataFrame:
-    return df.withColumn("record_hash", record_hash(feed.fields))
+    return df.selectExpr("*", f"{record_hash_sql(feed.fields)} AS record_hash")
 
 
 def updated_second(c: str = "updated_at") -> Column:
