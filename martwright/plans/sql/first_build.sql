@@ -64,11 +64,12 @@ landed_returns AS (
 landed_stores AS (
   SELECT NULLIF(store_id,'') store_id, NULLIF(store_name,'') store_name, NULLIF(store_type,'') store_type,
          NULLIF(city,'') city, NULLIF(country,'') country, NULLIF(region,'') region,
-         NULLIF(opening_date,'') opening_date, ingestion_timestamp, batch_id
+         NULLIF(opening_date,'') opening_date, source_file, ingestion_timestamp, batch_id
   FROM raw_stores),
 landed_targets AS (
   SELECT NULLIF(store_id,'') store_id, NULLIF("year",'') AS "year", NULLIF("month",'') AS "month",
-         NULLIF(sales_target,'') sales_target, NULLIF(profit_target,'') profit_target, ingestion_timestamp, batch_id
+         NULLIF(sales_target,'') sales_target, NULLIF(profit_target,'') profit_target, source_file,
+         ingestion_timestamp, batch_id
   FROM raw_sales_targets),
 customers_clean AS (
   SELECT customer_id, first_name, last_name, email, phone, city, country, CAST(registration_date AS DATE) registration_date,
