@@ -68,7 +68,8 @@ def order_statuses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(ORDER_STATUSES, "status_key int, status_code string, status_description string")
 
 
-def load_stores(landed_stores: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def load_stores(landed_stores: DataFrame, current: DataFrame | None = None,
+                base_key: int | None = None) -> DataFrame:
     """Type 1 store dimension: the latest landed extract wins per store; store_key is kept."""
     latest = keep_latest(landed_stores.select("store_id", *STORE_ATTRIBUTES[:-1], "opening_date",
                                               "ingestion_timestamp"),
@@ -80,18 +81,21 @@ def load_stores(landed_stores: DataFrame, current: DataFrame | None = None) -> D
         return assign_keys(src, "store_key", ["store_id"], 0).select(*cols)
     known = src.join(current.select("store_id", "store_key"), "store_id")
     new = assign_keys(src.join(current.select("store_id"), "store_id", "left_anti"),
-                      "store_key", ["store_id"], largest_key(current, "store_key"))
+                      "store_key", ["store_id"],
+                      base_key if base_key is not None else largest_key(current, "store_key"))
     return upsert(current, known.unionByName(new.select(*known.columns)).select(*cols), "store_id")
 
 
-def load_customers(clean: DataFrame, current: DataFrame | None, run_date: dt.date) -> DataFrame:
+def load_customers(clean: DataFrame, current: DataFrame | None, run_date: dt.date,
+                   base_key: int | None = None) -> DataFrame:
     return scd2(current, clean, "customer_id", "customer_key", CUSTOMER_ATTRIBUTES,
-                joined_text_hash(CUSTOMER_TRACKED), run_date)
+                joined_text_hash(CUSTOMER_TRACKED), run_date, base_key)
 
 
-def load_products(clean: DataFrame, current: DataFrame | None, run_date: dt.date) -> DataFrame:
+def load_products(clean: DataFrame, current: DataFrame | None, run_date: dt.date,
+                  base_key: int | None = None) -> DataFrame:
     return scd2(current, clean, "product_id", "product_key", PRODUCT_ATTRIBUTES,
-                exact_values_hash(PRODUCT_TRACKED), run_date)
+                exact_values_hash(PRODUCT_TRACKED), run_date, base_key)
 
 
 def current_versions(dim: DataFrame) -> DataFrame:

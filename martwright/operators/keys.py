@@ -40,7 +40,10 @@ def assign_keys(new_rows: DataFrame, key_col: str, order_by, base: Column | int
 
 
 def largest_key(df: DataFrame | None, key_col: str) -> int:
-    """The largest key already given in ``df`` (0 for none); one scalar reaches the driver."""
+    """The largest key already given in ``df`` (0 for none); one number reaches the driver.
+
+    Callers that wrote ``df`` themselves pass the value they observed instead.
+    """
     if df is None:
         return 0
     v = df.agg(F.max(key_col)).first()[0]

@@ -9,34 +9,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.plans.warehouse import Sink
 from martwright.session import checkpoint_root
 
 
-class Scratch:
+class Scratch(Sink):
     """A folder of this run's intermediate tables below the checkpoint root."""
 
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/martwright/{purpose}-{uuid.uuid4().hex[:12]}"
 
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        return self(name, df)
+
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
-
-
-def cached(name: str, df: DataFrame) -> DataFrame:
-    """A sink that keeps a table in executor memory, spilling to disk, once computed.
-
-    Used where a table feeds several steps of one job: it is computed once, and
-    a lost executor recomputes only its own partitions from the table's plan.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def lazy(name: str, df: DataFrame) -> DataFrame:
-    """A sink that keeps the plan as it is."""
-    return df

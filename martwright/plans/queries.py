@@ -9,6 +9,7 @@ run date (2026-07-01), and read the table they are about.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from martwright.context import DEFAULT_RUN_DATE, RunContext
 from martwright.functions.dates import date_of_key
 from martwright.operators import facts as facts_ops
-from martwright.operators import marts, profiling, reports
+from martwright.operators import history, layout, marts, profiling, quality, reports
 from martwright.plans import warehouse as wh
 from martwright.plans.materialize import Scratch
+from martwright.plans.pipeline import DailyPipeline, StopRequested
+from martwright.session import checkpoint_root, fresh_folder, shuffle_partitions
 from martwright.operators.staging import (CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS,
                                           PRODUCT_COLUMNS, RETURN_COLUMNS)
 from martwright.sources import landing
@@ -189,7 +192,7 @@ def store_sales_totals(spark: SparkSession, data_dir: str, store_id: str = "STOR
 
 def _mart(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return first_refresh(spark, data_dir)[name]
+        return first_refresh(spark, data_dir)[name].select(*wh.MART_COLUMNS[name])
     run.__name__ = name
     run.__doc__ = f"The {name} mart refreshed from a warehouse built from empty."
     return run
@@ -270,3 +273,189 @@ def target_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_profitability(first_refresh(spark, data_dir)["daily_sales"])
+
+
+# ---- layout ----------------------------------------------------------------------------------
+
+def fact_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact written as one partition per order year, ordered by store and date."""
+    sales = first_build(spark, data_dir)["fact_sales"]
+    path = Scratch(spark, "by-year").root
+    layout.write_by_year(sales, path, shuffle_partitions(spark))
+    return layout.read_by_year(spark, path).select("order_item_id", "year", "store_id", "date_key", "net_amount")
+
+
+# ---- durable runs ------------------------------------------------------------------------------
+
+_SINGLE: dict[tuple, DailyPipeline] = {}
+_REPLAYS: dict[tuple, DailyPipeline] = {}
+
+
+def _key(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+
+
+def single_run(spark: SparkSession, data_dir: str) -> DailyPipeline:
+    """One durable build run from empty (run date 2026-07-01), shared within the application."""
+    k = _key(spark, data_dir)
+    if k not in _SINGLE:
+        _SINGLE[k] = DailyPipeline(spark, data_dir, fresh_folder(spark, "warehouse")).run_single(DEFAULT_RUN_DATE)
+    return _SINGLE[k]
+
+
+def replayed(spark: SparkSession, data_dir: str) -> DailyPipeline:
+    """The daily runs over every delivery day, shared within the application.
+
+    The state lives in a fixed folder below the checkpoint root, so asking again
+    resumes (and finds every day done) instead of starting over.
+    """
+    k = _key(spark, data_dir)
+    if k not in _REPLAYS:
+        tag = hashlib.sha1(k[1].encode()).hexdigest()[:12]
+        root = f"{checkpoint_root(spark)}/martwright/daily-{tag}"
+        _REPLAYS[k] = DailyPipeline(spark, data_dir, root).run()
+    return _REPLAYS[k]
+
+
+STEP_NAMES = {"customers_clean": "stage_customers", "products_clean": "stage_products",
+              "orders_clean": "stage_orders", "order_items_clean": "stage_order_items",
+              "returns_clean": "stage_returns", "dim_store": "dim_store", "dim_customer": "dim_customer",
+              "dim_product": "dim_product", "fact_sales": "fact_sales", "fact_returns": "fact_returns",
+              "fact_sales_target": "fact_sales_target"}
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written per table by one build run from empty over every landed delivery."""
+    return single_run(spark, data_dir).table_counts(wh.BUILD_TABLES)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per mart after refreshing from the built warehouse."""
+    return single_run(spark, data_dir).table_counts(wh.MART_TABLES)
+
+
+def build_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, rows written and rejects logged per step of one build run."""
+    p = single_run(spark, data_dir)
+    names = spark.createDataFrame(list(STEP_NAMES.items()), "table_name string, step_name string")
+    log = p.step_log(DEFAULT_RUN_DATE.isoformat())
+    return (log.join(F.broadcast(names), "table_name")
+            .select("step_name", "status", "rows_processed", "rows_rejected"))
+
+
+def daily_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table after running ingest, build and refresh once per delivery day."""
+    return replayed(spark, data_dir).table_counts()
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table after daily runs that are stopped mid-way and started again.
+
+    The first attempt stops half-way through the delivery days, inside the
+    staging of orders, after that table's data is written but before it is
+    committed. A new pipeline on the same folder then finishes the runs.
+    """
+    root = fresh_folder(spark, "resume")
+    days = DailyPipeline(spark, data_dir, root).days()
+    stop_day = days[len(days) // 2]
+
+    def stop(rec):
+        if rec.kind == "table" and rec.name == "orders_clean" and rec.day == stop_day:
+            raise StopRequested(f"stopped while committing orders_clean of {stop_day}")
+
+    try:
+        DailyPipeline(spark, data_dir, root, stop_hook=stop).run()
+    except StopRequested:
+        pass
+    return DailyPipeline(spark, data_dir, root).run().table_counts()
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve quality rules over the raw layer and the warehouse after the daily runs."""
+    p = replayed(spark, data_dir)
+    last = p.days()[-1]
+    raw = p.raw_tables(last)
+    return quality.run_checks(raw["raw_customers"], raw["raw_products"], raw["raw_orders"],
+                              raw["raw_order_items"], p.table("dim_customer"), p.table("dim_product"),
+                              p.table("fact_sales"), DEFAULT_RUN_DATE)
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six invariants between layers after the daily runs."""
+    p = replayed(spark, data_dir)
+    raw = p.raw_tables(p.days()[-1])
+    return quality.reconcile(p.table("customers_clean"), raw["raw_customers"], p.table("dim_customer"),
+                             p.table("fact_sales"), p.table("order_items_clean"), p.table("daily_sales"))
+
+
+# ---- history -----------------------------------------------------------------------------------
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer version after the daily runs."""
+    return replayed(spark, data_dir).table("dim_customer").select(
+        "customer_key", "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
+        "customer_segment", "registration_date", "effective_from", "effective_to", "is_current")
+
+
+def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product version after the daily runs."""
+    return replayed(spark, data_dir).table("dim_product").select(
+        "product_key", "product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
+        "unit_cost", "list_price", "effective_from", "effective_to", "is_current")
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key each customer version holds after the daily runs."""
+    return replayed(spark, data_dir).table("dim_customer").select("customer_id", "effective_from", "customer_key")
+
+
+def staging_state_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run day and staging table: rows after the run and rejects first logged by it."""
+    p = replayed(spark, data_dir)
+    rows = [(dt.date.fromisoformat(r.day), r.name, r.rows, r.rejected)
+            for r in p.store.records("table") if r.name in wh.STAGING_TABLES]
+    return spark.createDataFrame(rows, "run_date date, table_name string, clean_rows bigint, new_rejects bigint")
+
+
+def orphans_accepted_later(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines rejected for a missing parent in one daily run and accepted in a later one."""
+    p = replayed(spark, data_dir)
+    first_rejected = (p.rejects_by_day()
+                      .where((F.col("source_table") == "RAW.ORDER_ITEMS")
+                             & F.col("rejection_reason").isin("order_id not found in ORDERS_CLEAN",
+                                                               "product_id not found in PRODUCTS_CLEAN"))
+                      .groupBy(F.col("record_key").alias("order_item_id"))
+                      .agg(F.min("run_date").alias("first_rejected_on")))
+    accepted = p.table("order_items_clean").select("order_item_id", F.col("first_loaded_on").alias("accepted_on"))
+    return (first_rejected.join(accepted, "order_item_id")
+            .where(F.col("accepted_on") > F.col("first_rejected_on"))
+            .select("order_item_id", "first_rejected_on", "accepted_on"))
+
+
+def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose profit on their first day in the fact differs from their profit after the last day."""
+    p = replayed(spark, data_dir)
+    versions = p.versions("fact_sales")
+    snaps = None
+    for day, df in versions:
+        part = df.select("order_item_id", "first_loaded_on", "cost_amount", "profit_amount",
+                         F.lit(dt.date.fromisoformat(day)).alias("_day"))
+        snaps = part if snaps is None else snaps.unionByName(part)
+    first = (snaps.where(F.col("_day") == F.col("first_loaded_on"))
+             .select("order_item_id", F.col("_day").alias("first_day"),
+                     F.col("cost_amount").alias("first_cost"), F.col("profit_amount").alias("first_profit")))
+    final = versions[-1][1].select("order_item_id", F.col("cost_amount").alias("final_cost"),
+                                   F.col("profit_amount").alias("final_profit"))
+    return (first.join(final, "order_item_id")
+            .where(~F.col("first_profit").eqNullSafe(F.col("final_profit")))
+            .select("order_item_id", "first_day", "first_cost", "first_profit", "final_cost", "final_profit"))
+
+
+def sales_customer_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the customer version valid on its order date (NULL when none)."""
+    sales = first_build(spark, data_dir)["fact_sales"].select(
+        "order_item_id", "customer_id", date_of_key(F.col("date_key")).alias("order_date"))
+    versions = replayed(spark, data_dir).table("dim_customer").select(
+        "customer_id", F.col("effective_from").alias("version_from"), "effective_to", "city", "customer_segment")
+    return history.as_of(sales, versions, "customer_id", "order_date", "version_from", "effective_to").select(
+        "order_item_id", "customer_id", "order_date", "version_from", "city", "customer_segment")

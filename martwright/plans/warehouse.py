@@ -11,7 +11,7 @@ decides what to write and where to cut lineage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, FEEDS
 from martwright.sources.files import read_deliveries
 
+# Surrogate key column of each dimension with generated keys.
+KEY_COLUMNS = {"dim_store": "store_key", "dim_customer": "customer_key", "dim_product": "product_key"}
 STAGING_TABLES = ("customers_clean", "products_clean", "orders_clean", "order_items_clean", "returns_clean")
 STAGING_KEYS = {"customers_clean": "customer_id", "products_clean": "product_id",
                 "orders_clean": "order_id", "order_items_clean": "order_item_id",
@@ -58,49 +60,80 @@ def new_rejects(found: DataFrame, logged: DataFrame | None) -> DataFrame:
     return found.join(logged.select(*REJECT_KEY).distinct(), cond, "left_anti")
 
 
+class Sink:
+    """Decides how a computed table is kept. The base class keeps plans lazy."""
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        return df
+
+    def staged(self, name: str, clean: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A staging table and the rejects its screening logged, kept together."""
+        return self.table(name, clean), self.table(f"{name}_rejects", rejects)
+
+
 class Warehouse:
     """The tables of one build run, computed on first use.
 
     ``raw`` maps the seven raw table names to landed rows. ``prior`` holds the
     previous run's tables when the warehouse already exists: staging tables and
-    facts are then upserted, dimensions evolve, and only new rejects are kept.
-    ``sink(name, df)`` decides how a computed table is kept (written and read
-    back, or left lazy); each table passes through it once.
+    facts are then upserted, dimensions evolve, and only rejects not logged
+    before are kept. ``sink`` decides how each computed table is kept; each
+    table passes through it once. ``seed`` passes in tables this run already
+    wrote (after a restart).
     """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], ctx: RunContext | None = None,
-                 prior: dict[str, DataFrame] | None = None, sink: Callable | None = None):
+                 prior: dict[str, DataFrame] | None = None, sink: Sink | None = None,
+                 seed: dict[str, DataFrame] | None = None, key_bases: dict[str, int] | None = None):
         self.spark = spark
         self.raw = raw
         self.ctx = ctx or RunContext(DEFAULT_RUN_DATE)
         self.prior = prior or {}
-        self.sink = sink or (lambda name, df: df)
-        self._tables: dict[str, DataFrame] = {}
-        self._found: dict[str, DataFrame] = {}
+        self.sink = sink or Sink()
+        self._tables: dict[str, DataFrame] = dict(seed or {})
+        self.key_bases = key_bases or {}  # largest surrogate key of each prior dimension, if known
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if name in self.raw:
-                return self.raw[name]
-            self._tables[name] = self.sink(name, getattr(self, f"_build_{name}")())
+        """The table ``name``, built on first use. Safe to call from several threads:
+        each table is built once, and a caller waits for a table another thread builds."""
+        if name in self.raw:
+            return self.raw[name]
+        if name in self._tables:
+            return self._tables[name]
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._tables:
+                self._tables[name] = getattr(self, f"_build_{name}")()
         return self._tables[name]
 
     def tables(self, names=BUILD_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
-    # -- staging: clean rows upserted over the previous run, rejects found this run
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return self.sink.table(name, df)
+
+    # -- staging: clean rows upserted over the previous run, rejects not logged before
     def _staged(self, name: str, clean: DataFrame, found: DataFrame) -> DataFrame:
-        self._found[name] = found
-        clean = _stamp(clean, self.ctx)
+        clean = _stamp(clean, self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
         current = self.prior.get(name)
-        if current is None:
-            return clean
-        return upsert(current.select(*clean.columns), clean, STAGING_KEYS[name])
+        if current is not None:
+            clean = upsert(current.select(*clean.columns), clean, STAGING_KEYS[name], keep=("first_loaded_on",))
+        logged = self.prior.get("rejected_records")
+        if logged is not None:
+            logged = logged.where(F.col("source_table") == SOURCE_TABLES[name])
+        fresh = new_rejects(found, logged).withColumn(
+            "rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz"))
+        clean, fresh = self.sink.staged(name, clean, fresh)
+        self._tables[f"{name}_rejects"] = fresh
+        return clean
 
     def rejects_of(self, name: str) -> DataFrame:
-        """Rejects the staging of ``name`` found this run (logged before or not)."""
+        """Rejects the staging of ``name`` logged in this run."""
         self[name]
-        return self._found[name]
+        return self._tables[f"{name}_rejects"]
 
     def _build_customers_clean(self):
         return self._staged("customers_clean", *staging.stage_customers(self.raw["raw_customers"]))
@@ -121,39 +154,43 @@ class Warehouse:
             self.raw["raw_returns"], self["order_items_clean"]))
 
     def _build_rejected_records(self):
-        found = None
+        out = None
         for name in STAGING_TABLES:
             r = self.rejects_of(name)
-            found = r if found is None else found.unionByName(r)
-        fresh = new_rejects(found, self.prior.get("rejected_records"))
-        return fresh.withColumn("rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz"))
+            out = r if out is None else out.unionByName(r)
+        return out
 
     # -- dimensions
     def _build_dim_date(self):
-        return dims.calendar(self.spark)
+        return self._keep("dim_date", dims.calendar(self.spark))
 
     def _build_dim_sales_channel(self):
-        return dims.channels(self.spark)
+        return self._keep("dim_sales_channel", dims.channels(self.spark))
 
     def _build_dim_order_status(self):
-        return dims.order_statuses(self.spark)
+        return self._keep("dim_order_status", dims.order_statuses(self.spark))
 
     def _build_dim_store(self):
-        return dims.load_stores(self.raw["raw_stores"], self.prior.get("dim_store"))
+        return self._keep("dim_store", dims.load_stores(
+            self.raw["raw_stores"], self.prior.get("dim_store"), self.key_bases.get("dim_store")))
 
     def _build_dim_customer(self):
-        return dims.load_customers(self["customers_clean"], self.prior.get("dim_customer"), self.ctx.run_date)
+        return self._keep("dim_customer", dims.load_customers(
+            self["customers_clean"], self.prior.get("dim_customer"), self.ctx.run_date,
+            self.key_bases.get("dim_customer")))
 
     def _build_dim_product(self):
-        return dims.load_products(self["products_clean"], self.prior.get("dim_product"), self.ctx.run_date)
+        return self._keep("dim_product", dims.load_products(
+            self["products_clean"], self.prior.get("dim_product"), self.ctx.run_date,
+            self.key_bases.get("dim_product")))
 
     # -- facts: every produced row is bound to current versions, then upserted
     def _fact(self, name: str, fresh: DataFrame, keys) -> DataFrame:
-        fresh = _stamp(fresh, self.ctx)
+        fresh = _stamp(fresh, self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
         current = self.prior.get(name)
-        if current is None:
-            return fresh
-        return upsert(current.select(*fresh.columns), fresh, keys)
+        if current is not None:
+            fresh = upsert(current.select(*fresh.columns), fresh, keys, keep=("first_loaded_on",))
+        return self._keep(name, fresh)
 
     def _build_fact_sales(self):
         return self._fact("fact_sales", facts.sales_fact(
@@ -169,21 +206,30 @@ class Warehouse:
         return self._fact("fact_sales_target", facts.targets_fact(
             self.raw["raw_sales_targets"], self["dim_store"]), ["store_id", "month_date_key"])
 
-    # -- marts, recomputed in full
+    # -- marts, recomputed in full and stamped
+    def _mart(self, name: str, df: DataFrame, stamped: bool = True) -> DataFrame:
+        if stamped:
+            df = df.withColumn("refreshed_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz"))
+        return self._keep(name, df)
+
     def _build_daily_sales(self):
-        return marts.daily_sales(self["fact_sales"], self["dim_store"])
+        return self._mart("daily_sales", marts.daily_sales(self["fact_sales"], self["dim_store"]))
 
     def _build_monthly_product_performance(self):
-        return marts.monthly_product_performance(self["fact_sales"], self["fact_returns"], self["dim_product"])
+        return self._mart("monthly_product_performance", marts.monthly_product_performance(
+            self["fact_sales"], self["fact_returns"], self["dim_product"]))
 
     def _build_customer_360_summary(self):
-        return marts.customer_360(self["fact_sales"], self["fact_returns"], self["dim_product"])
+        return self._mart("customer_360_summary", marts.customer_360(
+            self["fact_sales"], self["fact_returns"], self["dim_product"]))
 
     def _build_store_target_performance(self):
-        return marts.store_target_performance(self["fact_sales_target"], self["fact_sales"])
+        return self._mart("store_target_performance", marts.store_target_performance(
+            self["fact_sales_target"], self["fact_sales"]))
 
     def _build_monthly_sales_summary(self):
-        return marts.monthly_sales_summary(self["fact_sales"], self["dim_store"])
+        return self._mart("monthly_sales_summary",
+                          marts.monthly_sales_summary(self["fact_sales"], self["dim_store"]), stamped=False)
 
 
 def refresh(w: Warehouse) -> dict[str, DataFrame]:
@@ -191,5 +237,21 @@ def refresh(w: Warehouse) -> dict[str, DataFrame]:
     return {name: w[name] for name in MART_TABLES}
 
 
+# Columns of each mart as it is reported (stored marts also carry refreshed_at).
+MART_COLUMNS = {
+    "daily_sales": ("sales_date", "store_id", "store_name", "channel_code", "gross_sales", "net_sales",
+                    "profit", "order_count", "customer_count", "units_sold"),
+    "monthly_product_performance": ("year", "month", "product_id", "product_name", "category", "revenue",
+                                    "profit", "units_sold", "units_returned", "return_rate"),
+    "customer_360_summary": ("customer_id", "lifetime_value", "total_orders", "total_spent",
+                             "average_order_value", "first_order_date", "last_order_date",
+                             "preferred_category", "return_rate"),
+    "store_target_performance": ("store_id", "year", "month", "actual_sales", "sales_target",
+                                 "target_variance", "target_achievement_percentage"),
+    "monthly_sales_summary": ("year_number", "month_number", "store_id", "store_name", "revenue", "profit",
+                              "units_sold", "order_count"),
+}
+
+
 def feed(name: str):
     return FEEDS[name]

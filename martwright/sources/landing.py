@@ -104,6 +104,14 @@ def land(deliveries: DataFrame, feed: Feed, prior_mark: dt.datetime | None = Non
     return df.select(*feed.landed_columns)
 
 
+def land_after(delivery: DataFrame, feed: Feed, mark: dt.datetime) -> DataFrame:
+    """Landed rows of a single delivery compared with a known watermark."""
+    df = newer_than(with_lineage(delivery, feed), mark)
+    if feed.hashed:
+        df = with_record_hash(df, feed)
+    return df.select(*feed.landed_columns)
+
+
 def skipped_rows(deliveries: DataFrame, feed: Feed, prior_mark: dt.datetime | None = None) -> DataFrame:
     """Delivered rows a watermarked feed does not land, with the mark they lost against."""
     joined, lands = _split_by_mark(deliveries, feed, prior_mark)
