@@ -27,6 +27,8 @@ from martwright.operators.staging import (CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_
 from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, FEEDS
 from martwright.sources.files import read_deliveries
+from martwright.streaming.daily_sales import StreamingDailySales
+from martwright.streaming.deliveries import DeliveryStream
 
 
 # Builds shared by the queries of one Spark application, per input folder and run date.
@@ -459,3 +461,20 @@ def sales_customer_version_as_of(spark: SparkSession, data_dir: str) -> DataFram
         "customer_id", F.col("effective_from").alias("version_from"), "effective_to", "city", "customer_segment")
     return history.as_of(sales, versions, "customer_id", "order_date", "version_from", "effective_to").select(
         "order_item_id", "customer_id", "order_date", "version_from", "city", "customer_segment")
+
+
+# ---- streams -----------------------------------------------------------------------------------
+
+def _sources(data_dir: str) -> dict[str, str]:
+    """Each feed's delivery files, as a glob (a file stream source watches a folder or pattern)."""
+    return {f.table: f"{data_dir.rstrip('/')}/{f.table}[.]parquet" for f in ALL_FEEDS}
+
+
+def stream_land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: rows landed and final watermark after streaming every delivery."""
+    return DeliveryStream(spark, _sources(data_dir), fresh_folder(spark, "stream")).run().totals()
+
+
+def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales mart kept current by a stream of deliveries, after all have arrived."""
+    return StreamingDailySales(spark, _sources(data_dir), fresh_folder(spark, "stream-mart")).run().daily_sales()
