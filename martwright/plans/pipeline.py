@@ -33,7 +33,7 @@ BUILD_LEVELS = (
     ("orders_clean", "dim_customer", "dim_product", "fact_sales_target"),
     ("order_items_clean",),
     ("returns_clean", "fact_sales"),
-    ("fact_returns",),
+    ("fact_returns", "rejected_records"),
 )
 KEPT_TABLES = wh.STAGING_TABLES + wh.DIMENSION_TABLES + wh.FACT_TABLES + wh.MART_TABLES
 
@@ -72,29 +72,16 @@ class StoreSink(wh.Sink):
     def _table(self, name: str, df: DataFrame, started: str) -> DataFrame:
         key = wh.KEY_COLUMNS.get(name)
         extra = [F.max(key).alias("max_key")] if key else []
+        if name == "rejected_records":
+            extra = [F.count_if(F.col("source_table") == t).alias(t) for t in wh.SOURCE_TABLES.values()]
         path, m = self.p.store.write(name, self.day, df, *extra)
         mk = m.get("max_key")
+        by = {t: int(m[t]) for t in wh.SOURCE_TABLES.values() if t in m}
         rec = self.p.commit(Record("table", name, self.day, [path], rows=m["rows"], started_at=started,
-                                   max_key=int(mk) if mk is not None else (0 if key else None)))
+                                   max_key=int(mk) if mk is not None else (0 if key else None),
+                                   rejected_by=by))
         return self.p.store.read_record(rec)
 
-    def staged(self, name: str, clean: DataFrame, rejects: DataFrame):
-        started = dt.datetime.now().isoformat()
-        try:
-            return self._staged(name, clean, rejects, started)
-        except StopRequested:
-            raise
-        except Exception as err:
-            self._failed(name, started, err)
-            raise
-
-    def _staged(self, name: str, clean: DataFrame, rejects: DataFrame, started: str):
-        path, m = self.p.store.write(name, self.day, clean)
-        rpath, rm = self.p.store.write("rejected_records", self.day, rejects)
-        rec = self.p.commit(Record("table", name, self.day, [path], rows=m["rows"], rejected=rm["rows"],
-                                   parts={"rejected_records": rpath}, started_at=started))
-        return self.p.store.read_record(rec), self.p.store.read_record(rec, "rejected_records")
-
 
 class DailyPipeline:
     """Daily runs over the delivery tables in ``data_dir``, with state below ``root``."""
@@ -234,13 +221,14 @@ class DailyPipeline:
             today = self.store.latest(name, on=day)
             if today:
                 seed[name] = self.store.read_record(today)
-                if "rejected_records" in today.parts:
-                    seed[f"{name}_rejects"] = self.store.read_record(today, "rejected_records")
             elif name in CONSTANT_TABLES and rec:
                 seed[name] = prior[name]
-        logged = self.store.parts("rejected_records", before=day)
-        if logged:
-            prior["rejected_records"] = self.store.read(logged, self.store.schema_of(logged[0]))
+        logged = self.store.appended("rejected_records", before=day)
+        if logged is not None:
+            prior["rejected_records"] = logged
+        today = self.store.latest("rejected_records", on=day)
+        if today:
+            seed["rejected_records"] = self.store.read_record(today)
         ctx = RunContext(run_date=dt.date.fromisoformat(day), batch_id=f"run_{day}")
         return wh.Warehouse(self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, bases)
 
@@ -307,8 +295,7 @@ class DailyPipeline:
     # -- results
     def table(self, name: str) -> DataFrame | None:
         if name == "rejected_records":
-            paths = self.store.parts("rejected_records")
-            return self.store.read(paths, self.store.schema_of(paths[0])) if paths else None
+            return self.store.appended("rejected_records")
         rec = self.store.latest(name)
         return self.store.read_record(rec) if rec else None
 
@@ -319,16 +306,17 @@ class DailyPipeline:
     def rejects_by_day(self) -> DataFrame | None:
         """Every logged reject with the run day that logged it."""
         out = None
-        for r in self.store.records("table"):
-            if "rejected_records" in r.parts:
-                part = self.store.read_record(r, "rejected_records").withColumn(
-                    "run_date", F.lit(dt.date.fromisoformat(r.day)))
-                out = part if out is None else out.unionByName(part)
+        for r in self.store.records("table", "rejected_records"):
+            part = self.store.read_record(r).withColumn("run_date", F.lit(dt.date.fromisoformat(r.day)))
+            out = part if out is None else out.unionByName(part)
         return out
 
     def step_log(self, day: str | None = None) -> DataFrame:
         """One row per committed build step: name, status, rows written and rejects logged."""
-        rows = [(r.day, r.name, r.status, r.rows, r.rejected, r.error, r.started_at, r.ended_at)
+        rejected = {(r.day, t): n for r in self.store.records("table", "rejected_records")
+                    for t, n in r.rejected_by.items()}
+        rows = [(r.day, r.name, r.status, r.rows,
+                 rejected.get((r.day, wh.SOURCE_TABLES.get(r.name)), 0), r.error, r.started_at, r.ended_at)
                 for r in self.store.log if r.kind == "table" and (day is None or r.day == day)]
         return self.spark.createDataFrame(
             rows, "run_day string, table_name string, status string, rows_processed bigint, "
@@ -339,7 +327,7 @@ class DailyPipeline:
         rows = []
         for name in names or (wh.BUILD_TABLES + wh.MART_TABLES):
             if name == "rejected_records":
-                n = sum(r.rejected for r in self.store.records("table") if "rejected_records" in r.parts)
+                n = sum(r.rows for r in self.store.records("table", "rejected_records"))
             else:
                 rec = self.store.latest(name)
                 n = rec.rows if rec else 0

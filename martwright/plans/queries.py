@@ -414,7 +414,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_state_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run day and staging table: rows after the run and rejects first logged by it."""
     p = replayed(spark, data_dir)
-    rows = [(dt.date.fromisoformat(r.day), r.name, r.rows, r.rejected)
+    rejected = {(r.day, t): n for r in p.store.records("table", "rejected_records") for t, n in r.rejected_by.items()}
+    rows = [(dt.date.fromisoformat(r.day), r.name, r.rows, rejected.get((r.day, wh.SOURCE_TABLES[r.name]), 0))
             for r in p.store.records("table") if r.name in wh.STAGING_TABLES]
     return spark.createDataFrame(rows, "run_date date, table_name string, clean_rows bigint, new_rejects bigint")
 

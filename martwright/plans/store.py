@@ -36,6 +36,7 @@ class Record:
     schemas: dict[str, str] = field(default_factory=dict)  # schema JSON per written folder
     delivered: int = 0
     max_key: int | None = None  # largest surrogate key in a dimension version
+    rejected_by: dict[str, int] = field(default_factory=dict)  # new rejects per source table
     error: str | None = None
     started_at: str | None = None
     ended_at: str | None = None
@@ -110,8 +111,8 @@ class TableStore:
         rec = self.latest(name, before)
         return self.read_record(rec) if rec else None
 
-    def parts(self, part: str, before: str | None = None, through: str | None = None) -> list[str]:
-        """Folders of an append-only table written alongside other tables' versions."""
-        return [r.parts[part] for r in self.records("table")
-                if part in r.parts and (before is None or r.day < before)
-                and (through is None or r.day <= through)]
+    def appended(self, name: str, before: str | None = None) -> DataFrame | None:
+        """An append-only table: the union of every committed part (written before day ``before``)."""
+        recs = [r for r in self.records("table", name) if r.paths and (before is None or r.day < before)]
+        paths = [p for r in recs for p in r.paths]
+        return self.read(paths, recs[0].schemas.get(paths[0])) if recs else None

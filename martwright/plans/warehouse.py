@@ -66,10 +66,6 @@ class Sink:
     def table(self, name: str, df: DataFrame) -> DataFrame:
         return df
 
-    def staged(self, name: str, clean: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A staging table and the rejects its screening logged, kept together."""
-        return self.table(name, clean), self.table(f"{name}_rejects", rejects)
-
 
 class Warehouse:
     """The tables of one build run, computed on first use.
@@ -109,56 +105,72 @@ class Warehouse:
                 self._tables[name] = getattr(self, f"_build_{name}")()
         return self._tables[name]
 
+    def _screened_lock(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(f"_screened_{name}", threading.Lock())
+
     def tables(self, names=BUILD_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         return self.sink.table(name, df)
 
-    # -- staging: clean rows upserted over the previous run, rejects not logged before
-    def _staged(self, name: str, clean: DataFrame, found: DataFrame) -> DataFrame:
-        clean = _stamp(clean, self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
+    # -- staging: clean rows upserted over the previous run; rejects kept apart
+    def _screen(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """(clean rows of this run, rejects found this run) of one staging table."""
+        key = f"_screened_{name}"
+        with self._screened_lock(name):
+            if key in self._tables:
+                return self._tables[key]
+            if name == "customers_clean":
+                out = staging.stage_customers(self.raw["raw_customers"])
+            elif name == "products_clean":
+                out = staging.stage_products(self.raw["raw_products"])
+            elif name == "orders_clean":
+                out = staging.stage_orders(self.raw["raw_orders"], self["customers_clean"], self.ctx.run_date)
+            elif name == "order_items_clean":
+                out = staging.stage_order_items(self.raw["raw_order_items"], self["orders_clean"],
+                                                self["products_clean"])
+            else:
+                out = staging.stage_returns(self.raw["raw_returns"], self["order_items_clean"])
+            self._tables[key] = out
+            return out
+
+    def _staged(self, name: str) -> DataFrame:
+        clean = _stamp(self._screen(name)[0], self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
         current = self.prior.get(name)
         if current is not None:
             clean = upsert(current.select(*clean.columns), clean, STAGING_KEYS[name], keep=("first_loaded_on",))
-        logged = self.prior.get("rejected_records")
-        if logged is not None:
-            logged = logged.where(F.col("source_table") == SOURCE_TABLES[name])
-        fresh = new_rejects(found, logged).withColumn(
-            "rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz"))
-        clean, fresh = self.sink.staged(name, clean, fresh)
-        self._tables[f"{name}_rejects"] = fresh
-        return clean
+        return self._keep(name, clean)
 
     def rejects_of(self, name: str) -> DataFrame:
-        """Rejects the staging of ``name`` logged in this run."""
-        self[name]
-        return self._tables[f"{name}_rejects"]
+        """Rejects the staging of ``name`` finds in this run (logged before or not)."""
+        return self._screen(name)[1]
 
     def _build_customers_clean(self):
-        return self._staged("customers_clean", *staging.stage_customers(self.raw["raw_customers"]))
+        return self._staged("customers_clean")
 
     def _build_products_clean(self):
-        return self._staged("products_clean", *staging.stage_products(self.raw["raw_products"]))
+        return self._staged("products_clean")
 
     def _build_orders_clean(self):
-        return self._staged("orders_clean", *staging.stage_orders(
-            self.raw["raw_orders"], self["customers_clean"], self.ctx.run_date))
+        return self._staged("orders_clean")
 
     def _build_order_items_clean(self):
-        return self._staged("order_items_clean", *staging.stage_order_items(
-            self.raw["raw_order_items"], self["orders_clean"], self["products_clean"]))
+        return self._staged("order_items_clean")
 
     def _build_returns_clean(self):
-        return self._staged("returns_clean", *staging.stage_returns(
-            self.raw["raw_returns"], self["order_items_clean"]))
+        return self._staged("returns_clean")
 
     def _build_rejected_records(self):
-        out = None
+        """Rejects of this run not logged by an earlier one, to append to the log."""
+        found = None
         for name in STAGING_TABLES:
             r = self.rejects_of(name)
-            out = r if out is None else out.unionByName(r)
-        return out
+            found = r if found is None else found.unionByName(r)
+        fresh = new_rejects(found, self.prior.get("rejected_records"))
+        return self._keep("rejected_records",
+                          fresh.withColumn("rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz")))
 
     # -- dimensions
     def _build_dim_date(self):

@@ -38,9 +38,6 @@ class _Sink(wh.Sink):
         self.written[name] = path
         return self.store.read([path], self.store.schema_of(path))
 
-    def staged(self, name, clean, rejects):
-        return self.table(name, clean), rejects
-
 
 class StreamingDailySales:
     """Streams five feeds from ``sources`` and keeps ``daily_sales`` current below ``root``."""
