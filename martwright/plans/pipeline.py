@@ -322,6 +322,36 @@ class DailyPipeline:
             rows, "run_day string, table_name string, status string, rows_processed bigint, "
                   "rows_rejected bigint, error_message string, start_time string, end_time string")
 
+    def run_log(self) -> DataFrame:
+        """One audit row per completed run: rows extracted and loaded, none rejected at ingest."""
+        rows = [(r.seq, "daily" if r.name == "daily" else "build", r.batches[0] if r.batches else f"run_{r.day}",
+                 r.started_at, r.ended_at, r.status, r.rows, r.rows, 0, r.error)
+                for r in self.store.log if r.kind == "run"]
+        return self.spark.createDataFrame(
+            rows, "run_id bigint, pipeline_name string, batch_id string, start_time string, end_time string, "
+                  "status string, rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, "
+                  "error_message string")
+
+    def watermarks(self) -> DataFrame:
+        """The stored watermark of each watermarked feed after the last landed delivery."""
+        rows = []
+        for f in ALL_FEEDS:
+            recs = [r for r in self.store.records("delivery", f.table) if r.mark]
+            if f.watermarked and recs:
+                rows.append(("ingest", f.source_system, dt.datetime.fromisoformat(recs[-1].mark), recs[-1].ended_at))
+        return self.spark.createDataFrame(
+            rows, "pipeline_name string, source_name string, last_successful_timestamp timestamp_ntz, "
+                  "updated_at string")
+
+    def append_quality(self, results: DataFrame, batch_id: str) -> DataFrame:
+        """Appends quality results (with batch id and check time) to the quality results table."""
+        day = dt.date.today().isoformat()
+        df = results.withColumn("batch_id", F.lit(batch_id)).withColumn(
+            "checked_at", F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz"))
+        path, m = self.store.write("data_quality_result", day, df)
+        rec = self.commit(Record("table", "data_quality_result", day, [path], rows=m["rows"]))
+        return self.store.read_record(rec)
+
     def table_counts(self, names=None) -> DataFrame:
         """Rows per warehouse and mart table after the last committed run."""
         rows = []

@@ -377,9 +377,11 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     p = replayed(spark, data_dir)
     last = p.days()[-1]
     raw = p.raw_tables(last)
-    return quality.run_checks(raw["raw_customers"], raw["raw_products"], raw["raw_orders"],
-                              raw["raw_order_items"], p.table("dim_customer"), p.table("dim_product"),
-                              p.table("fact_sales"), DEFAULT_RUN_DATE)
+    results = quality.run_checks(raw["raw_customers"], raw["raw_products"], raw["raw_orders"],
+                                 raw["raw_order_items"], p.table("dim_customer"), p.table("dim_product"),
+                                 p.table("fact_sales"), DEFAULT_RUN_DATE)
+    # Results are appended to the quality results table; a failed rule never stops anything.
+    return p.append_quality(results, f"quality_{DEFAULT_RUN_DATE.isoformat()}").select(*quality.RESULT_COLUMNS)
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
