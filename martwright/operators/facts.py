@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions import parse
 from martwright.functions.dates import date_key
-from martwright.operators.dimensions import DEFAULT_CHANNEL, current_versions
+from martwright.operators.dimensions import CHANNELS, DEFAULT_CHANNEL, current_versions
 from martwright.operators.latest import keep_latest
 
 MONEY = "decimal(14,2)"
 
+# Every sale goes through the default channel; its key is fixed by the channel list.
+DEFAULT_CHANNEL_KEY = next(k for k, code, _ in CHANNELS if code == DEFAULT_CHANNEL)
+
 SALES_COLUMNS = ("order_item_id", "order_id", "date_key", "customer_key", "customer_id",
                  "product_key", "product_id", "store_key", "store_id", "channel_key", "channel_code",
                  "status_key", "order_status", "quantity", "unit_price", "gross_amount",
@@ -50,6 +53,8 @@ def sales_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
 
     Lines are bound to the current customer and product versions; every sale is
     sold through the default channel. Lines failing a lookup drop silently.
+    ``channels`` is accepted for symmetry with the other lookups; the default
+    channel's key is fixed.
     """
     o = orders.select("order_id", "customer_id", "store_id", "order_status",
                       date_key(F.col("order_date")).alias("date_key"))
@@ -57,15 +62,13 @@ def sales_fact(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
     p = current_versions(products).select("product_id", "product_key", "unit_cost")
     s = stores.select("store_id", "store_key")
     st = F.broadcast(statuses.select(F.col("status_code").alias("order_status"), "status_key"))
-    ch = F.broadcast(channels.where(F.col("channel_code") == DEFAULT_CHANNEL)
-                     .select("channel_code", "channel_key"))
     df = (items.join(o, "order_id")
           .join(st, "order_status")
           .join(s, "store_id")
           .join(p, "product_id")
           .join(c, "customer_id")
           .withColumn("channel_code", F.lit(DEFAULT_CHANNEL))
-          .join(ch, "channel_code"))
+          .withColumn("channel_key", F.lit(DEFAULT_CHANNEL_KEY)))
     return line_measures(df).select(*SALES_COLUMNS)
 
 

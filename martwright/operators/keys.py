@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 256
+MIN_BUCKETS = 256
 
 
 def assign_keys(new_rows: DataFrame, key_col: str, order_by, base: Column | int = 0,
-                day: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+                day: str | None = None, buckets: int | None = None) -> DataFrame:
     """Adds ``key_col`` to ``new_rows``: base + running position.
 
     ``order_by`` lists the business-key columns that fix the order within a
@@ -24,6 +24,12 @@ def assign_keys(new_rows: DataFrame, key_col: str, order_by, base: Column | int
     earlier day. ``base`` is the largest key already given (0 when none).
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    if buckets is None:
+        # As many buckets as the cluster shuffles into (at least 256), so numbering a
+        # large first load spreads over every task. Keys once given never change, so
+        # a different bucket count in a later run is harmless.
+        width = int(new_rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(MIN_BUCKETS, width)
     day_col = F.col(day) if day else F.lit(0)
     b = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets)).cast("int")
     rows = new_rows.withColumn("_day", day_col).withColumn("_bucket", b)

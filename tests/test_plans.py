@@ -27,3 +27,22 @@ def test_single_store_lookup_prunes_and_pushes_down(spark, tiny):
     # The layout round-trips every fact exactly once.
     back = layout.read_by_year(spark, path)
     assert back.count() == sales.count() == back.select("order_item_id").distinct().count()
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, tiny):
+    names = ["fact_sales", "fact_returns", "daily_sales", "customer_360_summary", "monthly_product_performance",
+             "store_target_performance", "rejected_records", "kpis", "top_customers", "revenue_by_segment",
+             "partition_profile", "ingest_customers", "late_rows_skipped", "raw_duplicate_profile"]
+    for name in names:
+        plan = _plan(getattr(queries, name)(spark, tiny))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_sales_fact_build_has_no_nested_loop_join(spark, tiny):
+    from martwright.operators import facts
+    w = queries.first_build(spark, tiny)
+    df = facts.sales_fact(w["order_items_clean"], w["orders_clean"], w["dim_customer"], w["dim_product"],
+                          w["dim_store"], w["dim_order_status"], w["dim_sales_channel"])
+    df.count()
+    plan = _plan(df)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
