@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +48,41 @@ def first_build(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_
     w = _BUILDS.get(key)
     if w is None:
         scratch = Scratch(spark, f"build-{run_date.isoformat()}")
-        raw = {t: scratch(t, df) for t, df in wh.land_all(spark, data_dir).items()}
-        w = wh.Warehouse(spark, raw, RunContext(run_date), sink=scratch)
+        w = wh.Warehouse(spark, LandedLayer(spark, data_dir, scratch), RunContext(run_date), sink=scratch)
         _BUILDS[key] = w
     return w
 
 
+class LandedLayer(Mapping):
+    """The raw layer after landing every delivery, each feed landed and written on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, sink: Scratch):
+        self.spark, self.data_dir, self.sink = spark, data_dir, sink
+        self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in FEED_TABLES:
+            raise KeyError(table)
+        with self._lock:
+            if table not in self._tables:
+                f = FEED_TABLES[table]
+                self._tables[table] = self.sink(table, landing.land(read_deliveries(self.spark, self.data_dir, f), f))
+        return self._tables[table]
+
+    def __contains__(self, table) -> bool:
+        return table in FEED_TABLES
+
+    def __iter__(self):
+        return iter(FEED_TABLES)
+
+    def __len__(self):
+        return len(FEED_TABLES)
+
+
+FEED_TABLES = {f.table: f for f in ALL_FEEDS}
+
+
 first_refresh = first_build
 
 

@@ -17,3 +17,24 @@ def test_matches_reference_sql(spark, tiny, con, name):
     df = getattr(queries, name)(spark, tiny)
     only_spark, only_duck = compare(df, con, name)
     assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])
+
+
+ODD_SAFE = ["ingest_order_items", "ingest_returns", "ingest_stores", "ingest_sales_targets", "raw_duplicate_profile"]
+
+
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duck(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_odd_rows_match_reference_sql(spark, data_root, odd_con, name):
+    """Feeds with NULLs, repeated rows and repeated keys land and profile exactly."""
+    df = getattr(queries, name)(spark, f"{data_root}/odd")
+    only_spark, only_duck = compare(df, odd_con, name)
+    assert not only_spark and not only_duck
+
+
+def test_odd_null_updated_at_fails_loudly(spark, data_root):
+    with pytest.raises(Exception, match="updated_at is NULL"):
+        queries.ingest_customers(spark, f"{data_root}/odd").count()
