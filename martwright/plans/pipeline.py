@@ -86,8 +86,9 @@ class StoreSink(wh.Sink):
 class DailyPipeline:
     """Daily runs over the delivery tables in ``data_dir``, with state below ``root``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, stop_hook=None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, stop_hook=None, eager: bool = True):
         self.spark = spark
+        self.eager = eager  # start each step when its inputs exist, instead of level by level
         self.data_dir = data_dir
         self.store = TableStore(spark, root)
         self.stop_hook = stop_hook  # called with each record before it is committed
@@ -236,8 +237,12 @@ class DailyPipeline:
         """Builds (and refreshes) one day. Every step starts as soon as its inputs are
         written, as its own Spark job; the warehouse builds each table once."""
         w = self.warehouse(day)
-        for level in BUILD_LEVELS + ((wh.MART_TABLES,) if refresh else ()):
-            _parallel([lambda n=n: w[n] for n in level])
+        if self.eager:
+            names = [n for level in BUILD_LEVELS for n in level] + (list(wh.MART_TABLES) if refresh else [])
+            _parallel([lambda n=n: w[n] for n in names])
+        else:
+            for level in BUILD_LEVELS + ((wh.MART_TABLES,) if refresh else ()):
+                _parallel([lambda n=n: w[n] for n in level])
         return w
 
     def refresh_day(self, w: wh.Warehouse) -> None:
