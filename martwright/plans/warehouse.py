@@ -10,7 +10,6 @@ decides what to write and where to cut lineage.
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from martwright.operators import dimensions as dims
 from martwright.operators import facts, marts, staging
 from martwright.operators.upsert import upsert
 from martwright.sources import landing
-from martwright.sources.feeds import ALL_FEEDS, FEEDS
+from martwright.sources.feeds import ALL_FEEDS
 from martwright.sources.files import read_deliveries
 
 # Surrogate key column of each dimension with generated keys.
@@ -263,7 +262,3 @@ MART_COLUMNS = {
     "monthly_sales_summary": ("year_number", "month_number", "store_id", "store_name", "revenue", "profit",
                               "units_sold", "order_count"),
 }
-
-
-def feed(name: str):
-    return FEEDS[name]
