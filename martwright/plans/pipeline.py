@@ -24,7 +24,7 @@ from martwright.plans import warehouse as wh
 from martwright.plans.store import Record, TableStore
 from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, Feed
-from martwright.sources.files import read_deliveries
+from martwright.sources.files import read_deliveries, read_delivered_file
 
 CONSTANT_TABLES = ("dim_date", "dim_sales_channel", "dim_order_status")
 # Build steps in dependency levels; the steps of one level run concurrently.
@@ -151,6 +151,25 @@ class DailyPipeline:
                            delivered=sum(c for _, c in deliveries), batches=[b for b, _ in deliveries],
                            mark=mark.isoformat() if mark else None, started_at=started))
 
+    def land_file(self, feed: Feed, path: str, batch_id: str, ingestion_ts: dt.datetime) -> Record | None:
+        """Lands one delivered file (JSON array for customers and orders, CSV otherwise).
+
+        The delivery is skipped when its batch id has already landed; otherwise it
+        lands behind the feed's stored watermark and is committed with the mark after it.
+        """
+        if any(batch_id in r.batches for r in self.store.records("delivery", feed.table)):
+            return None
+        day = ingestion_ts.date().isoformat()
+        started = dt.datetime.now().isoformat()
+        rows = read_delivered_file(self.spark, feed, path, batch_id, ingestion_ts)
+        prior = self._mark(feed, "9999-12-31")
+        landed = landing.land_after(rows, feed, prior) if (feed.watermarked and prior) else landing.land(rows, feed)
+        extra = [F.max(landing.updated_second()).alias("m")] if feed.watermarked else []
+        out, m = self.store.write(feed.table, day, landed, *extra)
+        mark = max([x for x in (prior, m.get("m")) if x is not None], default=None) if feed.watermarked else None
+        return self.commit(Record("delivery", feed.table, day, [out], rows=m["rows"], batches=[batch_id],
+                                  mark=mark.isoformat() if mark else None, started_at=started))
+
     def ingest_day(self, day: str) -> None:
         _parallel([lambda f=f: self.land_feed(f, day) for f in ALL_FEEDS])
 

@@ -48,3 +48,23 @@ def test_run_log_and_watermarks(spark, tiny):
     assert [r["status"] for r in runs] == ["SUCCESS", "SUCCESS"] and all(r["rows_rejected"] == 0 for r in runs)
     marks = {r["source_name"]: r["last_successful_timestamp"] for r in p.watermarks().collect()}
     assert set(marks) == {"customers_json", "products_csv", "orders_api"}
+
+
+def test_land_delivered_files_once_behind_the_watermark(spark, tmp_path):
+    from martwright.plans.pipeline import DailyPipeline
+    from martwright.sources.feeds import CUSTOMERS
+    # Made-up customer records for the test.
+    first = [{"customer_id": "C1", "email": "a@b.co", "updated_at": "2026-05-01T10:00:00"},
+             {"customer_id": "C2", "email": "c@d.co", "updated_at": "2026-05-01T11:00:00.5"}]
+    second = [{"customer_id": "C1", "email": "a@b.co", "updated_at": "2026-05-01T11:00:00"},
+              {"customer_id": "C3", "email": "e@f.co", "updated_at": "2026-05-02T09:00:00"}]
+    f1, f2 = tmp_path / "customers_20260501.json", tmp_path / "customers_20260502.json"
+    f1.write_text(json.dumps(first))
+    f2.write_text(json.dumps(second))
+    p = DailyPipeline(spark, str(tmp_path), fresh_folder(spark, "test-files"))
+    assert p.land_file(CUSTOMERS, str(f1), "b1", dt.datetime(2026, 5, 1, 1)).rows == 2
+    rec = p.land_file(CUSTOMERS, str(f2), "b2", dt.datetime(2026, 5, 2, 1))
+    assert rec.rows == 1 and rec.mark == "2026-05-02T09:00:00"
+    assert p.land_file(CUSTOMERS, str(f2), "b2", dt.datetime(2026, 5, 2, 1)) is None
+    landed = sorted(r["customer_id"] for r in p.raw_tables("2026-05-02")["raw_customers"].collect())
+    assert landed == ["C1", "C2", "C3"]
