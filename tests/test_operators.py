@@ -167,3 +167,35 @@ def test_zero_target_gives_null_percentage_and_missing_sales_give_zero(spark):
     rows = {r["month"]: r for r in marts.store_target_performance(t, s).collect()}
     assert rows[1]["target_achievement_percentage"] is None and rows[1]["actual_sales"] == D("50.00")
     assert rows[2]["actual_sales"] == D("0.00") and rows[2]["target_achievement_percentage"] == D("0.00")
+
+
+def test_stores_extracted_twice_keep_one_row_and_their_keys(spark):
+    from martwright.sources.feeds import STORES
+
+    def extract(batch, ts, name):
+        return [("S1", name, "STANDARD", "A", "NL", "R", "2020-01-01", "s.csv", ts, batch),
+                ("S2", "Two", "OUTLET", "B", "NL", None, "2021-01-01", "s.csv", ts, batch)]
+
+    first = _landed(spark, STORES, extract("b1", TS(2026, 5, 1), "One"))
+    d1 = dims.load_stores(first, None)
+    both = _landed(spark, STORES, extract("b1", TS(2026, 5, 1), "One") + extract("b2", TS(2026, 5, 21), "One!")
+                   + [("S3", "Three", "ONLINE", None, "NL", "R", "2022-01-01", "s.csv", TS(2026, 5, 21), "b2")])
+    d2 = dims.load_stores(both, d1)
+    k1 = {r["store_id"]: r["store_key"] for r in d1.collect()}
+    rows = {r["store_id"]: r for r in d2.collect()}
+    assert len(rows) == 3 and rows["S1"]["store_name"] == "One!"
+    assert all(rows[s]["store_key"] == k for s, k in k1.items())
+    assert rows["S3"]["store_key"] > max(k1.values())
+
+
+def test_line_arriving_before_its_order_is_accepted_on_the_next_run(spark):
+    from martwright.sources.feeds import ORDER_ITEMS
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    item = [("I1", "O9", "P1", "1", "2.00", "0.00", "0.10", "i.csv", TS(2026, 5, 1), "b1")]
+    raw = _landed(spark, ORDER_ITEMS, item)
+    no_orders = spark.createDataFrame([], "order_id string")
+    clean, rej = staging.stage_order_items(raw, no_orders, products)
+    assert clean.count() == 0 and [r["rejection_reason"] for r in rej.collect()] == ["order_id not found in ORDERS_CLEAN"]
+    orders = spark.createDataFrame([("O9",)], "order_id string")
+    clean, rej = staging.stage_order_items(raw, orders, products)
+    assert [r["order_item_id"] for r in clean.collect()] == ["I1"] and rej.count() == 0
