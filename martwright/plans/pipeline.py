@@ -221,10 +221,12 @@ class DailyPipeline:
                                mark=mark.isoformat() if mark else None, started_at=started))
 
     # -- build and refresh
-    def raw_tables(self, through: str) -> dict[str, DataFrame]:
+    def raw_tables(self, through: str, only: bool = False) -> dict[str, DataFrame]:
+        """Landed raw rows of every feed through day ``through`` (or of that day alone)."""
         out = {}
         for f in ALL_FEEDS:
-            recs = [r for r in self.store.records("delivery", f.table) if r.day <= through and r.paths]
+            recs = [r for r in self.store.records("delivery", f.table)
+                    if (r.day == through if only else r.day <= through) and r.paths]
             paths = [p for r in recs for p in r.paths]
             out[f.table] = self.store.read(paths, recs[0].schemas.get(recs[0].paths[0])) if recs else None
         return out
@@ -250,7 +252,8 @@ class DailyPipeline:
         if today:
             seed["rejected_records"] = self.store.read_record(today)
         ctx = RunContext(run_date=dt.date.fromisoformat(day), batch_id=f"run_{day}")
-        return wh.Warehouse(self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, bases)
+        fresh = self.raw_tables(day, only=True) if prior else None
+        return wh.Warehouse(self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, bases, fresh)
 
     def build_day(self, day: str, refresh: bool = True) -> wh.Warehouse:
         """Builds (and refreshes) one day. Every step starts as soon as its inputs are

@@ -32,6 +32,8 @@ STAGING_KEYS = {"customers_clean": "customer_id", "products_clean": "product_id"
 SOURCE_TABLES = {"customers_clean": "RAW.CUSTOMERS", "products_clean": "RAW.PRODUCTS",
                  "orders_clean": "RAW.ORDERS", "order_items_clean": "RAW.ORDER_ITEMS",
                  "returns_clean": "RAW.RETURNS"}
+RAW_OF = {"customers_clean": "raw_customers", "products_clean": "raw_products", "orders_clean": "raw_orders",
+          "order_items_clean": "raw_order_items", "returns_clean": "raw_returns"}
 DIMENSION_TABLES = ("dim_date", "dim_store", "dim_sales_channel", "dim_order_status",
                     "dim_customer", "dim_product")
 FACT_TABLES = ("fact_sales", "fact_returns", "fact_sales_target")
@@ -79,7 +81,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], ctx: RunContext | None = None,
                  prior: dict[str, DataFrame] | None = None, sink: Sink | None = None,
-                 seed: dict[str, DataFrame] | None = None, key_bases: dict[str, int] | None = None):
+                 seed: dict[str, DataFrame] | None = None, key_bases: dict[str, int] | None = None,
+                 fresh_raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw = raw
         self.ctx = ctx or RunContext(DEFAULT_RUN_DATE)
@@ -87,6 +90,10 @@ class Warehouse:
         self.sink = sink or Sink()
         self._tables: dict[str, DataFrame] = dict(seed or {})
         self.key_bases = key_bases or {}  # largest surrogate key of each prior dimension, if known
+        # Raw rows landed for this run only. A reject rule can start to hold only for a
+        # newly landed row (parents are never removed and dates only move forward), so
+        # rejects not logged before are found by screening these rows alone.
+        self.fresh_raw = fresh_raw
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
 
@@ -104,9 +111,9 @@ class Warehouse:
                 self._tables[name] = getattr(self, f"_build_{name}")()
         return self._tables[name]
 
-    def _screened_lock(self, name: str) -> threading.Lock:
+    def _screened_lock(self, name: str) -> threading.RLock:
         with self._guard:
-            return self._locks.setdefault(f"_screened_{name}", threading.Lock())
+            return self._locks.setdefault(f"_screened_{name}", threading.RLock())
 
     def tables(self, names=BUILD_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
@@ -115,23 +122,23 @@ class Warehouse:
         return self.sink.table(name, df)
 
     # -- staging: clean rows upserted over the previous run; rejects kept apart
-    def _screen(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """(clean rows of this run, rejects found this run) of one staging table."""
-        key = f"_screened_{name}"
+    def _screen(self, name: str, raw: dict | None = None, tag: str = "all") -> tuple[DataFrame, DataFrame]:
+        """(clean rows, rejects) of one staging table over ``raw`` (the whole raw layer by default)."""
+        raw = self.raw if raw is None else raw
+        key = f"_screened_{tag}_{name}"
         with self._screened_lock(name):
             if key in self._tables:
                 return self._tables[key]
             if name == "customers_clean":
-                out = staging.stage_customers(self.raw["raw_customers"])
+                out = staging.stage_customers(raw["raw_customers"])
             elif name == "products_clean":
-                out = staging.stage_products(self.raw["raw_products"])
+                out = staging.stage_products(raw["raw_products"])
             elif name == "orders_clean":
-                out = staging.stage_orders(self.raw["raw_orders"], self["customers_clean"], self.ctx.run_date)
+                out = staging.stage_orders(raw["raw_orders"], self["customers_clean"], self.ctx.run_date)
             elif name == "order_items_clean":
-                out = staging.stage_order_items(self.raw["raw_order_items"], self["orders_clean"],
-                                                self["products_clean"])
+                out = staging.stage_order_items(raw["raw_order_items"], self["orders_clean"], self["products_clean"])
             else:
-                out = staging.stage_returns(self.raw["raw_returns"], self["order_items_clean"])
+                out = staging.stage_returns(raw["raw_returns"], self["order_items_clean"])
             self._tables[key] = out
             return out
 
@@ -142,9 +149,14 @@ class Warehouse:
             clean = upsert(current.select(*clean.columns), clean, STAGING_KEYS[name], keep=("first_loaded_on",))
         return self._keep(name, clean)
 
-    def rejects_of(self, name: str) -> DataFrame:
-        """Rejects the staging of ``name`` finds in this run (logged before or not)."""
-        return self._screen(name)[1]
+    def rejects_of(self, name: str) -> DataFrame | None:
+        """Rejects the staging of ``name`` finds among this run's newly landed rows."""
+        if self.fresh_raw is None:
+            return self._screen(name)[1]
+        feed_table = RAW_OF[name]
+        if self.fresh_raw.get(feed_table) is None:
+            return None
+        return self._screen(name, self.fresh_raw, "fresh")[1]
 
     def _build_customers_clean(self):
         return self._staged("customers_clean")
@@ -166,7 +178,10 @@ class Warehouse:
         found = None
         for name in STAGING_TABLES:
             r = self.rejects_of(name)
-            found = r if found is None else found.unionByName(r)
+            if r is not None:
+                found = r if found is None else found.unionByName(r)
+        if found is None:
+            found = self._screen("customers_clean")[1].limit(0)
         fresh = new_rejects(found, self.prior.get("rejected_records"))
         return self._keep("rejected_records",
                           fresh.withColumn("rejected_at", F.lit(self.ctx.run_ts).cast("timestamp_ntz")))

@@ -74,3 +74,16 @@ def test_a_failed_step_is_logged_and_not_committed(spark, tiny):
     failed = [r for r in p.store.log if r.status == "FAILED"]
     assert [r.name for r in failed] == ["broken"] and "boom" in failed[0].error
     assert p.store.latest("broken") is None
+
+
+def test_rejects_from_new_rows_equal_a_full_rescan(spark, tiny, uninterrupted):
+    full = DailyPipeline(spark, tiny, fresh_folder(spark, "test-full-rescan"))
+    whole = full.raw_tables
+    full.raw_tables = lambda through, only=False: None if only else whole(through)
+    full.run(through=uninterrupted.days()[DAYS - 1])
+
+    def rows(p):
+        return sorted(tuple("" if v is None else str(v) for v in r)
+                      for r in p.rejects_by_day().drop("rejected_at").collect())
+
+    assert rows(full) == rows(uninterrupted)
