@@ -512,3 +512,15 @@ def stream_land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales mart kept current by a stream of deliveries, after all have arrived."""
     return StreamingDailySales(spark, _sources(data_dir), fresh_folder(spark, "stream-mart")).run().daily_sales()
+
+
+# ---- audit trail -------------------------------------------------------------------------------
+
+def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row per daily run: rows extracted and loaded, none rejected at landing."""
+    return replayed(spark, data_dir).run_log()
+
+
+def feed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored watermark of each watermarked feed after the daily runs."""
+    return replayed(spark, data_dir).watermarks()

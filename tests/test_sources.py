@@ -68,3 +68,14 @@ def test_land_delivered_files_once_behind_the_watermark(spark, tmp_path):
     assert p.land_file(CUSTOMERS, str(f2), "b2", dt.datetime(2026, 5, 2, 1)) is None
     landed = sorted(r["customer_id"] for r in p.raw_tables("2026-05-02")["raw_customers"].collect())
     assert landed == ["C1", "C2", "C3"]
+
+
+def test_audit_queries(spark, tiny):
+    from martwright.plans import queries
+    runs = queries.etl_run_log(spark, tiny).collect()
+    assert len(runs) == len(queries.replayed(spark, tiny).days()) and {r["status"] for r in runs} == {"SUCCESS"}
+    marks = queries.feed_watermarks(spark, tiny).collect()
+    assert sorted(r["source_name"] for r in marks) == ["customers_json", "orders_api", "products_csv"]
+    landed = {r["source_system"]: r["watermark_after"] for r in queries.ingest_sources(spark, tiny).collect()
+              if r["watermark_after"] is not None}
+    assert landed

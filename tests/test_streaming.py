@@ -39,3 +39,28 @@ def test_restart_lands_every_delivery_once(spark, tiny):
     total = s.totals().collect()[0]
     assert total["watermark"] == landing.delivery_report(src, CUSTOMERS).agg(F.max("watermark_after")).first()[0]
     assert isinstance(total["watermark"], dt.datetime)
+
+
+def test_streaming_mart_ends_as_the_batch_build(spark, tiny):
+    from martwright.plans import queries
+    from martwright.streaming.daily_sales import MART_FEEDS, StreamingDailySales
+    folder = fresh_folder(spark, "test-stream-mart-src")
+    waves = {}
+    for f in MART_FEEDS:
+        src = spark.read.parquet(f"{tiny}/{f.table}.parquet")
+        days = sorted(r[0] for r in src.select(F.to_date("ingestion_timestamp")).distinct().collect())
+        waves[f.table] = (src, days[len(days) // 2] if len(days) > 1 else days[0])
+    root = fresh_folder(spark, "test-stream-mart")
+    sources = {t: f"{folder}/{t}/*" for t in waves}
+    for first in (True, False):
+        for t, (src, cut) in waves.items():
+            part = src.where(F.to_date("ingestion_timestamp") < cut) if first else \
+                src.where(F.to_date("ingestion_timestamp") >= cut)
+            part.write.parquet(f"{folder}/{t}/{'a' if first else 'b'}")
+        mart = StreamingDailySales(spark, sources, root).run().daily_sales()
+    batch = queries.daily_sales(spark, tiny)
+
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
+    assert sorted(map(tuple, mart.collect()), key=key) == sorted(map(tuple, batch.collect()), key=key)
