@@ -48,6 +48,16 @@ def test_run_log_and_watermarks(spark, tiny):
     assert [r["status"] for r in runs] == ["SUCCESS", "SUCCESS"] and all(r["rows_rejected"] == 0 for r in runs)
     marks = {r["source_name"]: r["last_successful_timestamp"] for r in p.watermarks().collect()}
     assert set(marks) == {"customers_json", "products_csv", "orders_api"}
+    # The pipeline's marks equal the one-pass landing's marks over the same deliveries.
+    from pyspark.sql import functions as F
+    from martwright.sources.feeds import FEEDS
+    from martwright.sources.files import read_deliveries
+    end = dt.datetime.fromisoformat(p.days()[1]) + dt.timedelta(days=1)
+    for name in ("customers", "products", "orders"):
+        f = FEEDS[name]
+        rows = read_deliveries(spark, tiny, f).where(F.col("ingestion_timestamp") < F.lit(end).cast("timestamp_ntz"))
+        want = landing.delivery_report(rows, f).agg(F.max("watermark_after")).first()[0]
+        assert marks[f.source_system] == want
 
 
 def test_land_delivered_files_once_behind_the_watermark(spark, tmp_path):
@@ -68,14 +78,3 @@ def test_land_delivered_files_once_behind_the_watermark(spark, tmp_path):
     assert p.land_file(CUSTOMERS, str(f2), "b2", dt.datetime(2026, 5, 2, 1)) is None
     landed = sorted(r["customer_id"] for r in p.raw_tables("2026-05-02")["raw_customers"].collect())
     assert landed == ["C1", "C2", "C3"]
-
-
-def test_audit_queries(spark, tiny):
-    from martwright.plans import queries
-    runs = queries.etl_run_log(spark, tiny).collect()
-    assert len(runs) == len(queries.replayed(spark, tiny).days()) and {r["status"] for r in runs} == {"SUCCESS"}
-    marks = queries.feed_watermarks(spark, tiny).collect()
-    assert sorted(r["source_name"] for r in marks) == ["customers_json", "orders_api", "products_csv"]
-    landed = {r["source_system"]: r["watermark_after"] for r in queries.ingest_sources(spark, tiny).collect()
-              if r["watermark_after"] is not None}
-    assert landed
