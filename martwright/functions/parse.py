@@ -28,11 +28,6 @@ def money(c, precision: int = 12) -> Column:
     return F.round(number(c), 2).cast(f"decimal({precision},2)")
 
 
-def whole(c) -> Column:
-    """Text as a whole number, rounded half away from zero."""
-    return F.round(number(c), 0).cast("bigint")
-
-
 def date(c) -> Column:
     return _col(c).cast("date")
 
@@ -53,11 +48,6 @@ def to_second(ts: Column) -> Column:
                                 F.hour(ts), F.minute(ts), F.second(ts))
 
 
-def null_if_empty(c) -> Column:
-    col = _col(c)
-    return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
-
-
 # The same conversions as SQL text, for wide projections built in one call.
 def money_sql(c: str, precision: int = 12) -> str:
     return f"CAST(round(CAST(`{c}` AS {EXACT}), 2) AS decimal({precision},2)) AS `{c}`"

@@ -1,11 +1,11 @@
 """One warehouse build over a landed raw layer, and one refresh of the marts.
 
-``build`` stages the five screened feeds (customers, products, orders, lines,
-returns, each against the clean parents just built), loads the dimensions and
-builds the three facts. With ``state`` (the tables of the previous run) the
-staging tables and facts are upserted, the type 2 dimensions evolve, and only
-rejects not logged before are returned. Everything stays lazy; the pipeline
-decides what to write and where to cut lineage.
+``Warehouse`` stages the five screened feeds (customers, products, orders, lines,
+returns, each against the clean parents just built), loads the dimensions,
+builds the three facts and refreshes the marts, each table on first use. With
+the previous run's tables as ``prior`` the staging tables and facts are
+upserted, the type 2 dimensions evolve, and only rejects not logged before are
+kept. A ``Sink`` decides what is written and where lineage is cut.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from martwright.context import DEFAULT_RUN_DATE, RunContext
 from martwright.operators import dimensions as dims
 from martwright.operators import facts, marts, staging
 from martwright.operators.upsert import upsert
-from martwright.sources import landing
-from martwright.sources.feeds import ALL_FEEDS
-from martwright.sources.files import read_deliveries
 
 # Surrogate key column of each dimension with generated keys.
 KEY_COLUMNS = {"dim_store": "store_key", "dim_customer": "customer_key", "dim_product": "product_key"}
@@ -43,11 +40,6 @@ MART_TABLES = ("daily_sales", "monthly_product_performance", "customer_360_summa
 REJECT_KEY = ("batch_id", "source_table", "record_key", "rejection_reason")
 
 
-def land_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw layer after landing every delivery of every feed, from empty."""
-    return {f.table: landing.land(read_deliveries(spark, data_dir, f), f) for f in ALL_FEEDS}
-
-
 def _stamp(df: DataFrame, ctx: RunContext) -> DataFrame:
     return df.withColumn("batch_id", F.lit(ctx.batch_id)).withColumn(
         "loaded_at", F.lit(ctx.run_ts).cast("timestamp_ntz"))
