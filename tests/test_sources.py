@@ -78,3 +78,10 @@ def test_land_delivered_files_once_behind_the_watermark(spark, tmp_path):
     assert p.land_file(CUSTOMERS, str(f2), "b2", dt.datetime(2026, 5, 2, 1)) is None
     landed = sorted(r["customer_id"] for r in p.raw_tables("2026-05-02")["raw_customers"].collect())
     assert landed == ["C1", "C2", "C3"]
+
+
+def test_command_line_query_writes_parquet(spark, tiny):
+    from martwright.__main__ import main
+    out = fresh_folder(spark, "test-cli") + "/kpis"
+    main(["query", "kpis", "--feeds", tiny, "--out", out])
+    assert spark.read.parquet(out).count() == 1
