@@ -49,7 +49,8 @@ def mix_sources(docs: DataFrame, source: Column, size: Column, shuffle_by: list[
 
     Returns one row per row of ``docs``: ``row`` (all its columns as a struct, so none can
     clash), ``size``, ``source_size``, ``target``, ``copies`` (0 to ``passes``), ``taken``
-    (``copies * size``) and ``finish_times`` (the virtual finish time of every copy taken).
+    (``copies * size``), ``finish_time`` (its virtual finish time in the first pass) and ``finish_times`` (those of
+    the copies taken).
 
     Sources in code point order, NULL last, get ``weights`` in turn. Documents stay whole: the
     one on which a source's share ends is taken if at least half of it fits. A document of
@@ -69,7 +70,8 @@ def mix_sources(docs: DataFrame, source: Column, size: Column, shuffle_by: list[
                    (F.lit(k) * F.col("source_size") + F.col("through")) / F.col("weight")) for k in range(passes)]
     return placed.withColumn("finish_times", F.array_compact(F.array(*fits))).select(
         "row", "size", "source_size", "target", F.size("finish_times").alias("copies"),
-        (F.size("finish_times") * F.col("size")).alias("taken"), "finish_times")
+        (F.size("finish_times") * F.col("size")).alias("taken"),
+        (F.col("through") / F.col("weight")).alias("finish_time"), "finish_times")
 
 
 def mixed_rows(mix: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, in the order in which it takes them."""
     sized = _documents(spark, folder).select("doc_id", "source", n_words(F.col("text")).alias("words"), F.xxhash64("text").alias("text_key"))
     mix = mixing.mix_sources(sized, F.col("source"), F.col("words"), [F.col("doc_id"), F.col("text_key")])
-    return mix.orderBy(F.get("finish_times", F.lit(0)).asc_nulls_last()).select(
+    return mix.orderBy("finish_time").select(
         "row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
