@@ -37,7 +37,7 @@ def daily_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
            .agg(_sum("gross_amount", "gross_sales"), _sum("net_amount", "net_sales"),
                 _sum("profit_amount", "profit"),
                 F.countDistinct("order_id").alias("order_count"),
-                F.countDistinct("customer_key").alias("customer_count"),
+                F.countDistinct("customer_id").alias("customer_count"),
                 F.sum("quantity").cast("bigint").alias("units_sold")))
     return (agg.join(stores.select("store_id", "store_name"), "store_id", "left")
             .select(date_of_key(F.col("date_key")).alias("sales_date"), "store_id", "store_name",
@@ -53,7 +53,7 @@ def approx_daily_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return (sales.where(in_calendar())
             .groupBy("date_key", "store_id", "channel_code")
-            .agg(F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("customers_estimate"),
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers_estimate"),
                  F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders_estimate"))
             .select(date_of_key(F.col("date_key")).alias("sales_date"), "store_id", "channel_code",
                     "customers_estimate", "orders_estimate"))

@@ -56,5 +56,5 @@ def null_key_row_id(key: str, prefix: str = "NULL_ID_ROWID_") -> Column:
     """
     same = Window.partitionBy("batch_id", "record_hash").orderBy("ingestion_timestamp")
     return F.concat(F.lit(prefix), F.col("batch_id"), F.lit("_"),
-                    F.substring("record_hash", 1, 16), F.lit("_"),
+                    F.col("record_hash"), F.lit("_"),
                     F.row_number().over(same).cast("string"))

@@ -1,8 +1,9 @@
 """Staging: screen landed rows, quarantine the bad ones, keep the latest valid row per key.
 
 Filtering comes before deduplication, so the latest *valid* row wins and a newer
-rejected row never displaces an older accepted one. Each staging function
-returns ``(clean, rejects)``; parents are the clean tables of the same run, so a
+rejected row never displaces an older accepted one. Each ``accept_`` function
+returns the accepted landed rows and the rejects, each ``stage_`` function
+``(clean, rejects)``; parents are the clean tables of the same run, so a
 bad customer cascades to its orders, lines and returns. Text is copied as landed.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import parse
@@ -48,8 +49,26 @@ R_REFUND = "refund_amount is negative"
 R_NO_ITEM = "order_item_id not found in ORDER_ITEMS_CLEAN"
 
 
-def _latest_by_update(df: DataFrame, key: str) -> DataFrame:
-    return keep_latest(df, key, [parse.timestamp("updated_at"), "ingestion_timestamp"])
+LANDED_ON = "to_date(ingestion_timestamp)"
+
+# How the columns of each clean table are typed.
+CUSTOMER_TYPES = ("customer_id", "first_name", "last_name", "email", "phone", "city", "country",
+                  parse.date_sql("registration_date"), "customer_segment", parse.timestamp_sql("updated_at"))
+PRODUCT_TYPES = ("product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
+                 parse.money_sql("unit_cost"), parse.money_sql("list_price"), "active_flag",
+                 parse.timestamp_sql("updated_at"))
+ORDER_TYPES = ("order_id", "customer_id", "store_id", parse.date_sql("order_date"), "order_status", "currency",
+               parse.money_sql("total_amount", 14), parse.timestamp_sql("created_at"),
+               parse.timestamp_sql("updated_at"))
+ITEM_TYPES = ("order_item_id", "order_id", "product_id", parse.whole_sql("quantity"),
+              parse.money_sql("unit_price"), parse.money_sql("discount_amount"), parse.money_sql("tax_amount"))
+RETURN_TYPES = ("return_id", "order_item_id", parse.date_sql("return_date"), "return_reason",
+                parse.whole_sql("return_quantity"), parse.money_sql("refund_amount"))
+
+
+def latest_first() -> list:
+    """What decides between accepted rows of a key in the feeds that carry ``updated_at``."""
+    return [parse.timestamp("updated_at"), "ingestion_timestamp"]
 
 
 def _with_parent(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
@@ -58,14 +77,22 @@ def _with_parent(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str)
     The parent holds one row per key, so the left join never multiplies rows. A
     NULL ``fk`` is replaced in the join key by a value that matches nothing and is
     spread by the row's hash, so many NULLs never meet in one task.
+
+    A parent may say ``since`` when it is there; ``<flag>_since`` takes it over.
     """
     jk = F.coalesce(F.col(fk), F.concat(F.lit("\u0000"), F.col("record_hash")))
-    keys = parent.select(F.col(pk).alias("_jk"), F.lit(True).alias(flag))
+    since = F.col("since") if "since" in parent.columns else F.lit(None).cast("date")
+    keys = parent.select(F.col(pk).alias("_jk"), F.lit(True).alias(flag), since.alias(f"{flag}_since"))
     return (df.withColumn("_jk", jk).join(keys, "_jk", "left").drop("_jk")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _missing(flag: str) -> Column:
+    """The parent isn't there, or came after the row had landed."""
+    return ~F.col(flag) | F.coalesce(F.col(f"{flag}_since") > F.expr(LANDED_ON), F.lit(False))
+
+
+def accept_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     email_ok = F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False))
     rules = [Rule(R_CUSTOMER_ID_NULL, F.col("customer_id").isNull(), ("first_name", "last_name", "email")),
              Rule(R_BAD_EMAIL, F.col("customer_id").isNotNull() & ~email_ok, ("email",))]
@@ -73,12 +100,13 @@ def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     null_id = raw.where(F.col("customer_id").isNull())
     rej = rejects(with_id, rules[1:], "RAW.CUSTOMERS", "customer_id").unionByName(
         rejects(null_id, rules[:1], "RAW.CUSTOMERS", "customer_id", null_key_row_id("customer_id")))
-    accepted = with_id.where(email_ok)
-    clean = _latest_by_update(accepted.select(*CUSTOMER_COLUMNS, "ingestion_timestamp"), "customer_id")
-    clean = clean.selectExpr(
-        "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
-        parse.date_sql("registration_date"), "customer_segment", parse.timestamp_sql("updated_at"))
-    return clean, rej
+    return with_id.where(email_ok), rej
+
+
+def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rej = accept_customers(raw)
+    clean = keep_latest(accepted.select(*CUSTOMER_COLUMNS, "ingestion_timestamp"), "customer_id", latest_first())
+    return clean.selectExpr(*CUSTOMER_TYPES), rej
 
 
 def _require_key(df: DataFrame, key: str) -> DataFrame:
@@ -87,73 +115,76 @@ def _require_key(df: DataFrame, key: str) -> DataFrame:
                          .otherwise(F.col(key)))
 
 
-def stage_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accept_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = _require_key(raw, "product_id")
     lp, uc = parse.number("list_price"), parse.number("unit_cost")
     rules = [Rule(R_LIST_PRICE, lp < 0, ("list_price",)),
              Rule(R_UNIT_COST, uc < 0, ("unit_cost",)),
-             Rule(R_CATEGORY, F.col("category").isNull())]
+             Rule(R_CATEGORY, F.col("category").isNull(), ("category",))]
     rej = rejects(raw, rules, "RAW.PRODUCTS", "product_id")
-    accepted = raw.where(F.col("category").isNotNull() & (lp >= 0) & (uc >= 0))
-    clean = _latest_by_update(accepted.select(*PRODUCT_COLUMNS, "ingestion_timestamp"), "product_id")
-    clean = clean.selectExpr(
-        "product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
-        parse.money_sql("unit_cost"), parse.money_sql("list_price"), "active_flag",
-        parse.timestamp_sql("updated_at"))
-    return clean, rej
+    return raw.where(F.col("category").isNotNull() & (lp >= 0) & (uc >= 0)), rej
 
 
-def stage_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+def stage_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rej = accept_products(raw)
+    clean = keep_latest(accepted.select(*PRODUCT_COLUMNS, "ingestion_timestamp"), "product_id", latest_first())
+    return clean.selectExpr(*PRODUCT_TYPES), rej
+
+
+def accept_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date,
+                  judged_on: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Orders that are acceptable by ``run_date``, and rejects as of ``judged_on`` (``run_date`` by default)."""
     raw = _require_key(raw, "order_id")
     od = parse.date("order_date")
     df = _with_parent(raw, "customer_id", customers, "customer_id", "_has_customer")
     known = F.col("currency").isin(*KNOWN_CURRENCIES)
-    rules = [Rule(R_ORDER_CUSTOMER_NULL, F.col("customer_id").isNull()),
-             Rule(R_FUTURE, od > F.lit(run_date), ("order_date",)),
+    rules = [Rule(R_ORDER_CUSTOMER_NULL, F.col("customer_id").isNull(), ("customer_id",)),
+             Rule(R_FUTURE, od > (F.lit(run_date) if judged_on is None else judged_on), ("order_date",)),
              Rule(R_CURRENCY, F.col("currency").isNotNull() & ~known, ("currency",)),
-             Rule(R_NO_CUSTOMER, F.col("customer_id").isNotNull() & ~F.col("_has_customer"),
-                  ("customer_id",))]
+             Rule(R_NO_CUSTOMER, F.col("customer_id").isNotNull() & _missing("_has_customer"), ("customer_id",))]
     rej = rejects(df, rules, "RAW.ORDERS", "order_id")
-    accepted = df.where(F.col("_has_customer") & (od <= F.lit(run_date)) & known)
-    clean = _latest_by_update(accepted.select(*ORDER_COLUMNS, "ingestion_timestamp"), "order_id")
-    clean = clean.selectExpr(
-        "order_id", "customer_id", "store_id", parse.date_sql("order_date"), "order_status", "currency",
-        parse.money_sql("total_amount", 14), parse.timestamp_sql("created_at"),
-        parse.timestamp_sql("updated_at"))
-    return clean, rej
+    return df.where(F.col("_has_customer") & (od <= F.lit(run_date)) & known), rej
 
 
-def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    accepted, rej = accept_orders(raw, customers, run_date)
+    clean = keep_latest(accepted.select(*ORDER_COLUMNS, "ingestion_timestamp"), "order_id", latest_first())
+    return clean.selectExpr(*ORDER_TYPES), rej
+
+
+def accept_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = _require_key(raw, "order_item_id")
     qty, price = parse.number("quantity"), parse.number("unit_price")
     df = _with_parent(raw, "order_id", orders, "order_id", "_has_order")
     df = _with_parent(df, "product_id", products, "product_id", "_has_product")
     rules = [Rule(R_QUANTITY, qty <= 0, ("quantity",)),
              Rule(R_UNIT_PRICE, price < 0, ("unit_price",)),
-             Rule(R_NO_ORDER, ~F.col("_has_order"), ("order_id",)),
-             Rule(R_NO_PRODUCT, ~F.col("_has_product"), ("product_id",))]
+             Rule(R_NO_ORDER, _missing("_has_order"), ("order_id",)),
+             Rule(R_NO_PRODUCT, _missing("_has_product"), ("product_id",))]
     rej = rejects(df, rules, "RAW.ORDER_ITEMS", "order_item_id")
-    accepted = df.where((qty > 0) & (price >= 0) & F.col("_has_order") & F.col("_has_product"))
+    return df.where((qty > 0) & (price >= 0) & F.col("_has_order") & F.col("_has_product")), rej
+
+
+def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rej = accept_order_items(raw, orders, products)
     clean = keep_latest(accepted.select(*ITEM_COLUMNS, "ingestion_timestamp"), "order_item_id",
                         ["ingestion_timestamp"])
-    clean = clean.selectExpr(
-        "order_item_id", "order_id", "product_id", parse.whole_sql("quantity"),
-        parse.money_sql("unit_price"), parse.money_sql("discount_amount"), parse.money_sql("tax_amount"))
-    return clean, rej
+    return clean.selectExpr(*ITEM_TYPES), rej
 
 
-def stage_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accept_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = _require_key(raw, "return_id")
     qty, refund = parse.number("return_quantity"), parse.number("refund_amount")
     df = _with_parent(raw, "order_item_id", items, "order_item_id", "_has_item")
     rules = [Rule(R_RETURN_QUANTITY, qty <= 0, ("return_quantity",)),
              Rule(R_REFUND, refund < 0, ("refund_amount",)),
-             Rule(R_NO_ITEM, ~F.col("_has_item"), ("order_item_id",))]
+             Rule(R_NO_ITEM, _missing("_has_item"), ("order_item_id",))]
     rej = rejects(df, rules, "RAW.RETURNS", "return_id")
-    accepted = df.where((qty > 0) & (refund >= 0) & F.col("_has_item"))
+    return df.where((qty > 0) & (refund >= 0) & F.col("_has_item")), rej
+
+
+def stage_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rej = accept_returns(raw, items)
     clean = keep_latest(accepted.select(*RETURN_COLUMNS, "ingestion_timestamp"), "return_id",
                         ["ingestion_timestamp"])
-    clean = clean.selectExpr(
-        "return_id", "order_item_id", parse.date_sql("return_date"), "return_reason",
-        parse.whole_sql("return_quantity"), parse.money_sql("refund_amount"))
-    return clean, rej
+    return clean.selectExpr(*RETURN_TYPES), rej

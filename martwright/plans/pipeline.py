@@ -56,7 +56,7 @@ class StoreSink(wh.Sink):
         self.day = day
 
     def _failed(self, name: str, started: str, err: Exception) -> None:
-        self.p.store.commit(Record("table", name, self.day, status="FAILED", error=str(err)[:2000],
+        self.p.store.commit(Record("table", name, self.day, status="FAILED", error=str(err),
                                    started_at=started))
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ class DailyPipeline:
 
     def _mark(self, feed: Feed, before: str) -> dt.datetime | None:
         recs = [r for r in self.store.records("delivery", feed.table) if r.day < before and r.mark]
-        return dt.datetime.fromisoformat(recs[-1].mark) if recs else None
+        return max(dt.datetime.fromisoformat(r.mark) for r in recs) if recs else None
 
     def land_feed(self, feed: Feed, day: str) -> None:
         if self.store.done("delivery", feed.table, day):
@@ -365,7 +365,7 @@ class DailyPipeline:
         for f in ALL_FEEDS:
             recs = [r for r in self.store.records("delivery", f.table) if r.mark]
             if f.watermarked and recs:
-                rows.append(("ingest", f.source_system, dt.datetime.fromisoformat(recs[-1].mark), recs[-1].ended_at))
+                rows.append(("ingest", f.source_system, max(dt.datetime.fromisoformat(r.mark) for r in recs), recs[-1].ended_at))
         return self.spark.createDataFrame(
             rows, "pipeline_name string, source_name string, last_successful_timestamp timestamp_ntz, "
                   "updated_at string")

@@ -13,7 +13,7 @@ import hashlib
 import threading
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.context import DEFAULT_RUN_DATE, RunContext
@@ -23,9 +23,11 @@ from martwright.operators import history, layout, marts, profiling, quality, rep
 from martwright.plans import warehouse as wh
 from martwright.plans.materialize import Scratch
 from martwright.plans.pipeline import DailyPipeline, StopRequested
+from martwright.plans.timeline import Timeline
 from martwright.session import checkpoint_root, fresh_folder, shuffle_partitions
 from martwright.operators.staging import (CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS,
-                                          PRODUCT_COLUMNS, RETURN_COLUMNS)
+                                          PRODUCT_COLUMNS, R_NO_ORDER, R_NO_PRODUCT, RETURN_COLUMNS)
+from martwright.operators.timeline import since
 from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, FEEDS
 from martwright.sources.files import read_deliveries
@@ -322,6 +324,7 @@ def fact_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SINGLE: dict[tuple, DailyPipeline] = {}
 _REPLAYS: dict[tuple, DailyPipeline] = {}
+_TIMELINES: dict[tuple, Timeline] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
@@ -339,12 +342,12 @@ def single_run(spark: SparkSession, data_dir: str) -> DailyPipeline:
 def replayed(spark: SparkSession, data_dir: str) -> DailyPipeline:
     """The daily runs over every delivery day, shared within the application.
 
-    The state lives in a fixed folder below the checkpoint root, so asking again
-    resumes (and finds every day done) instead of starting over.
+    The state lives in a folder of this application below the checkpoint root, so asking
+    again after a failure resumes instead of starting over.
     """
     k = _key(spark, data_dir)
     if k not in _REPLAYS:
-        tag = hashlib.sha1(k[1].encode()).hexdigest()[:12]
+        tag = hashlib.sha256("|".join(k).encode()).hexdigest()
         root = f"{checkpoint_root(spark)}/martwright/daily-{tag}"
         _REPLAYS[k] = DailyPipeline(spark, data_dir, root).run()
     return _REPLAYS[k]
@@ -404,84 +407,77 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve quality rules over the raw layer and the warehouse after the daily runs."""
-    p = replayed(spark, data_dir)
-    last = p.days()[-1]
-    raw = p.raw_tables(last)
-    results = quality.run_checks(raw["raw_customers"], raw["raw_products"], raw["raw_orders"],
-                                 raw["raw_order_items"], p.table("dim_customer"), p.table("dim_product"),
-                                 p.table("fact_sales"), DEFAULT_RUN_DATE)
-    # Results are appended to the quality results table; a failed rule never stops anything.
-    return p.append_quality(results, f"quality_{DEFAULT_RUN_DATE.isoformat()}").select(*quality.RESULT_COLUMNS)
+    """The twelve quality rules over the raw layer and the warehouse as the daily runs leave it."""
+    t = daily_history(spark, data_dir)
+    results = quality.run_checks(t.raw["raw_customers"], t.raw["raw_products"], t.raw["raw_orders"], t.raw["raw_order_items"],
+                                 t.customers, t.products, t.sales(first=False), DEFAULT_RUN_DATE)
+    # Results are kept in a table of their own; a failed rule never stops anything.
+    stamped = results.withColumns({"batch_id": F.lit(f"quality_{DEFAULT_RUN_DATE.isoformat()}"), "checked_at": F.current_timestamp()})
+    return Scratch(spark, "quality")("data_quality_result", stamped).select(*quality.RESULT_COLUMNS)
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six invariants between layers after the daily runs."""
-    p = replayed(spark, data_dir)
-    raw = p.raw_tables(p.days()[-1])
-    return quality.reconcile(p.table("customers_clean"), raw["raw_customers"], p.table("dim_customer"),
-                             p.table("fact_sales"), p.table("order_items_clean"), p.table("daily_sales"))
+    t = daily_history(spark, data_dir)
+    current = t.customers.where("is_current = 1").select("customer_id", "customer_key")
+    sales = t.sales(first=False).join(current, "customer_id", "left")
+    return quality.reconcile(t.clean("customers_clean"), t.raw["raw_customers"], t.customers, sales, t.clean("order_items_clean"),
+                             marts.daily_sales(sales, first_build(spark, data_dir)["dim_store"]))
 
 
 # ---- history -----------------------------------------------------------------------------------
 
+def daily_history(spark: SparkSession, data_dir: str) -> Timeline:
+    """What the daily runs leave behind, shared by the queries of one application."""
+    k = _key(spark, data_dir)
+    if k not in _TIMELINES:
+        _TIMELINES[k] = Timeline(spark, first_build(spark, data_dir).raw)
+    return _TIMELINES[k]
+
+
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer version after the daily runs."""
-    return replayed(spark, data_dir).table("dim_customer").select(
+    return daily_history(spark, data_dir).customers.select(
         "customer_key", "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
         "customer_segment", "registration_date", "effective_from", "effective_to", "is_current")
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product version after the daily runs."""
-    return replayed(spark, data_dir).table("dim_product").select(
+    return daily_history(spark, data_dir).products.select(
         "product_key", "product_id", "product_name", "category", "subcategory", "brand", "supplier_id",
         "unit_cost", "list_price", "effective_from", "effective_to", "is_current")
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key each customer version holds after the daily runs."""
-    return replayed(spark, data_dir).table("dim_customer").select("customer_id", "effective_from", "customer_key")
+    return daily_history(spark, data_dir).customers.select("customer_id", "effective_from", "customer_key")
 
 
 def staging_state_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run day and staging table: rows after the run and rejects first logged by it."""
-    p = replayed(spark, data_dir)
-    rejected = {(r.day, t): n for r in p.store.records("table", "rejected_records") for t, n in r.rejected_by.items()}
-    rows = [(dt.date.fromisoformat(r.day), r.name, r.rows, rejected.get((r.day, wh.SOURCE_TABLES[r.name]), 0))
-            for r in p.store.records("table") if r.name in wh.STAGING_TABLES]
-    return spark.createDataFrame(rows, "run_date date, table_name string, clean_rows bigint, new_rejects bigint")
+    so_far = Window.partitionBy("table_name").orderBy("run_date")  # one row for each day
+    return daily_history(spark, data_dir).staging_sizes().select(
+        "run_date", "table_name", F.sum("new").over(so_far).alias("clean_rows"), "new_rejects")
 
 
 def orphans_accepted_later(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines rejected for a missing parent in one daily run and accepted in a later one."""
-    p = replayed(spark, data_dir)
-    first_rejected = (p.rejects_by_day()
-                      .where((F.col("source_table") == "RAW.ORDER_ITEMS")
-                             & F.col("rejection_reason").isin("order_id not found in ORDERS_CLEAN",
-                                                               "product_id not found in PRODUCTS_CLEAN"))
-                      .groupBy(F.col("record_key").alias("order_item_id"))
-                      .agg(F.min("run_date").alias("first_rejected_on")))
-    accepted = p.table("order_items_clean").select("order_item_id", F.col("first_loaded_on").alias("accepted_on"))
-    return (first_rejected.join(accepted, "order_item_id")
-            .where(F.col("accepted_on") > F.col("first_rejected_on"))
-            .select("order_item_id", "first_rejected_on", "accepted_on"))
+    t = daily_history(spark, data_dir)
+    rejected = (t.rejects("order_items_clean").where(F.col("rejection_reason").isin(R_NO_ORDER, R_NO_PRODUCT))
+                .groupBy(F.col("record_key").alias("order_item_id")).agg(F.min("run_date").alias("first_rejected_on")))
+    accepted = since(t.states("order_items_clean"), "order_item_id").withColumnRenamed("since", "accepted_on")
+    return rejected.join(accepted, "order_item_id").where("accepted_on > first_rejected_on").select(
+        "order_item_id", "first_rejected_on", "accepted_on")
 
 
 def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose profit on their first day in the fact differs from their profit after the last day."""
-    p = replayed(spark, data_dir)
-    versions = p.versions("fact_sales")
-    snaps = None
-    for day, df in versions:
-        part = df.select("order_item_id", "first_loaded_on", "cost_amount", "profit_amount",
-                         F.lit(dt.date.fromisoformat(day)).alias("_day"))
-        snaps = part if snaps is None else snaps.unionByName(part)
-    first = (snaps.where(F.col("_day") == F.col("first_loaded_on"))
-             .select("order_item_id", F.col("_day").alias("first_day"),
-                     F.col("cost_amount").alias("first_cost"), F.col("profit_amount").alias("first_profit")))
-    final = versions[-1][1].select("order_item_id", F.col("cost_amount").alias("final_cost"),
-                                   F.col("profit_amount").alias("final_profit"))
+    t = daily_history(spark, data_dir)
+    first = t.sales(first=True).select("order_item_id", "first_day", F.col("cost_amount").alias("first_cost"),
+                                       F.col("profit_amount").alias("first_profit"))
+    final = t.sales(first=False).select("order_item_id", F.col("cost_amount").alias("final_cost"),
+                                        F.col("profit_amount").alias("final_profit"))
     return (first.join(final, "order_item_id")
             .where(~F.col("first_profit").eqNullSafe(F.col("final_profit")))
             .select("order_item_id", "first_day", "first_cost", "first_profit", "final_cost", "final_profit"))
@@ -491,7 +487,7 @@ def sales_customer_version_as_of(spark: SparkSession, data_dir: str) -> DataFram
     """Each sale with the customer version valid on its order date (NULL when none)."""
     sales = first_build(spark, data_dir)["fact_sales"].select(
         "order_item_id", "customer_id", date_of_key(F.col("date_key")).alias("order_date"))
-    versions = replayed(spark, data_dir).table("dim_customer").select(
+    versions = daily_history(spark, data_dir).customers.select(
         "customer_id", F.col("effective_from").alias("version_from"), "effective_to", "city", "customer_segment")
     return history.as_of(sales, versions, "customer_id", "order_date", "version_from", "effective_to").select(
         "order_item_id", "customer_id", "order_date", "version_from", "city", "customer_segment")
@@ -517,10 +513,10 @@ def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- audit trail -------------------------------------------------------------------------------
 
 def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One audit row per daily run: rows extracted and loaded, none rejected at landing."""
-    return replayed(spark, data_dir).run_log()
+    """One audit row per run of the warehouse: rows extracted and loaded, none rejected at landing."""
+    return single_run(spark, data_dir).run_log()
 
 
 def feed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored watermark of each watermarked feed after the daily runs."""
-    return replayed(spark, data_dir).watermarks()
+    """The stored watermark of each watermarked feed after every delivery."""
+    return single_run(spark, data_dir).watermarks()

@@ -1,6 +1,6 @@
 -- Quarantine log: one row per landed raw row and violated rule.
 SELECT batch_id, 'RAW.CUSTOMERS' source_table,
-       'NULL_ID_ROWID_' || batch_id || '_' || substr(record_hash, 1, 16) || '_' ||
+       'NULL_ID_ROWID_' || batch_id || '_' || record_hash || '_' ||
          CAST(row_number() OVER (PARTITION BY batch_id, record_hash ORDER BY ingestion_timestamp) AS VARCHAR) record_key,
        'customer_id is NULL' rejection_reason,
        json_object('customer_id', customer_id, 'first_name', first_name, 'last_name', last_name, 'email', email)::VARCHAR record_payload
@@ -16,10 +16,10 @@ UNION ALL
 SELECT batch_id, 'RAW.PRODUCTS', product_id, 'unit_cost is negative', json_object('product_id', product_id, 'unit_cost', unit_cost)::VARCHAR
 FROM landed_products WHERE CAST(unit_cost AS DECIMAL(38,10)) < 0
 UNION ALL
-SELECT batch_id, 'RAW.PRODUCTS', product_id, 'category is NULL', json_object('product_id', product_id)::VARCHAR
+SELECT batch_id, 'RAW.PRODUCTS', product_id, 'category is NULL', json_object('product_id', product_id, 'category', category)::VARCHAR
 FROM landed_products WHERE category IS NULL
 UNION ALL
-SELECT batch_id, 'RAW.ORDERS', order_id, 'customer_id is NULL', json_object('order_id', order_id)::VARCHAR
+SELECT batch_id, 'RAW.ORDERS', order_id, 'customer_id is NULL', json_object('order_id', order_id, 'customer_id', customer_id)::VARCHAR
 FROM landed_orders WHERE customer_id IS NULL
 UNION ALL
 SELECT batch_id, 'RAW.ORDERS', order_id, 'order_date is in the future', json_object('order_id', order_id, 'order_date', order_date)::VARCHAR
