@@ -69,12 +69,13 @@ def _seams(overlap: int):
 
 
 def _pieces(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Long texts (``row``, ``text``) in pieces that can be encoded by themselves: ``row``, ``no``, ``text``."""
+    """Long texts (``row``, ``doc_id``, ``text``) in pieces that can be encoded by themselves, numbered by ``no``."""
     starts = F.expr(f"sequence(0L, length(text) - 1, {chunk}L)")
-    chunks = texts.select("row", "text", F.posexplode(starts).alias("no", "start")).select(
-        "row", "no", F.expr(f"substring(text, cast(start + 1 as int), {chunk + overlap})").alias("text"), F.lit(chunk).alias("body"))
+    chunks = texts.select("row", "doc_id", "text", F.posexplode(starts).alias("no", "start")).select(
+        "row", "doc_id", "no", F.expr(f"substring(text, cast(start + 1 as int), {chunk + overlap})").alias("text"), F.lit(chunk).alias("body"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
     seen = chunks.repartition("row", "no").mapInPandas(
-        _seams(overlap), "row long, no int, text string, body int, head array<int>, tail array<int>")
+        _seams(overlap), f"row long, doc_id {kind}, no int, text string, body int, head array<int>, tail array<int>")
     order = Window.partitionBy("row").orderBy("no")
     own = F.array_min(F.array_intersect(F.lag("tail").over(order), "head"))
     cut = seen.withColumn("seam", F.when(F.col("no") == 0, 0).otherwise(own))
@@ -83,9 +84,9 @@ def _pieces(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
     # A chunk without a seam gives all of its body to the piece before; the next seam ends the piece.
     begin = F.coalesce("seam", F.lit(0))
     end = F.when(F.col("last"), F.length("text")).otherwise(F.lit(chunk) + F.coalesce("next", F.lit(0)))
-    owned = cut.select("row", "piece", "no", F.substring("text", begin + 1, end - begin).alias("text"))
-    return owned.groupBy("row", "piece").agg(F.array_sort(F.collect_list(F.struct("no", "text"))).alias("parts")).select(
-        "row", F.col("piece").alias("no"), F.array_join("parts.text", "").alias("text"))
+    owned = cut.select("row", "doc_id", "piece", "no", F.substring("text", begin + 1, end - begin).alias("text"))
+    return owned.groupBy("row", "doc_id", "piece").agg(F.array_sort(F.collect_list(F.struct("no", "text"))).alias("parts")).select(
+        "row", "doc_id", F.col("piece").alias("no"), F.array_join("parts.text", "").alias("text"))
 
 
 def encode(docs: DataFrame, doc_id: Column, text: Column, vocabulary: Vocabulary, *,
@@ -99,9 +100,9 @@ def encode(docs: DataFrame, doc_id: Column, text: Column, vocabulary: Vocabulary
     short = _encoded(texts.where(F.length("text") <= chunk), vocabulary)
     long = texts.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id())
     pieces = _encoded(_pieces(long, chunk, overlap), vocabulary)
-    whole = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts")).select(
-        "row", F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["ids"])).alias("ids"))
-    return short.unionByName(long.select("doc_id", "row").join(whole, "row").select("doc_id", "ids"))
+    whole = pieces.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts")).select(
+        "doc_id", F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["ids"])).alias("ids"))
+    return short.unionByName(whole)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
