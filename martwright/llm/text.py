@@ -6,12 +6,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but ASCII white space (space, tab to carriage return).
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = r"[\x20\x09-\x0D]+"
 
 #: Code points that one step inside a task handles at once; it bounds the memory of a Python worker.
 STEP_CHARS = 1_500_000
@@ -22,9 +22,20 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _one_spaced(texts: pa.Array) -> pa.Array:
+    def spaced(text: str | None) -> str:
+        raw = (text or "").encode("utf-8", "surrogatepass")  # of bytes: splits at ASCII white space only
+        words = b" ".join(raw.split())
+        if not words:
+            return " " if raw else ""
+        return (b" " * raw[:1].isspace() + words + b" " * raw[-1:].isspace()).decode("utf-8", "surrogatepass")
+
+    return pa.array((spaced(text.as_py()) for text in texts), pa.string())  # one text at a time in Python's memory
+
+
 def one_spaced(text: Column) -> Column:
     """The text with each run of white space as one space; NULL counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
+    return F.arrow_udf(_one_spaced, "string")(text)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
