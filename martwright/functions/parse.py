@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,10)"
+ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def _col(c) -> Column:
@@ -37,9 +38,11 @@ def timestamp(c) -> Column:
 
 
 def required_timestamp(c, what: str) -> Column:
-    """An ISO timestamp that must be present; NULL fails the job."""
+    """An ISO date and time without a zone that must be present; anything else fails the job."""
     col = _col(c)
-    return F.when(col.isNull(), F.raise_error(F.lit(f"{what} is NULL"))).otherwise(timestamp(col))
+    return (F.when(col.isNull(), F.raise_error(F.lit(f"{what} is NULL")))
+            .when(~col.rlike(ISO_TIMESTAMP), F.raise_error(F.concat(F.lit(f"{what} is not an ISO timestamp: "), col)))
+            .otherwise(timestamp(col)))
 
 
 def to_second(ts: Column) -> Column:

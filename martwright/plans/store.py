@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from dataclasses import asdict, dataclass, field
 
@@ -52,16 +53,18 @@ class TableStore:
         self.log: list[Record] = [Record(**json.loads(text))
                                   for _, text in fs.read_texts(spark, f"{self.root}/_log")]
         self.log.sort(key=lambda r: r.seq)
+        self._lock = threading.Lock()  # steps commit from several threads
         self._schemas: dict[str, str] = {p: sc for r in self.log for p, sc in r.schemas.items()}
 
     # -- log
     def commit(self, rec: Record) -> Record:
-        rec.seq = (self.log[-1].seq + 1) if self.log else 1
-        rec.ended_at = rec.ended_at or dt.datetime.now().isoformat()
-        rec.schemas = {p: self._schemas[p] for p in rec.paths + list(rec.parts.values()) if p in self._schemas}
-        fs.write_text(self.spark, f"{self.root}/_log/{rec.seq:08d}-{rec.kind}-{rec.name}.json",
-                      json.dumps(asdict(rec)))
-        self.log.append(rec)
+        with self._lock:
+            rec.seq = (self.log[-1].seq + 1) if self.log else 1
+            rec.ended_at = rec.ended_at or dt.datetime.now().isoformat()
+            rec.schemas = {p: self._schemas[p] for p in rec.paths + list(rec.parts.values()) if p in self._schemas}
+            fs.write_text(self.spark, f"{self.root}/_log/{rec.seq:08d}-{rec.kind}-{rec.name}.json",
+                          json.dumps(asdict(rec)))
+            self.log.append(rec)
         return rec
 
     def records(self, kind: str | None = None, name: str | None = None, day: str | None = None):

@@ -87,6 +87,7 @@ class Warehouse:
         # rejects not logged before are found by screening these rows alone.
         self.fresh_raw = fresh_raw
         self._locks: dict[str, threading.Lock] = {}
+        self._failures: dict[str, Exception] = {}
         self._guard = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -99,8 +100,14 @@ class Warehouse:
         with self._guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
+            if name in self._failures:  # a failed step isn't tried again by the steps that wait for it
+                raise self._failures[name]
             if name not in self._tables:
-                self._tables[name] = getattr(self, f"_build_{name}")()
+                try:
+                    self._tables[name] = getattr(self, f"_build_{name}")()
+                except Exception as failure:
+                    self._failures[name] = failure
+                    raise
         return self._tables[name]
 
     def _screened_lock(self, name: str) -> threading.RLock:

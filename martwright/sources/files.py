@@ -18,9 +18,22 @@ def _text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_json(spark: SparkSession, path: str, columns, multiline: bool = True) -> DataFrame:
-    """Reads a JSON array of objects (or JSON Lines with ``multiline=False``)."""
-    return (spark.read.schema(_text_schema(columns))
+def _is_array(spark: SparkSession, path: str) -> bool:
+    """Whether a JSON file begins with an array; only its first character reaches the driver."""
+    begins = spark.read.text(path).select(F.substring(F.ltrim("value"), 1, 1).alias("sign")).where("sign <> ''").first()
+    return begins is not None and begins["sign"] == "["
+
+
+def read_json(spark: SparkSession, path: str, columns, multiline: bool | None = None) -> DataFrame:
+    """Reads a JSON array of objects or JSON Lines, whichever the file holds unless ``multiline`` says.
+
+    A file that breaks off or isn't JSON fails the job.
+    """
+    if multiline is None:
+        multiline = _is_array(spark, path)
+    return (spark.read
+            .schema(_text_schema(columns))
+            .option("mode", "FAILFAST")
             .option("multiLine", multiline)
             .option("primitivesAsString", True)
             .json(path)

@@ -107,3 +107,9 @@ def test_null_updated_at_fails(spark):
     df = _customers(spark, [_row("C1", None, "b1", TS(2026, 5, 1))])
     with pytest.raises(Exception, match="updated_at is NULL"):
         landing.land(df, CUSTOMERS).collect()
+
+
+@pytest.mark.parametrize("text", ["2026", "2026-5-1", " 2026-05-01T10:00:00", "2026-05-01T10:00:00Z", "2026-05-01T10:00:00+02:00"])
+def test_updated_at_of_another_shape_fails(spark, text):
+    with pytest.raises(Exception, match="not an ISO timestamp"):
+        spark.createDataFrame([(text,)], "updated_at string").select(landing.updated_second()).collect()

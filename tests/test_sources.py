@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from martwright.operators import dimensions as dims
 from martwright.session import fresh_folder
 from martwright.sources import landing
@@ -85,3 +87,13 @@ def test_command_line_query_writes_parquet(spark, tiny):
     out = fresh_folder(spark, "test-cli") + "/kpis"
     main(["query", "kpis", "--feeds", tiny, "--out", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_json_lines_and_broken_files(spark, tmp_path):
+    """Made-up deliveries: one row a line, and an array that breaks off."""
+    lines, broken = tmp_path / "lines.json", tmp_path / "broken.json"
+    lines.write_text("".join(json.dumps({"order_id": f"ORD{k}"}) + "\n" for k in range(5)))
+    broken.write_text('[{"order_id": "ORD1"}, {"order_id": "OR')
+    assert read_json(spark, str(lines), ORDERS.fields).count() == 5
+    with pytest.raises(Exception):
+        read_json(spark, str(broken), ORDERS.fields).collect()
