@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martwright.context import DEFAULT_RUN_DATE, RunContext
 from martwright.functions.dates import date_of_key
 from martwright.operators import facts as facts_ops
-from martwright.operators import history, layout, marts, profiling, quality, reports
+from martwright.operators import gaps, history, layout, marts, profiling, quality, reports
 from martwright.plans import warehouse as wh
 from martwright.plans.materialize import Scratch
 from martwright.plans.pipeline import DailyPipeline, StopRequested
@@ -175,6 +175,19 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "profit_amount")
 
 
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders whose stated total differs from the sum of their clean lines."""
+    t = first_build(spark, data_dir)
+    return gaps.total_mismatches(t["orders_clean"], t["order_items_clean"])
+
+
+def lines_missing_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed order lines that never reach the sales fact, and why."""
+    t = first_build(spark, data_dir)
+    return gaps.lines_not_sold(t["raw_order_items"], t["order_items_clean"], t["orders_clean"], t["dim_store"], t["fact_sales"],
+                               t["rejected_records"])
+
+
 # ---- dimensions and facts ---------------------------------------------------------------------
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
