@@ -1,12 +1,7 @@
-"""Validators as Column predicates.
-
-Each returns a non-NULL boolean: a NULL input is never valid.
-"""
+"""What staging and the quality checks accept in a field, as Column predicates that are never NULL."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,26 +13,9 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 KNOWN_CURRENCIES = ("USD", "EUR", "GBP")
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def is_valid_email(c) -> Column:
-    return F.coalesce(_col(c).rlike(EMAIL_PATTERN), F.lit(False))
-
-
-def is_non_negative(c) -> Column:
-    return F.coalesce(_col(c) >= 0, F.lit(False))
-
-
-def is_known_currency(c) -> Column:
-    return F.coalesce(_col(c).isin(*KNOWN_CURRENCIES), F.lit(False))
-
-
-def is_future_date(c, reference: dt.date | None = None) -> Column:
-    ref = reference or dt.date.today()
-    return F.coalesce(_col(c) > F.lit(ref), F.lit(False))
+def accepted_email(column: str) -> Column:
+    return F.coalesce(F.col(column).rlike(EMAIL_PATTERN), F.lit(False))
 
 
-def is_positive_quantity(c) -> Column:
-    return F.coalesce(_col(c) > 0, F.lit(False))
+def accepted_currency(column: str) -> Column:
+    return F.coalesce(F.col(column).isin(*KNOWN_CURRENCIES), F.lit(False))

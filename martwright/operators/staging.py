@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import parse
-from martwright.functions.rules import EMAIL_PATTERN, KNOWN_CURRENCIES
+from martwright.functions.rules import accepted_currency, accepted_email
 from martwright.operators.latest import keep_latest
 from martwright.operators.screen import Rule, null_key_row_id, rejects
 
@@ -93,7 +93,7 @@ def _missing(flag: str) -> Column:
 
 
 def accept_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    email_ok = F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False))
+    email_ok = accepted_email("email")
     rules = [Rule(R_CUSTOMER_ID_NULL, F.col("customer_id").isNull(), ("first_name", "last_name", "email")),
              Rule(R_BAD_EMAIL, F.col("customer_id").isNotNull() & ~email_ok, ("email",))]
     with_id = raw.where(F.col("customer_id").isNotNull())
@@ -137,7 +137,7 @@ def accept_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date,
     raw = _require_key(raw, "order_id")
     od = parse.date("order_date")
     df = _with_parent(raw, "customer_id", customers, "customer_id", "_has_customer")
-    known = F.col("currency").isin(*KNOWN_CURRENCIES)
+    known = accepted_currency("currency")
     rules = [Rule(R_ORDER_CUSTOMER_NULL, F.col("customer_id").isNull(), ("customer_id",)),
              Rule(R_FUTURE, od > (F.lit(run_date) if judged_on is None else judged_on), ("order_date",)),
              Rule(R_CURRENCY, F.col("currency").isNotNull() & ~known, ("currency",)),
