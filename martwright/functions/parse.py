@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,10)"
-ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def _col(c) -> Column:
@@ -45,6 +45,12 @@ def required_timestamp(c, what: str) -> Column:
             .otherwise(timestamp(col)))
 
 
+def readable_timestamp(c) -> Column:
+    """Whether text is an ISO date and time without a zone and names a real one; False for NULL."""
+    col = _col(c)
+    return F.coalesce(col.rlike(ISO_TIMESTAMP) & col.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
+
+
 def to_second(ts: Column) -> Column:
     """Cuts a timestamp without zone to the whole second, independent of the session zone."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts),

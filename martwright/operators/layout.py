@@ -1,10 +1,11 @@
 """Physical layout of the sales fact: one partition folder per order year.
 
-Rows are range-partitioned over (year, store_id, date_key) and sorted the same
-way inside each task, so every file of a year holds a narrow band of stores and
-dates: a single-store or date-range read skips most row groups by their min/max
-statistics, and a year filter prunes whole folders. Range partitioning spreads a
-year (or a store) holding a large share of rows over many tasks.
+Rows are range-partitioned over (year, id, date_key) and sorted the same way
+inside each task, the id being the store's, customer's or product's. Every file
+of a year then holds a narrow band of ids and dates: a read of one id or a date
+range skips most row groups by their min/max statistics, and a year filter prunes
+whole folders. Range partitioning spreads a year or an id with a large share of
+rows over many tasks; the line id splits even a single day of it.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import year_of_key
 
 
-def write_by_year(sales: DataFrame, path: str, partitions: int) -> None:
-    """Writes the fact to ``path`` partitioned by year, ordered by store then date."""
+def write_by_year(sales: DataFrame, path: str, partitions: int, order: str = "store_id") -> None:
+    """Writes the fact to ``path`` partitioned by year, ordered by ``order`` then date."""
     (sales.withColumn("year", year_of_key(F.col("date_key")))
-     .repartitionByRange(partitions, "year", "store_id", "date_key")
-     .sortWithinPartitions("year", "store_id", "date_key")
+     .repartitionByRange(partitions, "year", order, "date_key", "order_item_id")
+     .sortWithinPartitions("year", order, "date_key")
      .write.partitionBy("year").parquet(path))
 
 

@@ -137,6 +137,15 @@ def monthly_sales_summary(sales: DataFrame, stores: DataFrame) -> DataFrame:
                     "units_sold", "order_count"))
 
 
+def id_totals(by_year: DataFrame, column: str, value: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Number of facts and total net sales of one id between two days, both included; exactly one row.
+
+    ``by_year`` is the fact in its yearly layout, of which this reads the years in question only.
+    """
+    return (by_year.where(F.col("year").between(start.year, end.year) & (F.col(column) == value) & in_calendar("date_key", start, end))
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").cast("decimal(24,2)").alias("net_total")))
+
+
 def sales_totals(sales: DataFrame, store_id: str) -> DataFrame:
     """Number of facts and total net sales of one store; exactly one row."""
     return (sales.where(F.col("store_id") == store_id)

@@ -48,6 +48,23 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
                                             F.sum("units_sold").cast("bigint").alias("units_sold"))
 
 
+def discount_impact(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per current product category, discounted sales beside undiscounted ones.
+
+    Sales are summed per product before the category is looked up, so only one row per product is joined.
+    """
+    money = {"gross_sales": "gross_amount", "discount_total": "discount_amount", "net_sales": "net_amount", "profit": "profit_amount"}
+    per_product = (sales.groupBy("product_id", F.coalesce(F.col("discount_amount") > 0, F.lit(False)).alias("discounted"))
+                   .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units_sold"),
+                        *[F.sum(c).alias(name) for name, c in money.items()]))
+    agg = (per_product.join(current_versions(products).select("product_id", "category"), "product_id", "left")
+           .groupBy("category", "discounted")
+           .agg(F.sum("line_count").alias("line_count"), F.sum("units_sold").cast("bigint").alias("units_sold"),
+                *[_sum(name, name) for name in money]))
+    return agg.withColumns({"discount_pct": percentage(F.col("discount_total"), F.col("gross_sales")),
+                            "margin_pct": percentage(F.col("profit"), F.col("net_sales"))})
+
+
 def ranked_products(products: DataFrame, n: int = 10, bottom: bool = False) -> DataFrame:
     """Top (or bottom) ``n`` products by total revenue; ties by smaller product_id."""
     totals = (products.groupBy("product_id")

@@ -4,7 +4,7 @@ The current version of a key is closed when the staged row's tracked values
 differ (``effective_to`` = run date - 1, ``is_current`` = 0), and every staged
 key without a current version gets a new one starting on the run date. Keys
 missing from staging stay current; changes to untracked columns alone make no
-version. One full outer join of current versions with staging decides all of it.
+version. A version opened by an earlier run of the same day takes the new values and keeps its key. One full outer join of current versions with staging decides all of it.
 """
 
 from __future__ import annotations
@@ -48,14 +48,16 @@ def scd2(dim: DataFrame | None, staged: DataFrame, key: str, key_col: str, attri
 
     current = dim.where(F.col("is_current") == 1)
     history = dim.where(F.col("is_current") != 1)
-    s = src.select(key, F.col("record_hash").alias("_new_hash"))
+    s = src.select(key, F.col("record_hash").alias("_new_hash"), F.struct(*attributes, "record_hash").alias("_new"))
     matched = current.join(s, key, "left")
-    changed = F.col("_new_hash").isNotNull() & (F.col("_new_hash") != F.col("record_hash"))
+    differs = F.col("_new_hash").isNotNull() & (F.col("_new_hash") != F.col("record_hash"))
+    changed, renewed = differs & (F.col("effective_from") < today), differs & (F.col("effective_from") >= today)
+    still_current = matched.where(~changed).select(key)
     kept = (matched
             .withColumn("effective_to", F.when(changed, F.date_sub(today, 1)).otherwise(F.col("effective_to")))
             .withColumn("is_current", F.when(changed, F.lit(0)).otherwise(F.col("is_current")))
+            .withColumns({c: F.when(renewed, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in (*attributes, "record_hash")})
             .select(*out_cols))
-    still_current = matched.where(~changed).select(key)
     opened = (src.join(still_current, key, "left_anti")
               .withColumn("effective_from", today)
               .withColumn("effective_to", F.lit(None).cast("date"))

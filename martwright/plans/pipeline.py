@@ -8,22 +8,28 @@ through the store's log, so the pipeline can be stopped anywhere and started
 again on the same folder: it skips committed steps, reuses this day's committed
 tables, and reaches exactly the state of an uninterrupted run.
 
+Deliveries are known by their batch id. One that comes for a day that has already
+run lands with the next day that runs, or else in a further run of the last day.
+
 Steps without a dependency between them run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.context import RunContext
+from martwright.functions import parse
 from martwright.plans import warehouse as wh
 from martwright.plans.store import Record, TableStore
 from martwright.sources import landing
-from martwright.sources.feeds import ALL_FEEDS, Feed
+from martwright.sources.feeds import ALL_FEEDS, CUSTOMERS, Feed
 from martwright.sources.files import read_deliveries, read_delivered_file
 
 CONSTANT_TABLES = ("dim_date", "dim_sales_channel", "dim_order_status")
@@ -84,14 +90,23 @@ class StoreSink(wh.Sink):
 
 
 class DailyPipeline:
-    """Daily runs over the delivery tables in ``data_dir``, with state below ``root``."""
+    """Daily runs over the delivery tables in ``data_dir``, with state below ``root``.
+
+    ``source`` gives a feed's deliveries if they don't lie in such a table. With ``quarantine``, rows without a
+    readable ``updated_at`` are set aside instead of failing the landing.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, stop_hook=None, eager: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, stop_hook=None, eager: bool = True, *,
+                 feeds: tuple[Feed, ...] = ALL_FEEDS, source: Callable[[Feed], DataFrame] | None = None,
+                 quarantine: bool = False):
         self.spark = spark
         self.eager = eager  # start each step when its inputs exist, instead of level by level
         self.data_dir = data_dir
         self.store = TableStore(spark, root)
         self.stop_hook = stop_hook  # called with each record before it is committed
+        self.feeds = feeds
+        self.deliveries = source or (lambda feed: read_deliveries(spark, data_dir, feed))
+        self.quarantine = quarantine
         self._schedule = None
 
     # -- log
@@ -105,8 +120,8 @@ class DailyPipeline:
         """Per feed table and day: the deliveries (batch id, rows), from one small aggregate per feed."""
         if self._schedule is None:
             out: dict[str, dict] = {}
-            for f in ALL_FEEDS:
-                rows = (read_deliveries(self.spark, self.data_dir, f)
+            for f in self.feeds:
+                rows = (self.deliveries(f)
                         .groupBy(F.to_date("ingestion_timestamp").alias("day"), "batch_id", "ingestion_timestamp")
                         .count().orderBy("ingestion_timestamp").collect())
                 per_day: dict[str, list] = {}
@@ -119,106 +134,93 @@ class DailyPipeline:
     def days(self) -> list[str]:
         return sorted({d for per_day in self.schedule().values() for d in per_day})
 
-    def _mark(self, feed: Feed, before: str) -> dt.datetime | None:
-        recs = [r for r in self.store.records("delivery", feed.table) if r.day < before and r.mark]
-        return max(dt.datetime.fromisoformat(r.mark) for r in recs) if recs else None
+    def _mark(self, feed: Feed) -> dt.datetime | None:
+        return max((dt.datetime.fromisoformat(r.mark) for r in self.store.records("delivery", feed.table) if r.mark), default=None)
 
-    def land_feed(self, feed: Feed, day: str) -> None:
-        if self.store.done("delivery", feed.table, day):
-            return
-        deliveries = self.schedule()[feed.table].get(day, [])
-        if not deliveries:
+    def due(self, feed: Feed, through: str) -> list[tuple[str, str, int]]:
+        """(day, batch id, rows) of every delivery that came by the day ``through`` and hasn't landed."""
+        landed = {b for r in self.store.records("delivery", feed.table) for b in r.batches}
+        return [(day, batch, rows) for day, arrived in sorted(self.schedule()[feed.table].items()) if day <= through
+                for batch, rows in arrived if batch not in landed]
+
+    def land_feed(self, feed: Feed, through: str, run_day: str = "") -> None:
+        """Lands all deliveries that are due, in one job.
+
+        Rows are written and committed by the day on which they came, or by ``run_day`` if that is later. Every
+        delivery meets the watermark that the ones before it left.
+        """
+        due = self.due(feed, through)
+        if not due:
             return
         started = dt.datetime.now().isoformat()
-        start = dt.datetime.fromisoformat(day)
-        rows = (read_deliveries(self.spark, self.data_dir, feed)
-                .where((F.col("ingestion_timestamp") >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col("ingestion_timestamp") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))))
-        prior = self._mark(feed, day)
-        if feed.watermarked and len(deliveries) == 1 and prior is not None:
-            # One delivery against a stored mark: a plain filter, no per-delivery marks.
-            landed = landing.land_after(rows, feed, prior)
-        else:
-            landed = landing.land(rows, feed, prior)
-        # The mark after the day: no delivered row that did not land is later than the
-        # mark it lost against, so the greatest landed second (or the prior mark) is it.
-        extra = [F.max(landing.updated_second()).alias("m")] if feed.watermarked else []
-        path, m = self.store.write(feed.table, day, landed, *extra)
-        n, mark = m["rows"], None
+        first, last = due[0][0], due[-1][0]
+        batches = [batch for _, batch, _ in due]
+        low = dt.datetime.fromisoformat(first)
+        high = dt.datetime.fromisoformat(last) + dt.timedelta(days=1)
+        rows = self.deliveries(feed).where(
+            (F.col("ingestion_timestamp") >= F.lit(low).cast("timestamp_ntz"))
+            & (F.col("ingestion_timestamp") < F.lit(high).cast("timestamp_ntz")) & F.col("batch_id").isin(batches))
+        prior, parts = self._mark(feed), {}
+        if self.quarantine and feed.watermarked:
+            parts = self._write_by_day(f"{feed.table}_quarantine", landing.unreadable_rows(rows, feed, prior), first, last, run_day)
+            rows = rows.where(parse.readable_timestamp("updated_at"))
+        landed = self._write_by_day(feed.table, landing.land(rows, feed, prior), first, last, run_day)
+        marks = {}
         if feed.watermarked:
-            mark = max([x for x in (prior, m.get("m")) if x is not None], default=None)
-        self.commit(Record("delivery", feed.table, day, [path], rows=n,
-                           delivered=sum(c for _, c in deliveries), batches=[b for b, _ in deliveries],
-                           mark=mark.isoformat() if mark else None, started_at=started))
+            marks = {r["batch_id"]: r["watermark_after"] for r in landing.delivery_marks(landing.with_lineage(rows, feed), prior).collect()}
+        for day in sorted({max(d, run_day) for d, _, _ in due}):
+            of_day = [(batch, n) for d, batch, n in due if max(d, run_day) == day]
+            path, n = landed.get(day, (None, 0))
+            mark = max((m for m in [self._mark(feed), *(marks.get(b) for b, _ in of_day)] if m), default=None)
+            self.commit(Record("delivery", feed.table, day, [path] if path else [], rows=n, delivered=sum(n for _, n in of_day),
+                               batches=[b for b, _ in of_day], mark=mark.isoformat() if mark else None, started_at=started,
+                               parts={"quarantine": parts[day][0]} if day in parts else {}))
+
+    def _write_by_day(self, name: str, rows: DataFrame, first: str, last: str, run_day: str) -> dict[str, tuple[str, int]]:
+        """Writes rows by landing day; the folder and number of rows of each day that has any."""
+        path = self.store.new_path(name, f"{first}_{last}")
+        day = F.greatest(F.date_format("ingestion_timestamp", "yyyy-MM-dd"), F.lit(run_day))
+        rows.withColumn("landing_day", day).write.partitionBy("landing_day").parquet(path)
+        written = self.spark.read.schema(T.StructType([*rows.schema, T.StructField("landing_day", T.StringType())])).parquet(path)
+        found = {}
+        for r in written.groupBy("landing_day").count().collect():
+            part = f"{path}/landing_day={r['landing_day']}"
+            self.store.describe(part, rows.schema)
+            found[r["landing_day"]] = (part, int(r["count"]))
+        return found
 
     def land_file(self, feed: Feed, path: str, batch_id: str, ingestion_ts: dt.datetime) -> Record | None:
         """Lands one delivered file (JSON array for customers and orders, CSV otherwise).
 
-        The delivery is skipped when its batch id has already landed; otherwise it
-        lands behind the feed's stored watermark and is committed with the mark after it.
+        A file that has already landed is skipped. Another lands behind the feed's stored watermark, or behind the one
+        that the first file of its delivery met, and is committed with the mark after it.
         """
-        if any(batch_id in r.batches for r in self.store.records("delivery", feed.table)):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        before = [r for r in self.store.records("delivery", feed.table) if batch_id in r.batches]
+        if any(name in r.files for r in before):
             return None
         day = ingestion_ts.date().isoformat()
         started = dt.datetime.now().isoformat()
         rows = read_delivered_file(self.spark, feed, path, batch_id, ingestion_ts)
-        prior = self._mark(feed, "9999-12-31")
-        landed = landing.land_after(rows, feed, prior) if (feed.watermarked and prior) else landing.land(rows, feed)
+        stored = self._mark(feed)
+        met = before[0].met if before else stored.isoformat() if stored else None
+        landed = landing.land(rows, feed, dt.datetime.fromisoformat(met) if met else None)
         extra = [F.max(landing.updated_second()).alias("m")] if feed.watermarked else []
         out, m = self.store.write(feed.table, day, landed, *extra)
-        mark = max([x for x in (prior, m.get("m")) if x is not None], default=None) if feed.watermarked else None
-        return self.commit(Record("delivery", feed.table, day, [out], rows=m["rows"], batches=[batch_id],
+        mark = max([x for x in (stored, m.get("m")) if x is not None], default=None) if feed.watermarked else None
+        return self.commit(Record("delivery", feed.table, day, [out], rows=m["rows"], batches=[batch_id], files=[name], met=met,
                                   mark=mark.isoformat() if mark else None, started_at=started))
 
-    def ingest_day(self, day: str) -> None:
-        _parallel([lambda f=f: self.land_feed(f, day) for f in ALL_FEEDS])
+    def catch_up(self, through: str, run_day: str = "") -> None:
+        """Lands everything that came by the day ``through`` and hasn't landed yet, each feed in one job."""
+        _parallel([lambda f=f: self.land_feed(f, through, run_day) for f in self.feeds])
 
-    def catch_up(self, through: str) -> None:
-        """Lands, per feed in one job, every arrived delivery up to ``through`` not yet landed.
-
-        Rows are written partitioned by delivery day and committed one day at a
-        time, oldest first, exactly as daily landing would have left them: the
-        watermark of each delivery is the running maximum over earlier ones.
-        """
-        _parallel([lambda f=f: self._catch_up_feed(f, through) for f in ALL_FEEDS])
-
-    def _catch_up_feed(self, feed: Feed, through: str) -> None:
-        done = {r.day for r in self.store.records("delivery", feed.table)}
-        todo = [d for d in sorted(self.schedule()[feed.table]) if d <= through and d not in done]
-        if not todo:
-            return
-        if done and max(done) > todo[0]:
-            for d in todo:  # a gap behind landed days: land those days one by one
-                self.land_feed(feed, d)
-            return
-        started = dt.datetime.now().isoformat()
-        lo = dt.datetime.fromisoformat(todo[0])
-        hi = dt.datetime.fromisoformat(todo[-1]) + dt.timedelta(days=1)
-        rows = (read_deliveries(self.spark, self.data_dir, feed)
-                .where((F.col("ingestion_timestamp") >= F.lit(lo).cast("timestamp_ntz"))
-                       & (F.col("ingestion_timestamp") < F.lit(hi).cast("timestamp_ntz"))))
-        prior = self._mark(feed, todo[0])
-        landed = landing.land(rows, feed, prior).withColumn(
-            "landing_day", F.date_format(F.to_date("ingestion_timestamp"), "yyyy-MM-dd"))
-        path = self.store.new_path(feed.table, f"{todo[0]}_{todo[-1]}")
-        landed.write.partitionBy("landing_day").parquet(path)
-        schema = landing.land(rows, feed, prior).schema.json()
-        marks = {}
-        if feed.watermarked:
-            for r in landing.delivery_marks(landing.with_lineage(rows, feed), prior).collect():
-                marks[r["ingestion_timestamp"].date().isoformat()] = r["watermark_after"]
-        counts = {str(r["landing_day"]): int(r["count"])
-                  for r in self.spark.read.parquet(path).groupBy("landing_day").count().collect()}
-        for d in todo:
-            part = f"{path}/landing_day={d}"
-            self.store._schemas[part] = schema
-            mark = marks.get(d)
-            n = counts.get(d, 0)
-            paths = [part] if n else []
-            self.commit(Record("delivery", feed.table, d, paths, rows=n,
-                               delivered=sum(c for _, c in self.schedule()[feed.table][d]),
-                               batches=[b for b, _ in self.schedule()[feed.table][d]],
-                               mark=mark.isoformat() if mark else None, started_at=started))
+    def quarantined(self) -> DataFrame:
+        """Every row set aside so far."""
+        found = [r for f in self.feeds for r in self.store.records("delivery", f.table) if "quarantine" in r.parts]
+        if not found:
+            return landing.unreadable_rows(self.deliveries(CUSTOMERS), CUSTOMERS).limit(0)
+        return self.store.read([r.parts["quarantine"] for r in found], found[0].schemas[found[0].parts["quarantine"]])
 
     # -- build and refresh
     def raw_tables(self, through: str, only: bool = False) -> dict[str, DataFrame]:
@@ -228,7 +230,11 @@ class DailyPipeline:
             recs = [r for r in self.store.records("delivery", f.table)
                     if (r.day == through if only else r.day <= through) and r.paths]
             paths = [p for r in recs for p in r.paths]
-            out[f.table] = self.store.read(paths, recs[0].schemas.get(recs[0].paths[0])) if recs else None
+            if recs:
+                out[f.table] = self.store.read(paths, recs[0].schemas.get(recs[0].paths[0]))
+            else:
+                out[f.table] = None if only else self.spark.createDataFrame([], ", ".join(
+                    f"{c} {'timestamp_ntz' if c == 'ingestion_timestamp' else 'string'}" for c in f.landed_columns))
         return out
 
     def warehouse(self, day: str) -> wh.Warehouse:
@@ -251,7 +257,7 @@ class DailyPipeline:
         today = self.store.latest("rejected_records", on=day)
         if today:
             seed["rejected_records"] = self.store.read_record(today)
-        ctx = RunContext(run_date=dt.date.fromisoformat(day), batch_id=f"run_{day}")
+        ctx = RunContext(run_date=dt.date.fromisoformat(day[:10]), batch_id=f"run_{day}")
         fresh = self.raw_tables(day, only=True) if prior else None
         return wh.Warehouse(self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, bases, fresh)
 
@@ -274,18 +280,22 @@ class DailyPipeline:
         if self.store.done("run", "daily", day):
             return
         started = dt.datetime.now().isoformat()
-        self.ingest_day(day)
+        self.catch_up(day[:10], day)
         self.build_day(day, refresh=True)
         landed = sum(r.rows for r in self.store.records("delivery", day=day))
         self.commit(Record("run", "daily", day, rows=landed, delivered=landed, started_at=started,
                            batches=[f"run_{day}"]))
 
     def run(self, through: str | None = None) -> "DailyPipeline":
-        """Runs every delivery day not yet done, in order (up to ``through``)."""
-        days = [d for d in self.days() if through is None or d <= through]
-        pending = [d for d in days if not self.store.done("run", "daily", d)]
+        """Runs every delivery day after the last one that ran, in order (up to ``through``)."""
+        runs = [r.day for r in self.store.records("run")]
+        last = max(runs, default="")
+        pending = [d for d in self.days() if d > last[:10] and (through is None or d <= through)]
         if pending:
-            self.catch_up(pending[-1])
+            self.catch_up(pending[-1], pending[0])
+        elif last and (any(self.due(f, last[:10]) for f in self.feeds)
+                       or any(r.day > last and r.day[:10] == last[:10] for r in self.store.records("delivery"))):
+            pending = [f"{last[:10]}.{sum(d[:10] == last[:10] for d in runs):03d}"]  # sorts between the last day and the next
         for day in pending:
             self.run_day(day)
         return self
@@ -297,23 +307,9 @@ class DailyPipeline:
         delivery by delivery), then the warehouse is built and the marts refreshed.
         """
         day = run_date.isoformat()
-        end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
-
-        def land(feed: Feed) -> None:
-            if self.store.done("delivery", feed.table, day):
-                return
-            started = dt.datetime.now().isoformat()
-            rows = read_deliveries(self.spark, self.data_dir, feed).where(
-                F.col("ingestion_timestamp") < F.lit(end).cast("timestamp_ntz"))
-            extra = [F.max(landing.updated_second()).alias("m")] if feed.watermarked else []
-            path, m = self.store.write(feed.table, day, landing.land(rows, feed), *extra)
-            mark = m.get("m")
-            self.commit(Record("delivery", feed.table, day, [path], rows=m["rows"],
-                               mark=mark.isoformat() if mark else None, started_at=started))
-
         if not self.store.done("run", "build", day):
             started = dt.datetime.now().isoformat()
-            _parallel([lambda f=f: land(f) for f in ALL_FEEDS])
+            self.catch_up(day, day)
             self.build_day(day, refresh=True)
             landed = sum(r.rows for r in self.store.records("delivery", day=day))
             self.commit(Record("run", "build", day, rows=landed, delivered=landed, started_at=started))
@@ -334,7 +330,7 @@ class DailyPipeline:
         """Every logged reject with the run day that logged it."""
         out = None
         for r in self.store.records("table", "rejected_records"):
-            part = self.store.read_record(r).withColumn("run_date", F.lit(dt.date.fromisoformat(r.day)))
+            part = self.store.read_record(r).withColumn("run_date", F.lit(dt.date.fromisoformat(r.day[:10])))
             out = part if out is None else out.unionByName(part)
         return out
 

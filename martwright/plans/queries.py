@@ -29,7 +29,7 @@ from martwright.operators.staging import (CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_
                                           PRODUCT_COLUMNS, R_NO_ORDER, R_NO_PRODUCT, RETURN_COLUMNS)
 from martwright.operators.timeline import since
 from martwright.sources import landing
-from martwright.sources.feeds import ALL_FEEDS, FEEDS
+from martwright.sources.feeds import ALL_FEEDS, FEEDS, Feed
 from martwright.sources.files import read_deliveries
 from martwright.streaming.daily_sales import StreamingDailySales
 from martwright.streaming.deliveries import DeliveryStream
@@ -130,6 +130,22 @@ def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def late_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, product and order rows set aside because nobody can read when they were updated.
+
+    The feeds of spring and those of July land one after the other, as the deliveries came.
+    """
+    def arrived(feed: Feed) -> DataFrame:
+        july = spark.read.parquet(f"{data_dir.rstrip('/')}/{feed.table.replace('raw_', 'july_')}.parquet")
+        spring = read_deliveries(spark, data_dir, feed)
+        return spring.unionByName(july.select(*spring.columns))
+
+    feeds = tuple(f for f in ALL_FEEDS if f.watermarked)
+    p = DailyPipeline(spark, data_dir, fresh_folder(spark, "quarantine"), feeds=feeds, source=arrived, quarantine=True)
+    p.catch_up(p.days()[-1])
+    return p.quarantined()
+
+
 def raw_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicates, re-sent payloads and NULL or repeated keys per delivered feed."""
     return profiling.duplicate_profile({f.table: (read_deliveries(spark, data_dir, f), f.fields)
@@ -233,7 +249,18 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sales_totals(spark: SparkSession, data_dir: str, store_id: str = "STORE0005") -> DataFrame:
     """Benchmark lookup: facts and total net sales of one store."""
-    return marts.sales_totals(first_build(spark, data_dir)["fact_sales"], store_id)
+    return marts.sales_totals(sales_ordered_by(spark, data_dir, "store_id"), store_id)
+
+
+def sales_lookups(spark: SparkSession, data_dir: str, customer_id: str = "CUST0000000042", product_id: str = "PROD000007",
+                  store_id: str = "STORE0005", start: dt.date = dt.date(2026, 1, 1), end: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Facts and net sales of one customer, one product and one store between two days."""
+    out = None
+    for kind, value in (("customer", customer_id), ("product", product_id), ("store", store_id)):
+        found = marts.id_totals(sales_ordered_by(spark, data_dir, f"{kind}_id"), f"{kind}_id", value, start, end).select(
+            F.lit(kind).alias("lookup"), F.lit(value).alias("lookup_id"), "fact_rows", "net_total")
+        out = found if out is None else out.unionByName(found)
+    return out
 
 
 # ---- marts ---------------------------------------------------------------------------------
@@ -272,6 +299,12 @@ def revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_vs_target(first_refresh(spark, data_dir)["store_target_performance"])
 
 
+def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounted and undiscounted sales per product category."""
+    t = first_build(spark, data_dir)
+    return reports.discount_impact(t["fact_sales"], t["dim_product"])
+
+
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_category(first_refresh(spark, data_dir)["monthly_product_performance"])
 
@@ -325,12 +358,22 @@ def store_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- layout ----------------------------------------------------------------------------------
 
+_LAYOUTS: dict[tuple, str] = {}
+
+
+def sales_ordered_by(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """The sales fact in its yearly layout, ordered by an id; written once for the queries of one application."""
+    k = (*_key(spark, data_dir), column)
+    if k not in _LAYOUTS:
+        path = fresh_folder(spark, f"by-{column}")
+        layout.write_by_year(first_build(spark, data_dir)["fact_sales"], path, shuffle_partitions(spark), column)
+        _LAYOUTS[k] = path
+    return layout.read_by_year(spark, _LAYOUTS[k])
+
+
 def fact_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact written as one partition per order year, ordered by store and date."""
-    sales = first_build(spark, data_dir)["fact_sales"]
-    path = Scratch(spark, "by-year").root
-    layout.write_by_year(sales, path, shuffle_partitions(spark))
-    return layout.read_by_year(spark, path).select("order_item_id", "year", "store_id", "date_key", "net_amount")
+    return sales_ordered_by(spark, data_dir, "store_id").select("order_item_id", "year", "store_id", "date_key", "net_amount")
 
 
 # ---- durable runs ------------------------------------------------------------------------------
@@ -397,6 +440,24 @@ def daily_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir).table_counts()
 
 
+def incremental_daily_run(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Rows per table before and after one day's run over an existing warehouse, and how many it changed.
+
+    The run log of the warehouse holds the start and end of that run alone.
+    """
+    day = run_date.isoformat()
+    p = DailyPipeline(spark, data_dir, fresh_folder(spark, "one-day")).run_single(run_date - dt.timedelta(days=1))
+    sizes = p.table_counts().withColumnRenamed("row_count", "rows_before")
+    p.run_day(day)
+    changed = None
+    for name, keys in wh.RECORD_KEYS.items():
+        n = profiling.changed_rows(p.store.table(name, before=day), p.table(name), keys, wh.BOOKKEEPING).select(
+            F.lit(name).alias("table_name"), "rows_changed")
+        changed = n if changed is None else changed.unionByName(n)
+    return sizes.join(p.table_counts(), "table_name").join(changed, "table_name", "left").select(
+        "table_name", "rows_before", F.col("row_count").alias("rows_after"), F.coalesce("rows_changed", F.lit(0)).alias("rows_changed"))
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table after daily runs that are stopped mid-way and started again.
 

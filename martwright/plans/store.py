@@ -33,6 +33,8 @@ class Record:
     status: str = "SUCCESS"
     mark: str | None = None    # watermark after a delivery, ISO timestamp
     batches: list[str] = field(default_factory=list)
+    files: list[str] = field(default_factory=list)   # delivered files landed with this record
+    met: str | None = None     # watermark that the delivery met, ISO timestamp
     parts: dict[str, str] = field(default_factory=dict)  # other tables written with this one
     schemas: dict[str, str] = field(default_factory=dict)  # schema JSON per written folder
     delivered: int = 0
@@ -91,6 +93,10 @@ class TableStore:
     def schema_of(self, path: str) -> str | None:
         return self._schemas.get(path)
 
+    def describe(self, path: str, schema: T.StructType) -> None:
+        """Notes the schema of a written folder for the record that commits it."""
+        self._schemas[path] = schema.json()
+
     def read(self, paths: list[str], schema: str | None = None) -> DataFrame | None:
         """Reads committed folders; with a recorded schema no file footer is opened."""
         if not paths:

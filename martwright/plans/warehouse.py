@@ -37,6 +37,16 @@ FACT_TABLES = ("fact_sales", "fact_returns", "fact_sales_target")
 BUILD_TABLES = STAGING_TABLES + ("rejected_records",) + DIMENSION_TABLES + FACT_TABLES
 MART_TABLES = ("daily_sales", "monthly_product_performance", "customer_360_summary",
                "store_target_performance", "monthly_sales_summary")
+# What tells the records of each table apart from run to run, where records can change.
+RECORD_KEYS = {**{name: (key,) for name, key in STAGING_KEYS.items()}, "dim_store": ("store_id",),
+               "dim_customer": ("customer_id", "effective_from"), "dim_product": ("product_id", "effective_from"),
+               "fact_sales": ("order_item_id",), "fact_returns": ("return_id",), "fact_sales_target": ("store_id", "month_date_key"),
+               "daily_sales": ("sales_date", "store_id", "channel_code"), "monthly_product_performance": ("year", "month", "product_id"),
+               "customer_360_summary": ("customer_id",), "store_target_performance": ("store_id", "year", "month"),
+               "monthly_sales_summary": ("year_number", "month_number", "store_id")}
+# Columns that a run sets for its own sake: stamps, hashes and surrogate keys.
+BOOKKEEPING = ("batch_id", "loaded_at", "first_loaded_on", "refreshed_at", "record_hash", "store_key", "customer_key", "product_key",
+               "channel_key", "status_key")
 REJECT_KEY = ("batch_id", "source_table", "record_key", "rejection_reason")
 
 

@@ -63,15 +63,16 @@ def newer_than(df: DataFrame, mark: dt.datetime | None, column: str = "updated_a
     return df.where(updated_second(column) > F.lit(mark).cast("timestamp_ntz"))
 
 
-def delivery_marks(deliveries: DataFrame, prior_mark: dt.datetime | None = None) -> DataFrame:
+def delivery_marks(deliveries: DataFrame, prior_mark: dt.datetime | None = None, second: Column | None = None) -> DataFrame:
     """One row per delivery: the watermark its rows are compared with and the mark after it.
 
+    ``second`` is a row's timestamp, NULL if it should move no mark; by default every row must have one.
     Columns: batch_id, ingestion_timestamp, delivered_max, watermark, watermark_after.
     The window runs over one row per delivery (one per feed and day), never over rows.
     """
     per_delivery = (deliveries
                     .groupBy("batch_id", "ingestion_timestamp")
-                    .agg(F.max(updated_second()).alias("delivered_max")))
+                    .agg(F.max(updated_second() if second is None else second).alias("delivered_max")))
     earlier = Window.orderBy("ingestion_timestamp").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.lit(prior_mark).cast("timestamp_ntz")
     running = F.max("delivered_max").over(earlier)
@@ -104,12 +105,15 @@ def land(deliveries: DataFrame, feed: Feed, prior_mark: dt.datetime | None = Non
     return df.select(*feed.landed_columns)
 
 
-def land_after(delivery: DataFrame, feed: Feed, mark: dt.datetime) -> DataFrame:
-    """Landed rows of a single delivery compared with a known watermark."""
-    df = newer_than(with_lineage(delivery, feed), mark)
-    if feed.hashed:
-        df = with_record_hash(df, feed)
-    return df.select(*feed.landed_columns)
+def unreadable_rows(deliveries: DataFrame, feed: Feed, prior_mark: dt.datetime | None = None) -> DataFrame:
+    """Rows without a readable ``updated_at``, fields as delivered, with the mark that their delivery met."""
+    readable = parse.readable_timestamp("updated_at")
+    second = F.when(readable, parse.to_second(F.col("updated_at").try_cast("timestamp_ntz")))
+    marks = delivery_marks(deliveries, prior_mark, second).select("batch_id", "watermark")
+    return deliveries.where(~readable).join(F.broadcast(marks), "batch_id").select(  # one row per delivery
+        F.lit(feed.source_system).alias("source_system"), "batch_id", "source_file", "ingestion_timestamp",
+        F.nullif(F.col(feed.key), F.lit("")).alias("record_id"), "updated_at", "watermark",
+        F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "false"}).alias("record_payload"))
 
 
 def skipped_rows(deliveries: DataFrame, feed: Feed, prior_mark: dt.datetime | None = None) -> DataFrame:
