@@ -10,7 +10,7 @@ skewed keys of a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import parse
@@ -86,10 +86,14 @@ def returns_fact(returns: DataFrame, items: DataFrame, orders: DataFrame, custom
     return df.select(*RETURN_COLUMNS)
 
 
+def month_key() -> Column:
+    """The date key of a landed target's month."""
+    return F.concat(F.col("year"), F.lpad(F.col("month"), 2, "0"), F.lit("01")).cast("int")
+
+
 def targets_fact(landed_targets: DataFrame, stores: DataFrame) -> DataFrame:
     """Latest delivered target per store and month, for stores of the store dimension."""
-    month_key = (F.concat(F.col("year"), F.lpad(F.col("month"), 2, "0"), F.lit("01"))).cast("int")
-    t = landed_targets.select("store_id", month_key.alias("month_date_key"),
+    t = landed_targets.select("store_id", month_key().alias("month_date_key"),
                               "sales_target", "profit_target", "ingestion_timestamp")
     latest = keep_latest(t, ["store_id", "month_date_key"], ["ingestion_timestamp"])
     return (latest.join(stores.select("store_id", "store_key"), "store_id")

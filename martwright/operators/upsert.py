@@ -16,13 +16,14 @@ def upsert(target: DataFrame | None, source: DataFrame, keys, keep=()) -> DataFr
     keys = [keys] if isinstance(keys, str) else list(keys)
     if target is None:
         return source
-    cols = target.columns
-    untouched = target.join(source.select(*keys), keys, "left_anti")
-    incoming = source
-    if keep:
-        kept = target.select(*keys, *[F.col(k).alias(f"_keep_{k}") for k in keep])
-        incoming = source.join(kept, keys, "left")
-        for k in keep:
-            incoming = incoming.withColumn(k, F.coalesce(F.col(f"_keep_{k}"), F.col(k)))
-        incoming = incoming.drop(*[f"_keep_{k}" for k in keep])
-    return untouched.unionByName(incoming.select(*cols))
+    old = target.select(*keys, F.struct("*").alias("_old"))
+    new = source.select(*keys, F.struct(*target.columns).alias("_new"))
+    merged = old.join(new, keys, "full")  # one join, so that neither side is worked out twice
+
+    def merge(column: str):
+        if column in keys:
+            return F.col(column)
+        was, now = F.col("_old")[column], F.col("_new")[column]
+        return F.coalesce(was, now) if column in keep else F.when(F.col("_new").isNull(), was).otherwise(now)
+
+    return merged.select(*[merge(c).alias(c) for c in target.columns])

@@ -32,7 +32,9 @@ from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, CUSTOMERS, Feed
 from martwright.sources.files import read_deliveries, read_delivered_file
 
-CONSTANT_TABLES = ("dim_date", "dim_sales_channel", "dim_order_status")
+# Tables that depend on landed feeds alone; without a new delivery of these, a run keeps the last version.
+FEEDS_OF = {"dim_date": (), "dim_sales_channel": (), "dim_order_status": (), "dim_store": ("raw_stores",),
+            "fact_sales_target": ("raw_stores", "raw_sales_targets")}
 # Build steps in dependency levels; the steps of one level run concurrently.
 BUILD_LEVELS = (
     ("customers_clean", "products_clean", "dim_date", "dim_sales_channel", "dim_order_status", "dim_store"),
@@ -249,7 +251,7 @@ class DailyPipeline:
             today = self.store.latest(name, on=day)
             if today:
                 seed[name] = self.store.read_record(today)
-            elif name in CONSTANT_TABLES and rec:
+            elif rec and name in FEEDS_OF and not any(self.store.records("delivery", feed, day) for feed in FEEDS_OF[name]):
                 seed[name] = prior[name]
         logged = self.store.appended("rejected_records", before=day)
         if logged is not None:

@@ -528,6 +528,11 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_history(spark, data_dir).customers.select("customer_id", "effective_from", "customer_key")
 
 
+def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key of every row of the three facts and the daily run that loaded it first."""
+    return daily_history(spark, data_dir).fact_keys()
+
+
 def staging_state_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run day and staging table: rows after the run and rejects first logged by it."""
     so_far = Window.partitionBy("table_name").orderBy("run_date")  # one row for each day

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from martwright.context import DEFAULT_RUN_DATE, RunContext
 from martwright.operators import dimensions as dims
 from martwright.operators import facts, marts, staging
+from martwright.operators.keys import keys_with_gaps, largest_key
 from martwright.operators.upsert import upsert
 
-# Surrogate key column of each dimension with generated keys.
-KEY_COLUMNS = {"dim_store": "store_key", "dim_customer": "customer_key", "dim_product": "product_key"}
+# Surrogate key column of each table with generated keys.
+KEY_COLUMNS = {"dim_store": "store_key", "dim_customer": "customer_key", "dim_product": "product_key",
+               "fact_sales": "sales_key", "fact_returns": "return_key", "fact_sales_target": "target_key"}
 STAGING_TABLES = ("customers_clean", "products_clean", "orders_clean", "order_items_clean", "returns_clean")
 STAGING_KEYS = {"customers_clean": "customer_id", "products_clean": "product_id",
                 "orders_clean": "order_id", "order_items_clean": "order_item_id",
@@ -46,7 +48,7 @@ RECORD_KEYS = {**{name: (key,) for name, key in STAGING_KEYS.items()}, "dim_stor
                "monthly_sales_summary": ("year_number", "month_number", "store_id")}
 # Columns that a run sets for its own sake: stamps, hashes and surrogate keys.
 BOOKKEEPING = ("batch_id", "loaded_at", "first_loaded_on", "refreshed_at", "record_hash", "store_key", "customer_key", "product_key",
-               "channel_key", "status_key")
+               "channel_key", "status_key", "sales_key", "return_key", "target_key")
 REJECT_KEY = ("batch_id", "source_table", "record_key", "rejection_reason")
 
 
@@ -91,7 +93,7 @@ class Warehouse:
         self.prior = prior or {}
         self.sink = sink or Sink()
         self._tables: dict[str, DataFrame] = dict(seed or {})
-        self.key_bases = key_bases or {}  # largest surrogate key of each prior dimension, if known
+        self.key_bases = key_bases or {}  # largest surrogate key of each prior table, if known
         # Raw rows landed for this run only. A reject rule can start to hold only for a
         # newly landed row (parents are never removed and dates only move forward), so
         # rejects not logged before are found by screening these rows alone.
@@ -222,20 +224,22 @@ class Warehouse:
     # -- facts: every produced row is bound to current versions, then upserted
     def _fact(self, name: str, fresh: DataFrame, keys) -> DataFrame:
         fresh = _stamp(fresh, self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
-        current = self.prior.get(name)
+        current, key = self.prior.get(name), KEY_COLUMNS[name]
+        base = self.key_bases[name] if name in self.key_bases else largest_key(current, key)
+        fresh = keys_with_gaps(fresh, key, keys, base)
         if current is not None:
-            fresh = upsert(current.select(*fresh.columns), fresh, keys, keep=("first_loaded_on",))
+            fresh = upsert(current.select(*fresh.columns), fresh, keys, keep=("first_loaded_on", key))
         return self._keep(name, fresh)
 
     def _build_fact_sales(self):
         return self._fact("fact_sales", facts.sales_fact(
             self["order_items_clean"], self["orders_clean"], self["dim_customer"], self["dim_product"],
-            self["dim_store"], self["dim_order_status"], self["dim_sales_channel"]), "order_item_id")
+            self["dim_store"], self["dim_order_status"], self["dim_sales_channel"]), ["order_item_id"])
 
     def _build_fact_returns(self):
         return self._fact("fact_returns", facts.returns_fact(
             self["returns_clean"], self["order_items_clean"], self["orders_clean"], self["dim_customer"],
-            self["dim_product"], self["dim_store"]), "return_id")
+            self["dim_product"], self["dim_store"]), ["return_id"])
 
     def _build_fact_sales_target(self):
         return self._fact("fact_sales_target", facts.targets_fact(
