@@ -54,9 +54,11 @@ def resolve_copies(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     """
     hashed = docs.select(doc_id.alias("doc_id"), text_hash(text).alias("text_sha256"))
     same_row = Window.partitionBy("text_sha256", "doc_id").orderBy("text_sha256")
-    return hashed.join(copy_groups(docs, doc_id, text), "text_sha256", "left").select(
+    # Numbered before the join: its shuffle by text and id spreads a large group, and a join at the end can still be split.
+    numbered = hashed.withColumn("repeat", F.row_number().over(same_row))
+    return numbered.join(copy_groups(docs, doc_id, text), "text_sha256", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")) & (F.row_number().over(same_row) == 1)).alias("kept"),
+        (F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")) & (F.col("repeat") == 1)).alias("kept"),
         "text_sha256")
 
 
