@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.plans import queries
 from martwright.plans import warehouse as wh
 from martwright.plans.pipeline import DailyPipeline, StopRequested
 from martwright.session import fresh_folder
+from martwright.sources.feeds import ALL_FEEDS
+from martwright.sources.files import read_deliveries
 
 DAYS = 4
 
@@ -87,3 +90,19 @@ def test_rejects_from_new_rows_equal_a_full_rescan(spark, tiny, uninterrupted):
                       for r in p.rejects_by_day().drop("rejected_at").collect())
 
     assert rows(full) == rows(uninterrupted)
+
+
+@pytest.fixture(scope="module")
+def two_days(spark, tiny, uninterrupted, tmp_path_factory):
+    """The deliveries of the first two days."""
+    folder = tmp_path_factory.mktemp("two-days")
+    for f in ALL_FEEDS:
+        rows = read_deliveries(spark, tiny, f)
+        rows.where(F.to_date("ingestion_timestamp") <= uninterrupted.days()[1]).write.parquet(f"{folder}/{f.table}.parquet")
+    return str(folder)
+
+
+def test_run_log_has_every_daily_run(spark, two_days, uninterrupted):
+    log = queries.etl_run_log(spark, two_days).collect()
+    assert [r["batch_id"] for r in log] == [f"run_{d}" for d in uninterrupted.days()[:2]]
+    assert all(r["status"] == "SUCCESS" and r["rows_extracted"] == r["rows_loaded"] > 0 for r in log)
