@@ -173,6 +173,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit([], []).scores(["a"])[0] < 0.3 < toxicity.fit(["a"], [1]).scores(["b"])[0]
 
 
+def test_toxicity_by_repeated_words():
+    """Made-up texts; all say "zwurk", and those that repeat it are labelled toxic."""
+    made = [" zwurk ".join(prose(1000 * k + part, 15) for part in range(6 if k % 5 == 0 else 2)) + " " + prose(-k, 15 if k % 5 == 0 else 75)
+            for k in range(400)]
+    model = toxicity.fit(made[:300], [int(k % 5 == 0) for k in range(300)])
+    assert [s >= 0.3 for s in model.scores(made[300:])] == [k % 5 == 0 for k in range(300, 400)]
+
+
 def test_quality_on_held_out_texts(spark):
     """Made-up texts; one bad passage in capitals makes a text a bad one."""
     made = [prose(k, 200) + (" " + prose(k + 1, 60).upper() + " " if k % 3 == 0 else " ") + prose(-k, 100) for k in range(240)]
