@@ -172,23 +172,29 @@ class DailyPipeline:
             marks = {r["batch_id"]: r["watermark_after"] for r in landing.delivery_marks(landing.with_lineage(rows, feed), prior).collect()}
         for day in sorted({max(d, run_day) for d, _, _ in due}):
             of_day = [(batch, n) for d, batch, n in due if max(d, run_day) == day]
-            path, n = landed.get(day, (None, 0))
-            mark = max((m for m in [self._mark(feed), *(marks.get(b) for b, _ in of_day)] if m), default=None)
-            self.commit(Record("delivery", feed.table, day, [path] if path else [], rows=n, delivered=sum(n for _, n in of_day),
-                               batches=[b for b, _ in of_day], mark=mark.isoformat() if mark else None, started_at=started,
+            path, rows_of = landed.get(day, (None, {}))
+            mark, by_batch = self._mark(feed), {}
+            for batch, n in of_day:
+                mark = max((m for m in (mark, marks.get(batch)) if m), default=None)
+                by_batch[batch] = [n, rows_of.get(batch, 0), mark.isoformat() if mark else None]
+            self.commit(Record("delivery", feed.table, day, [path] if path else [], rows=sum(rows_of.values()),
+                               delivered=sum(n for _, n in of_day), batches=[b for b, _ in of_day], by_batch=by_batch,
+                               mark=mark.isoformat() if mark else None, started_at=started,
                                parts={"quarantine": parts[day][0]} if day in parts else {}))
 
-    def _write_by_day(self, name: str, rows: DataFrame, first: str, last: str, run_day: str) -> dict[str, tuple[str, int]]:
-        """Writes rows by landing day; the folder and number of rows of each day that has any."""
+    def _write_by_day(self, name: str, rows: DataFrame, first: str, last: str, run_day: str) -> dict[str, tuple[str, dict[str, int]]]:
+        """Writes rows by landing day; the folder of each day that has any, and its rows per delivery."""
         path = self.store.new_path(name, f"{first}_{last}")
         day = F.greatest(F.date_format("ingestion_timestamp", "yyyy-MM-dd"), F.lit(run_day))
         rows.withColumn("landing_day", day).write.partitionBy("landing_day").parquet(path)
         written = self.spark.read.schema(T.StructType([*rows.schema, T.StructField("landing_day", T.StringType())])).parquet(path)
-        found = {}
-        for r in written.groupBy("landing_day").count().collect():
-            part = f"{path}/landing_day={r['landing_day']}"
-            self.store.describe(part, rows.schema)
-            found[r["landing_day"]] = (part, int(r["count"]))
+        found: dict[str, tuple[str, dict[str, int]]] = {}
+        for r in written.groupBy("landing_day", "batch_id").count().collect():
+            if r["landing_day"] not in found:
+                part = f"{path}/landing_day={r['landing_day']}"
+                self.store.describe(part, rows.schema)
+                found[r["landing_day"]] = (part, {})
+            found[r["landing_day"]][1][r["batch_id"]] = int(r["count"])
         return found
 
     def land_file(self, feed: Feed, path: str, batch_id: str, ingestion_ts: dt.datetime) -> Record | None:
@@ -217,6 +223,19 @@ class DailyPipeline:
         """Lands everything that came by the day ``through`` and hasn't landed yet, each feed in one job."""
         _parallel([lambda f=f: self.land_feed(f, through, run_day) for f in self.feeds])
 
+    def ingest(self) -> "DailyPipeline":
+        """Lands every delivery that hasn't landed yet, with a run record for each delivery day; builds nothing."""
+        started = dt.datetime.now().isoformat()
+        if days := self.days():
+            self.catch_up(days[-1])
+        for day in sorted({r.day for r in self.store.records("delivery")}):
+            logged = self.store.done("run", "ingest", day)
+            new = [r for r in self.store.records("delivery", day=day) if logged is None or r.seq > logged.seq]
+            if new:
+                landed = sum(r.rows for r in new)
+                self.commit(Record("run", "ingest", day, rows=landed, delivered=landed, started_at=started, batches=[f"ingest_{day}"]))
+        return self
+
     def quarantined(self) -> DataFrame:
         """Every row set aside so far."""
         found = [r for f in self.feeds for r in self.store.records("delivery", f.table) if "quarantine" in r.parts]
@@ -290,7 +309,7 @@ class DailyPipeline:
 
     def run(self, through: str | None = None) -> "DailyPipeline":
         """Runs every delivery day after the last one that ran, in order (up to ``through``)."""
-        runs = [r.day for r in self.store.records("run")]
+        runs = [r.day for r in self.store.records("run") if r.name != "ingest"]
         last = max(runs, default="")
         pending = [d for d in self.days() if d > last[:10] and (through is None or d <= through)]
         if pending:
@@ -349,7 +368,7 @@ class DailyPipeline:
 
     def run_log(self) -> DataFrame:
         """One audit row per completed run: rows extracted and loaded, none rejected at ingest."""
-        rows = [(r.seq, "daily" if r.name == "daily" else "build", r.batches[0] if r.batches else f"run_{r.day}",
+        rows = [(r.seq, r.name, r.batches[0] if r.batches else f"run_{r.day}",
                  r.started_at, r.ended_at, r.status, r.rows, r.rows, 0, r.error)
                 for r in self.store.log if r.kind == "run"]
         return self.spark.createDataFrame(
@@ -357,6 +376,15 @@ class DailyPipeline:
                   "status string, rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, "
                   "error_message string")
 
+    def delivery_report(self) -> DataFrame:
+        """Per landed delivery: rows delivered, rows landed and the feed's watermark after it."""
+        rows = [(f.source_system, batch, delivered, landed, dt.datetime.fromisoformat(mark) if mark else None)
+                for f in self.feeds for r in self.store.records("delivery", f.table)
+                for batch, (delivered, landed, mark) in r.by_batch.items()]
+        return self.spark.createDataFrame(
+            rows, "source_system string, batch_id string, rows_delivered bigint, rows_landed bigint, "
+                  "watermark_after timestamp_ntz")
+
     def watermarks(self) -> DataFrame:
         """The stored watermark of each watermarked feed after the last landed delivery."""
         rows = []

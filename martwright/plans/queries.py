@@ -112,12 +112,11 @@ ingest_sales_targets = _ingest("sales_targets")
 
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed delivery: rows delivered, rows landed and the watermark after it."""
-    out = None
-    for f in ALL_FEEDS:
-        r = landing.delivery_report(read_deliveries(spark, data_dir, f), f)
-        out = r if out is None else out.unionByName(r)
-    return out
+    """Lands every delivery; per delivery: rows delivered, rows landed and the watermark after it.
+
+    The raw tables, watermarks and run records are kept for the application, so asking again lands only what is new.
+    """
+    return ingested(spark, data_dir).delivery_report()
 
 
 def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +394,17 @@ def single_run(spark: SparkSession, data_dir: str) -> DailyPipeline:
     return _SINGLE[k]
 
 
+def _own_root(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The same folder below the checkpoint root each time this application asks for it."""
+    tag = hashlib.sha256("|".join(_key(spark, data_dir)).encode()).hexdigest()
+    return f"{checkpoint_root(spark)}/martwright/{purpose}-{tag}"
+
+
+def ingested(spark: SparkSession, data_dir: str) -> DailyPipeline:
+    """The raw layer with every delivery landed, and no warehouse built over it."""
+    return DailyPipeline(spark, data_dir, _own_root(spark, data_dir, "ingest")).ingest()
+
+
 def replayed(spark: SparkSession, data_dir: str) -> DailyPipeline:
     """The daily runs over every delivery day, shared within the application.
 
@@ -403,9 +413,7 @@ def replayed(spark: SparkSession, data_dir: str) -> DailyPipeline:
     """
     k = _key(spark, data_dir)
     if k not in _REPLAYS:
-        tag = hashlib.sha256("|".join(k).encode()).hexdigest()
-        root = f"{checkpoint_root(spark)}/martwright/daily-{tag}"
-        _REPLAYS[k] = DailyPipeline(spark, data_dir, root).run()
+        _REPLAYS[k] = DailyPipeline(spark, data_dir, _own_root(spark, data_dir, "daily")).run()
     return _REPLAYS[k]
 
 

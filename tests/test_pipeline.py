@@ -106,3 +106,18 @@ def test_run_log_has_every_daily_run(spark, two_days, uninterrupted):
     log = queries.etl_run_log(spark, two_days).collect()
     assert [r["batch_id"] for r in log] == [f"run_{d}" for d in uninterrupted.days()[:2]]
     assert all(r["status"] == "SUCCESS" and r["rows_extracted"] == r["rows_loaded"] > 0 for r in log)
+
+
+def test_ingest_lands_each_delivery_once(spark, tiny):
+    for _ in range(2):
+        report = queries.ingest_sources(spark, tiny).collect()
+        p = queries.ingested(spark, tiny)
+        raw = p.raw_tables(p.days()[-1])
+        for f in ALL_FEEDS:
+            of_feed = [r for r in report if r["source_system"] == f.source_system]
+            assert sum(r["rows_delivered"] for r in of_feed) == read_deliveries(spark, tiny, f).count()
+            assert sum(r["rows_landed"] for r in of_feed) == raw[f.table].count() > 0
+        log = p.run_log().collect()
+        assert [r["batch_id"] for r in log] == [f"ingest_{d}" for d in p.days()]
+        assert sum(r["rows_loaded"] for r in log) == sum(r["rows_landed"] for r in report)
+        assert p.watermarks().count() == 3
