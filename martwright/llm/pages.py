@@ -3,15 +3,18 @@
 A few pages of every host are parsed and their trees aligned by simple tree matching. Nodes that are
 the same on all of them are the host's template; the part of the tree that holds the varying slots is where
 the host keeps its articles. That place, and the template nodes inside it, are the host's wrapper. Every page
-then gives the text of that place, without the elements that never hold article text.
+then gives the text of that place, without the elements that never hold article text. Template text is left out
+only if nearly all pages of the host have it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,6 +39,10 @@ OUTSIDE_WORDS = set(
     "modal nav navbar navigation newsletter notice popup promo promotion related reply replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 ARTICLE = {"article", "main"}
+#: The share of a host's pages that must have a text for it to count as template.
+NEARLY_ALL = 0.9
+#: Characters of drawn pages that a task holds before it passes them on.
+HELD_CHARS = 20_000_000
 
 
 class Node:
@@ -211,22 +218,86 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]+)", 1)), F.lit(""))
 
 
+def _draw(frames: Iterator[pd.DataFrame], samples: int) -> Iterator[pd.DataFrame]:
+    """Up to ``samples`` different pages of each host, those whose hash comes first, or more if not all fit in memory."""
+    def held() -> pd.DataFrame:
+        return pd.DataFrame([(h, *page) for h, pages in drawn.items() for page in pages.items()], columns=["host", "hash", "text"])
+
+    drawn: dict[str, dict[int, str]] = {}
+    size = 0
+    for frame in frames:
+        for name, key, text in zip(frame["host"], frame["hash"], frame["text"]):
+            pages = drawn.setdefault(name, {})
+            if key in pages or len(pages) == samples and key > max(pages):
+                continue
+            if len(pages) == samples:
+                size -= len(pages.pop(max(pages)))
+            pages[key] = text
+            size += len(text)
+            if size > HELD_CHARS:
+                yield held()
+                drawn, size = {}, 0
+    yield held()
+
+
+def _by_host(frames: Iterator[pd.DataFrame], samples: int) -> Iterator[tuple[str, list[str]]]:
+    """Each host with its first ``samples`` different pages, from rows in order of host and hash."""
+    current, pages = None, {}
+    for frame in frames:
+        for name, key, text in zip(frame["host"], frame["hash"], frame["text"]):
+            if name != current:
+                if pages:
+                    yield current, list(pages.values())
+                current, pages = name, {}
+            if len(pages) < samples:
+                pages.setdefault(key, text)
+    if pages:
+        yield current, list(pages.values())
+
+
+def _key(name: str, text: str) -> int:
+    """Stands for a text on a host; with empty text, for the host's pages."""
+    return int.from_bytes(hashlib.blake2b(f"{name}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _wrappers(rows: DataFrame, samples: int, largest: int) -> DataFrame:
+    """``host`` and ``wrapper``: induced from some pages, its template texts confirmed by a count over all pages of the host."""
+    def induced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hosts = _by_host(frames, samples)
+        while part := list(islice(hosts, 100)):
+            found = [(name, json.loads(induce(pages))) for name, pages in part]
+            yield pd.DataFrame([(name, w["place"], text, _key(name, text)) for name, w in found for text in ["", *w["template"]]],
+                               columns=["host", "place", "block", "key"])
+
+    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in steps(frames):
+            yield pd.DataFrame({"key": [key for name, page in zip(part["host"], part["text"]) for key in {
+                _key(name, ""), *(_key(name, text) for owner, text in blocks(parse(page)) if text == owner.text())}]}, dtype="int64")
+
+    filled = rows.where("text != ''").select("host", "text")
+    drawn = filled.where(F.length("text") <= largest).withColumn("hash", F.xxhash64("text")).mapInPandas(
+        lambda frames: _draw(frames, samples), "host string, hash long, text string")
+    texts = drawn.repartition("host").sortWithinPartitions("host", "hash").mapInPandas(
+        induced, "host string, place array<string>, block string, key long")
+    counts = filled.mapInPandas(keys, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    found = texts.join(counts, "key").groupBy("host").agg(
+        F.any_value("place").alias("place"), F.max(F.when(F.col("block") == "", F.col("n"))).alias("pages"),
+        F.collect_list(F.struct("block", "n")).alias("found"))
+    template = F.transform(F.filter("found", lambda x: (x["block"] != "") & (x["n"] >= NEARLY_ALL * F.col("pages"))), lambda x: x["block"])
+    return found.select("host", F.to_json(F.struct("place", template.alias("template"))).alias("wrapper"))
+
+
 def extract(pages: DataFrame, page_id: Column, url: Column, page: Column, *, samples: int = 4, largest: int = 200_000) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (blocks joined by line ends, empty if none) of every page; NULL counts as an empty page.
 
-    Wrappers are induced from up to ``samples`` pages a host, of at most ``largest`` characters each. Pages without a
+    Wrappers are induced from up to ``samples`` different pages a host, of at most ``largest`` characters each. Pages without a
     host share one wrapper.
     """
     rows = pages.select(page_id.alias("page_id"), url.alias("url"), F.coalesce(page, F.lit("")).alias("text"), host(url).alias("host"))
-    drawn = [F.min_by("text", F.xxhash64(F.lit(k), "page_id", "url")).alias(f"s{k}") for k in range(samples)]
-    chosen = rows.where(F.length("text").between(1, largest)).groupBy("host").agg(*drawn)
-    wrappers = chosen.select("host", F.array(*[f"s{k}" for k in range(samples)]).alias("samples")).mapInPandas(
-        lambda frames: (pd.DataFrame({"host": f["host"], "wrapper": [induce(list(s)) for s in f["samples"]]}) for f in frames),
-        "host string, wrapper string")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in steps(frames):
             yield part[["page_id", "url"]].assign(text=[main_text(p, w) for p, w in zip(part["text"], part["wrapper"])])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "text", "wrapper").mapInPandas(run, f"page_id {kind}, url string, text string")
+    return rows.join(_wrappers(rows, samples, largest), "host", "left").select("page_id", "url", "text", "wrapper").mapInPandas(run, f"page_id {kind}, url string, text string")

@@ -225,6 +225,20 @@ def test_main_text_without_article_elements(spark):
     assert (found[7], found[8], found[9]) == ("", "plain & simple", "")
 
 
+def test_template_text_is_on_nearly_all_pages_of_a_host(spark):
+    """Made-up pages: hosts of three with a line on every page, and hosts of eight with a paragraph on six."""
+    def page(k, text):
+        return f"<html><body><div><p>{prose(k, 60)}</p><section>{text}</section><p>{prose(-k - 1, 40)}</p></div></body></html>"
+
+    rows = [(k, f"http://few{k // 3}.example/{k}", page(k, "Read more every day")) for k in range(60)]
+    rows += [(k, f"http://many{k // 8}.example/{k}", page(k, "A shared part" if k % 8 < 6 else prose(k, 3))) for k in range(800, 1120)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r["page_id"]: r["text"] for r in pages.extract(df, F.col("page_id"), F.col("url"), F.col("html")).collect()}
+    assert len(found) == len(rows) and all(prose(k, 60) in text for k, text in found.items())
+    assert not [k for k in range(60) if "Read more" in found[k]]
+    assert all(("A shared part" in found[k]) == (k % 8 < 6) for k in range(800, 1120))
+
+
 def test_tree_matching_keeps_order():
     one, other = pages.parse("<div><ul><li>a</ul><h1>t</h1><table></table></div>"), pages.parse("<div><h1>t</h1><ul><li>b</ul><table></table></div>")
     size, pairs = pages.align(one, other)
