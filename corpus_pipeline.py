@@ -29,7 +29,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that SimHash links: the one with the smallest id."""
     groups = simhash.near_groups(docs, F.col("doc_id"), F.col("text"))
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+    kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
     return exact_dedup.keep_rows(docs, F.col("doc_id"), F.xxhash64("text"), kept)
 
 

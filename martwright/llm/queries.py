@@ -108,7 +108,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups that they link."""
-    return simhash.near_groups(_documents(spark, folder), F.col("doc_id"), F.col("text"))
+    return simhash.near_groups(_documents(spark, folder), F.col("doc_id"), F.col("text")).drop("component")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

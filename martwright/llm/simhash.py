@@ -102,10 +102,11 @@ def near_links(prints: DataFrame, radius: int = 3, tile: int = 2048) -> DataFram
 
 
 def near_groups(docs: DataFrame, doc_id: Column, text: Column, *, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id`` and ``text_key``.
+    """One row per document: ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``, ``text_key`` and ``component``.
 
     ``component_id`` is the smallest id that can be reached over fingerprints at most ``radius`` bits apart.
-    Equal fingerprints always link, those of empty texts included.
+    Equal fingerprints always link, those of empty texts included. ``component`` is one of the group's fingerprints and
+    tells groups apart whose ids are NULL or repeated.
     """
     prints = fingerprints(docs, doc_id, text, shingle).checkpoint()
     parts = components(near_links(prints, radius))
@@ -113,4 +114,4 @@ def near_groups(docs: DataFrame, doc_id: Column, text: Column, *, shingle: int =
         parts, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     return prints.join(firsts.select("fingerprint", "component").join(lowest, "component"), "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_key")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_key", "component")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martwright.llm import bpe, exact_dedup, fingerprints, language, mixing, order, pages, quality, simhash, substring_dedup, toxicity
 from martwright.llm.components import components
 from martwright.llm.text import n_words
@@ -112,6 +113,13 @@ def test_simhash_groups(docs, nothing):
     assert simhash.near_groups(nothing, F.col("doc_id"), F.col("text")).count() == 0
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    """Made-up texts: four unlike ones without ids of their own, and a copy of one."""
+    rows = [(None, prose(1, 200)), (None, prose(2, 200)), (7, prose(3, 200)), (7, prose(4, 200)), (8, prose(3, 200))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, f"{ID}, {TEXT}"), "").collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows[:4])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 150)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
