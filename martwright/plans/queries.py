@@ -489,22 +489,20 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve quality rules over the raw layer and the warehouse as the daily runs leave it."""
-    t = daily_history(spark, data_dir)
-    results = quality.run_checks(t.raw["raw_customers"], t.raw["raw_products"], t.raw["raw_orders"], t.raw["raw_order_items"],
-                                 t.customers, t.products, t.sales(first=False), DEFAULT_RUN_DATE)
-    # Results are kept in a table of their own; a failed rule never stops anything.
-    stamped = results.withColumns({"batch_id": F.lit(f"quality_{DEFAULT_RUN_DATE.isoformat()}"), "checked_at": F.current_timestamp()})
-    return Scratch(spark, "quality")("data_quality_result", stamped).select(*quality.RESULT_COLUMNS)
+    """The twelve quality rules over the raw layer and the warehouse that the daily runs stored."""
+    p = replayed(spark, data_dir)
+    raw = p.raw_tables(p.days()[-1])
+    results = quality.run_checks(raw["raw_customers"], raw["raw_products"], raw["raw_orders"], raw["raw_order_items"],
+                                 p.table("dim_customer"), p.table("dim_product"), p.table("fact_sales"), DEFAULT_RUN_DATE)
+    # Results are appended to a table of their own; a failed rule never stops anything.
+    return p.append_quality(results, f"quality_{DEFAULT_RUN_DATE.isoformat()}").select(*quality.RESULT_COLUMNS)
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six invariants between layers after the daily runs."""
-    t = daily_history(spark, data_dir)
-    current = t.customers.where("is_current = 1").select("customer_id", "customer_key")
-    sales = t.sales(first=False).join(current, "customer_id", "left")
-    return quality.reconcile(t.clean("customers_clean"), t.raw["raw_customers"], t.customers, sales, t.clean("order_items_clean"),
-                             marts.daily_sales(sales, first_build(spark, data_dir)["dim_store"]))
+    """Six invariants between the layers that the daily runs stored."""
+    p = replayed(spark, data_dir)
+    return quality.reconcile(p.table("customers_clean"), p.raw_tables(p.days()[-1])["raw_customers"], p.table("dim_customer"),
+                             p.table("fact_sales"), p.table("order_items_clean"), p.table("daily_sales"))
 
 
 # ---- history -----------------------------------------------------------------------------------

@@ -121,3 +121,10 @@ def test_ingest_lands_each_delivery_once(spark, tiny):
         assert [r["batch_id"] for r in log] == [f"ingest_{d}" for d in p.days()]
         assert sum(r["rows_loaded"] for r in log) == sum(r["rows_landed"] for r in report)
         assert p.watermarks().count() == 3
+
+
+def test_checks_read_the_stored_warehouse_and_append_results(spark, two_days):
+    for times in (1, 2):
+        assert queries.run_quality_checks(spark, two_days).count() == 12
+        assert queries.replayed(spark, two_days).store.appended("data_quality_result").count() == 12 * times
+    assert queries.reconcile_warehouse(spark, two_days).count() == 6
