@@ -90,15 +90,17 @@ def likeness(one: str, other: str) -> float:
 def bands(fingerprint: str) -> set[str]:
     """Keys of which texts that are nearly alike share at least one: their digits at a few random steps.
 
-    The steps are drawn from the last whole doubling of the first stretch, and from the one before it for texts
-    that just passed it.
+    Every stretch has bands of its own, so texts that agree in any of them can meet. The steps are drawn from the last
+    whole doubling of a stretch, and from the one before it for texts that just passed it. A last stretch too short for
+    that has none, unless it is the only one.
     """
-    first = fingerprint.split(".")[0]
-    if len(first) < 2 * PER_DOUBLING:
-        return {first}
-    keys, last = set(), len(first) // PER_DOUBLING
-    for level in (last, last - 1):
-        rng = np.random.default_rng(level)
-        for band, places in enumerate(rng.integers(0, level * PER_DOUBLING, (BANDS, BAND_STEPS)).tolist()):
-            keys.add(f"{level}:{band}:" + "".join(first[p] for p in places))
+    keys, stretches = set(), fingerprint.split(".")
+    if len(stretches[0]) < 2 * PER_DOUBLING:
+        return {stretches[0]}
+    for number, shown in enumerate(stretches):
+        last = len(shown) // PER_DOUBLING
+        for level in (last, last - 1) if last >= 2 else ():
+            rng = np.random.default_rng(level)
+            for band, places in enumerate(rng.integers(0, level * PER_DOUBLING, (BANDS, BAND_STEPS)).tolist()):
+                keys.add(f"{number}:{level}:{band}:" + "".join(shown[p] for p in places))
     return keys

@@ -212,6 +212,12 @@ def test_fingerprints():
     assert all(fingerprints.bands(a) & fingerprints.bands(b) for a, b in zip(prints, ends))
 
 
+def test_bands_of_texts_that_differ_in_their_first_stretch():
+    size, rest = fingerprints.STRETCH, prose(50, 9000)
+    one, other, unlike = fingerprints.fingerprints([prose(k, 9000)[:size] + t for k, t in ((51, rest), (52, rest), (53, prose(54, 9000)))])
+    assert fingerprints.bands(one) & fingerprints.bands(other) and not fingerprints.bands(one) & fingerprints.bands(unlike)
+
+
 def test_rows_are_followed_by_the_next(docs, nothing):
     parts = order.followed(docs, F.col("doc_id"), F.col("text")).withColumn("part", F.spark_partition_id()).collect()
     after = {(a["doc_id"], a["text"]): b["doc_id"] for a, b in zip(parts, parts[1:]) if not a["guest"] and a["part"] == b["part"]}
