@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import bpe, exact_dedup, fingerprints, language, mixing, order, pages, quality, simhash, substring_dedup, toxicity
+from martwright.llm import (bpe, collocations, exact_dedup, fingerprints, language, lexical_search, mixing, order, pages, quality, simhash,
+                            substring_dedup, token_counts, toxicity)
 from martwright.llm.text import fold, labelled, n_words, steps
 
 
@@ -121,3 +122,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     table = spark.read.parquet(f"{folder}/pages.parquet")
     return pages.extract(table, F.col("page_id"), F.col("url"), F.col("html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, folder: str, limit: int = 4_096) -> DataFrame:
+    """The size of every document in bytes and sentencepiece tokens, and whether it has more than ``limit`` of these."""
+    docs = _documents(spark, folder)
+    count = token_counts.token_count(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), docs, F.col("text"))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.search(_documents(spark, folder), F.col("doc_id"), F.col("text"), items, F.col("item_id"), F.col("text"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder), F.col("text"), F.col("lang"))
