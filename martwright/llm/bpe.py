@@ -13,13 +13,13 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.text import steps
+from martwright.llm.text import text_steps, with_columns
 
 #: How the rank files' vocabulary splits a text before merging: contractions, then letters, digits or
 #: other signs with the space before them, then white space.
@@ -40,14 +40,14 @@ class Vocabulary:
 
 def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``rows`` with ``text`` replaced by its ``ids``."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = vocabulary.load()
-        for part in steps(frames):
-            ids = [encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in part["text"]]
-            yield part.drop(columns="text").assign(ids=ids)
+        for part, texts in text_steps(batches):
+            ids = [encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in texts]
+            yield with_columns(part, ["text"], ids=pa.array(ids, pa.binary()))
 
     kept = rows.drop("text")
-    return rows.select(*kept.columns, "text").mapInPandas(run, ", ".join(
+    return rows.select(*kept.columns, "text").mapInArrow(run, ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", ids binary")
 
 
@@ -55,15 +55,15 @@ def _seams(overlap: int):
     """Adds to each chunk the boundaries it sees in the overlap before its end and after its start."""
     split = regex.compile(SPLIT)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in steps(frames):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_steps(batches):
             heads, tails = [], []
-            for text, body in zip(part["text"], part["body"]):
+            for text, body in zip(texts, part.column("body").to_pylist()):
                 # the last few characters can split otherwise once more text follows
                 ends = [e for e in (m.end() for m in split.finditer(text)) if e < len(text) - 3 and not text[e - 1].isspace()]
                 heads.append([e for e in ends if e < overlap])
                 tails.append([e - body for e in ends if e >= body])
-            yield part.assign(head=heads, tail=tails)
+            yield with_columns(part, head=pa.array(heads, pa.list_(pa.int32())), tail=pa.array(tails, pa.list_(pa.int32())))
 
     return run
 
@@ -74,7 +74,7 @@ def _pieces(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
     chunks = texts.select("row", "doc_id", "text", F.posexplode(starts).alias("no", "start")).select(
         "row", "doc_id", "no", F.expr(f"substring(text, cast(start + 1 as int), {chunk + overlap})").alias("text"), F.lit(chunk).alias("body"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    seen = chunks.repartition("row", "no").mapInPandas(
+    seen = chunks.repartition("row", "no").mapInArrow(
         _seams(overlap), f"row long, doc_id {kind}, no int, text string, body int, head array<int>, tail array<int>")
     order = Window.partitionBy("row").orderBy("no")
     own = F.array_min(F.array_intersect(F.lag("tail").over(order), "head"))
@@ -107,10 +107,11 @@ def encode(docs: DataFrame, doc_id: Column, text: Column, vocabulary: Vocabulary
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes of all tokens of ``ids``, one after the other."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = vocabulary.load()
-        for frame in frames:
-            yield frame.assign(decoded=[encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in frame["ids"]])
+        for batch in batches:
+            decoded = (encoding.decode_bytes(np.frombuffer(ids.as_py(), "<u4").tolist()) for ids in batch.column("ids"))
+            yield with_columns(batch, decoded=pa.array(decoded, pa.binary()))
 
-    return encoded.mapInPandas(run, ", ".join(
+    return encoded.mapInArrow(run, ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema) + ", decoded binary")

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.text import sample_rows, steps
+from martwright.llm.text import sample_rows, text_steps, with_columns
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -61,12 +61,13 @@ def train(docs: DataFrame, doc_id: Column, text: Column, lang: Column, *, rows:
           grams: int = 100_000, longest: int = 5) -> LanguageModel:
     """Learns from about ``rows`` of the documents with a language; all their words are counted in Spark.
 
-    The model keeps the ``words`` most frequent words and the ``grams`` most frequent n-grams of these.
+    The model keeps ``words`` words, every language's most frequent ones first, and the ``grams`` most frequent n-grams of these.
     """
     known = docs.select(doc_id.alias("id"), text.alias("text"), lang.alias("lang")).where("lang is not null and text is not null")
     counted = sample_rows(known, F.col("id"), rows).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")).groupBy("word", "lang").count()
-    common = counted.orderBy(F.desc("count"), "word", "lang").limit(words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counted.withColumn("place", place).orderBy("place", F.desc("count"), "word", "lang").limit(words).collect()
     languages = sorted({row["lang"] for row in common})
     place = {name: k for k, name in enumerate(languages)}
     by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -98,11 +99,11 @@ def identify(docs: DataFrame, doc_id: Column, text: Column, model: LanguageModel
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(**shared.value)
-        for part in steps(frames):
+        for part, texts in text_steps(batches):
             best, scores = [], []
-            for value in part["text"]:
+            for value in texts:
                 if not known.languages or not any(map(str.isalpha, value)):
                     best.append(UNKNOWN)
                     scores.append(0.0)
@@ -111,7 +112,7 @@ def identify(docs: DataFrame, doc_id: Column, text: Column, model: LanguageModel
                 odds = np.exp(total - total.max())
                 best.append(known.languages[int(odds.argmax())])
                 scores.append(float(odds.max() / odds.sum()))
-            yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": best, "score": scores})
+            yield with_columns(part, ["text"], lang_pred=pa.array(best, pa.string()), score=pa.array(scores, pa.float64()))
 
     slim = docs.select(doc_id.alias("doc_id"), text.alias("text"))
-    return slim.mapInPandas(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return slim.mapInArrow(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")

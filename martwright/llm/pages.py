@@ -17,10 +17,11 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.text import steps
+from martwright.llm.text import steps, text_steps, with_columns
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -295,9 +296,10 @@ def extract(pages: DataFrame, page_id: Column, url: Column, page: Column, *, sam
     """
     rows = pages.select(page_id.alias("page_id"), url.alias("url"), F.coalesce(page, F.lit("")).alias("text"), host(url).alias("host"))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in steps(frames):
-            yield part[["page_id", "url"]].assign(text=[main_text(p, w) for p, w in zip(part["text"], part["wrapper"])])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_steps(batches):
+            found = (main_text(page, wrapper.as_py()) for page, wrapper in zip(texts, part.column("wrapper")))
+            yield with_columns(part, ["text", "wrapper"], text=pa.array(found, pa.string()))
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(_wrappers(rows, samples, largest), "host", "left").select("page_id", "url", "text", "wrapper").mapInPandas(run, f"page_id {kind}, url string, text string")
+    return rows.join(_wrappers(rows, samples, largest), "host", "left").select("page_id", "url", "text", "wrapper").mapInArrow(run, f"page_id {kind}, url string, text string")

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.text import code_points, steps
+from martwright.llm.text import code_points, text_steps
 
 #: Kinds of characters; any other letter counts as lower case, any other sign as the last kind.
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",", "!?", ":;", "'\"-", "()[]{}",
@@ -123,10 +123,10 @@ def quality_score(spark: SparkSession, model: QualityModel):
     """A function of a text column that gives its score (0 to 1, higher: better); NULL counts as empty text."""
     shared = spark.sparkContext.broadcast(vars(model))
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = QualityModel(**shared.value)
         for batch in batches:
-            parts = [known.scores(part["text"].tolist()) for part in steps([pd.DataFrame({"text": batch})])]
-            yield pd.Series(np.concatenate([np.zeros(0), *parts]))
+            parts = [known.scores(texts) for _, texts in text_steps([pa.RecordBatch.from_arrays([batch], ["text"])])]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return F.pandas_udf(score, "double")
+    return F.arrow_udf(score, "double")

@@ -65,10 +65,12 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                              not bands.isdisjoint(fingerprints.bands(near)), not bands.isdisjoint(fingerprints.bands(y.fingerprint))))
             yield pd.DataFrame(rows, columns=columns)
 
-    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+    schema = ("doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
               "near_next double, candidate_edited boolean, candidate_next boolean")
     columns = [field.split()[0] for field in schema.split(", ")]
-    return order.followed(_documents(spark, folder), F.col("doc_id"), F.col("text")).mapInPandas(run, schema)
+    rows = order.followed(_documents(spark, folder), F.col("doc_id"), F.col("text"))
+    # Ids travel as text, since pandas would round those beside a NULL.
+    return rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import components
-from martwright.llm.text import steps
+from martwright.llm.text import text_steps, with_columns
 
 SEED = 42
 
@@ -45,13 +46,13 @@ def fingerprints(docs: DataFrame, doc_id: Column, text: Column, shingle: int = 3
 
     Words are lower-cased (A-Z only); a text of fewer words than ``shingle`` is one shingle.
     """
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in steps(frames):
-            prints = np.array([_fingerprint(t, shingle) for t in part["text"]], np.uint64)
-            yield part[["doc_id", "text_key"]].assign(fingerprint=prints.view(np.int64))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_steps(batches):
+            prints = np.array([_fingerprint(t, shingle) for t in texts], np.uint64)
+            yield with_columns(part, ["text"], fingerprint=pa.array(prints.view(np.int64)))
 
     slim = docs.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return slim.mapInPandas(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, text_key long, fingerprint long")
+    return slim.mapInArrow(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, text_key long, fingerprint long")
 
 
 def _links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

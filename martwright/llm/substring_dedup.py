@@ -18,11 +18,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.text import steps
+from martwright.llm.text import steps, text_steps, with_columns
 
 #: Windows of one document that are looked at together.
 BLOCK = 100_000
@@ -137,19 +138,21 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, *, window: int
     repeats = _repeated_windows(texts.where("doc_id is not null"), window, bitmap_rows).groupBy("doc_id", "text_key").agg(
         F.collect_list("at").alias("repeats"))
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in steps(frames):
-            rows = []
-            for doc_id, text, repeats in zip(part["doc_id"], part["text"], part["repeats"]):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_steps(batches):
+            sizes, removed, left = [], [], []
+            for text, repeats in zip(texts, part.column("repeats")):
                 words = _words(text)
                 kept = words
-                if repeats is not None and len(repeats):
-                    at = np.asarray(repeats)
+                if repeats.as_py():
+                    at = np.asarray(repeats.as_py())
                     edge = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                     kept = [w for w, covered in zip(words, np.cumsum(edge)) if not covered]
-                rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
-            yield out.astype({"doc_id": "Int64"})
+                sizes.append(len(words))
+                removed.append(len(words) - len(kept))
+                left.append(b" ".join(kept).decode("utf-8", "surrogatepass"))
+            yield with_columns(part, ["text", "repeats"], n_words=pa.array(sizes, pa.int64()), n_removed=pa.array(removed, pa.int64()),
+                               kept=pa.array(left, pa.string()))
 
-    return texts.join(repeats, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeats").mapInPandas(
+    return texts.join(repeats, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeats").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")

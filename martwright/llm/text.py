@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Code points that one step inside a task handles at once; it bounds the memory of a Python worker.
 STEP_CHARS = 1_500_000
+SMALL_STEP = 250_000
 
 
 def n_words(text: Column) -> Column:
@@ -77,6 +79,26 @@ def steps(frames: Iterable[pd.DataFrame], chars: int = STEP_CHARS) -> Iterator[p
             yield frame.iloc[a:b]
 
 
+def text_steps(batches: Iterable[pa.RecordBatch], chars: int = SMALL_STEP) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Runs of rows with about ``chars`` code points in ``text``, and these texts; NULL becomes empty text.
+
+    Only one run at a time becomes Python text, and the other columns never do.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // chars
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            run = batch.slice(a, b - a)
+            yield run, [text.as_py() or "" for text in run.column("text")]
+
+
+def with_columns(rows: pa.RecordBatch, drop: Iterable[str] = (), **columns: pa.Array) -> pa.RecordBatch:
+    """``rows`` without some columns and with others behind them."""
+    kept = [k for k, name in enumerate(rows.schema.names) if name not in drop]
+    return pa.RecordBatch.from_arrays([*(rows.column(k) for k in kept), *columns.values()], [*(rows.schema.names[k] for k in kept), *columns])
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array of code points, and where each begins (with the end as last entry)."""
     flat = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)

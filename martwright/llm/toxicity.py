@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.text import code_points, steps
+from martwright.llm.text import code_points, text_steps, with_columns
 
 #: n-grams are hashed to this many places.
 PLACES = 1 << 20
@@ -100,10 +100,10 @@ def score_toxicity(docs: DataFrame, doc_id: Column, text: Column, model: Toxicit
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every row; NULL text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ToxicityModel(**shared.value)
-        for part in steps(frames):
-            yield pd.DataFrame({"doc_id": part["doc_id"], "score": known.scores(part["text"].tolist())})
+        for part, texts in text_steps(batches):
+            yield with_columns(part, ["text"], score=pa.array(known.scores(texts), pa.float64()))
 
     slim = docs.select(doc_id.alias("doc_id"), text.alias("text"))
-    return slim.mapInPandas(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, score double")
+    return slim.mapInArrow(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, score double")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martwright.llm import bpe, exact_dedup, fingerprints, language, mixing, order, pages, quality, simhash, substring_dedup, toxicity
+from martwright.llm import bpe, exact_dedup, fingerprints, language, mixing, order, pages, quality, queries, simhash, substring_dedup, toxicity
 from martwright.llm.components import components
 from martwright.llm.text import n_words
 
@@ -257,3 +257,27 @@ def test_tree_matching_keeps_order():
     one, other = pages.parse("<div><ul><li>a</ul><h1>t</h1><table></table></div>"), pages.parse("<div><h1>t</h1><ul><li>b</ul><table></table></div>")
     size, pairs = pages.align(one, other)
     assert size == 5 and [a.tag for a, _ in pairs].count("ul") == 1 and all(a.label == b.label for a, b in pairs)
+
+
+def test_ids_beside_a_missing_one(spark, tmp_path):
+    """Made-up ids that a floating-point number can't hold."""
+    ids = [None, 2**53 + 1, 2**60 + 7, 5]
+    rows = spark.createDataFrame([(i, prose(k, 80)) for k, i in enumerate(ids)], f"{ID}, {TEXT}").coalesce(1)
+    doc_id, text = F.col("doc_id"), F.col("text")
+    known = bpe.Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    learned = language.train(rows.withColumn("lang", F.lit("a")), doc_id, text, F.col("lang"))
+    html = rows.withColumn("text", F.concat(F.lit("<p>"), text))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    for found in (bpe.decode(bpe.encode(rows, doc_id, text, known, chunk=100, overlap=60), known), language.identify(rows, doc_id, text, learned),
+                  toxicity.score_toxicity(rows, doc_id, text, toxicity.fit(["a"], [1])), simhash.fingerprints(rows, doc_id, text),
+                  substring_dedup.remove_repeats(rows, doc_id, text), pages.extract(html, doc_id, F.lit("http://a.example"), text),
+                  queries.edit_fingerprints(spark, str(tmp_path))):
+        assert sorted((r[0] for r in found.collect()), key=str) == sorted(ids, key=str)
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    """Two made-up languages, one of them on a single row."""
+    rows = [(k, " ".join(f"da{chr(97 + j % 26)}{chr(97 + k)}" for j in range(60)), "big") for k in range(20)] + [(99, "zuzu zozo", "rare")]
+    model = language.train(spark.createDataFrame(rows, f"{ID}, {TEXT}, lang string"), F.col("doc_id"), F.col("text"), F.col("lang"), words=50)
+    found = language.identify(spark.createDataFrame([(1, "zozo")], f"{ID}, {TEXT}"), F.col("doc_id"), F.col("text"), model)
+    assert found.first()["lang_pred"] == "rare"
