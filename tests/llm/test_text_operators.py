@@ -281,3 +281,15 @@ def test_a_rare_language_keeps_its_words(spark):
     model = language.train(spark.createDataFrame(rows, f"{ID}, {TEXT}, lang string"), F.col("doc_id"), F.col("text"), F.col("lang"), words=50)
     found = language.identify(spark.createDataFrame([(1, "zozo")], f"{ID}, {TEXT}"), F.col("doc_id"), F.col("text"), model)
     assert found.first()["lang_pred"] == "rare"
+
+
+def test_one_row_of_each_text(spark, docs, texts, nothing):
+    """Also with a column of maps, which have no order."""
+    mapped = docs.withColumn("more", F.create_map(F.lit("k"), "source"))
+    found = corpus_pipeline.drop_copies(spark, mapped, "")
+    want = {}
+    for row in sorted(docs.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"])):
+        want.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", row["text"] or ""), row["doc_id"])
+    assert found.columns == mapped.columns and sorted(map(str, want.values())) == sorted(str(r["doc_id"]) for r in found.collect())
+    assert corpus_pipeline.drop_near_copies(spark, mapped, "").count() < found.count()
+    assert corpus_pipeline.drop_copies(spark, nothing, "").count() == 0
