@@ -22,8 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text; white space may differ."""
-    kept = exact_dedup.resolve_copies(docs, F.col("doc_id"), F.col("text")).where("kept")
-    return exact_dedup.keep_rows(docs, F.col("doc_id"), exact_dedup.text_hash(F.col("text")), kept.withColumnRenamed("text_sha256", "text_key"))
+    return exact_dedup.distinct_texts(docs, F.col("doc_id"), F.col("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
