@@ -1,4 +1,4 @@
-"""What staging and the quality checks accept in a field, as Column predicates that are never NULL."""
+"""What staging and the quality checks accept in a field, as predicates that are never NULL."""
 
 from __future__ import annotations
 
@@ -13,9 +13,18 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 KNOWN_CURRENCIES = ("USD", "EUR", "GBP")
 
 
+
+def email_sql(column: str) -> str:
+    return f"coalesce({column} RLIKE r'{EMAIL_PATTERN}', false)"
+
+
+def currency_sql(column: str) -> str:
+    return f"coalesce({column} IN {KNOWN_CURRENCIES}, false)"
+
+
 def accepted_email(column: str) -> Column:
-    return F.coalesce(F.col(column).rlike(EMAIL_PATTERN), F.lit(False))
+    return F.expr(email_sql(column))
 
 
 def accepted_currency(column: str) -> Column:
-    return F.coalesce(F.col(column).isin(*KNOWN_CURRENCIES), F.lit(False))
+    return F.expr(currency_sql(column))

@@ -9,18 +9,18 @@ every key of earlier days, and existing keys are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_BUCKETS = 256
 
 
-def _buckets(rows: DataFrame) -> int:
+def bucket_count(spark: SparkSession) -> int:
     """As many buckets as the cluster shuffles into (at least 256), so numbering a large first load spreads over every task.
 
     Keys once given never change, so a different bucket count in a later run is harmless.
     """
-    return max(MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def keys_with_gaps(rows: DataFrame, key_col: str, order_by: list[str], base: int) -> DataFrame:
@@ -29,7 +29,7 @@ def keys_with_gaps(rows: DataFrame, key_col: str, order_by: list[str], base: int
     Buckets count in steps as wide as there are buckets, so no offsets are needed and ``rows`` are worked out only once.
     ``order_by`` must tell rows apart.
     """
-    buckets = _buckets(rows)
+    buckets = bucket_count(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*order_by), F.lit(buckets))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
     return rows.withColumn("_bucket", bucket).withColumn(
@@ -45,7 +45,7 @@ def assign_keys(new_rows: DataFrame, key_col: str, order_by, base: Column | int
     earlier day. ``base`` is the largest key already given (0 when none).
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    buckets = buckets or _buckets(new_rows)
+    buckets = buckets or bucket_count(new_rows.sparkSession)
     day_col = F.col(day) if day else F.lit(0)
     b = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets)).cast("int")
     rows = new_rows.withColumn("_day", day_col).withColumn("_bucket", b)

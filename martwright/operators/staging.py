@@ -10,12 +10,13 @@ bad customer cascades to its orders, lines and returns. Text is copied as landed
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import parse
-from martwright.functions.rules import accepted_currency, accepted_email
+from martwright.functions.rules import currency_sql, email_sql
 from martwright.operators.latest import keep_latest
 from martwright.operators.screen import Rule, null_key_row_id, rejects
 
@@ -51,6 +52,42 @@ R_NO_ITEM = "order_item_id not found in ORDER_ITEMS_CLEAN"
 
 LANDED_ON = "to_date(ingestion_timestamp)"
 
+
+def _missing(flag: str) -> str:
+    """The parent isn't there, or came after the row had landed."""
+    return f"NOT {flag} OR coalesce({flag}_since > {LANDED_ON}, false)"
+
+
+def _number(c: str) -> str:
+    return f"CAST({c} AS {parse.EXACT})"
+
+
+@dataclass(frozen=True)
+class Parent:
+    """A clean table that must hold the row's ``key``; ``flag`` names the column that says so."""
+    table: str
+    key: str
+    flag: str
+
+
+@dataclass(frozen=True)
+class Screening:
+    """What staging does with the landed rows of one feed, as SQL over their text.
+
+    ``sound`` is what a row itself must fulfil to be accepted. ``due`` is the day before which it can't be, and ``parents`` must
+    be there. ``rules`` list (reason, violated when, fields shown); ``{today}`` is the day on which a row is judged.
+    """
+    source: str
+    key: str
+    columns: tuple[str, ...]
+    types: tuple[str, ...]
+    sound: str
+    rules: tuple[tuple[str, str, tuple[str, ...]], ...]
+    parents: tuple[Parent, ...] = ()
+    due: str = ""
+    updated: bool = False  # the latest ``updated_at`` wins, then the latest delivery; otherwise the latest delivery alone
+
+
 # How the columns of each clean table are typed.
 CUSTOMER_TYPES = ("customer_id", "first_name", "last_name", "email", "phone", "city", "country",
                   parse.date_sql("registration_date"), "customer_segment", parse.timestamp_sql("updated_at"))
@@ -66,6 +103,40 @@ RETURN_TYPES = ("return_id", "order_item_id", parse.date_sql("return_date"), "re
                 parse.whole_sql("return_quantity"), parse.money_sql("refund_amount"))
 
 
+SCREENINGS = {
+    "customers_clean": Screening(
+        "RAW.CUSTOMERS", "customer_id", CUSTOMER_COLUMNS, CUSTOMER_TYPES, f"customer_id IS NOT NULL AND {email_sql('email')}", (
+            (R_CUSTOMER_ID_NULL, "customer_id IS NULL", ("first_name", "last_name", "email")),
+            (R_BAD_EMAIL, f"customer_id IS NOT NULL AND NOT {email_sql('email')}", ("email",))), updated=True),
+    "products_clean": Screening(
+        "RAW.PRODUCTS", "product_id", PRODUCT_COLUMNS, PRODUCT_TYPES,
+        f"category IS NOT NULL AND {_number('list_price')} >= 0 AND {_number('unit_cost')} >= 0", (
+            (R_LIST_PRICE, f"{_number('list_price')} < 0", ("list_price",)),
+            (R_UNIT_COST, f"{_number('unit_cost')} < 0", ("unit_cost",)),
+            (R_CATEGORY, "category IS NULL", ("category",))), updated=True),
+    "orders_clean": Screening(
+        "RAW.ORDERS", "order_id", ORDER_COLUMNS, ORDER_TYPES, f"{currency_sql('currency')} AND order_date IS NOT NULL", (
+            (R_ORDER_CUSTOMER_NULL, "customer_id IS NULL", ("customer_id",)),
+            (R_FUTURE, "CAST(order_date AS date) > {today}", ("order_date",)),
+            (R_CURRENCY, f"currency IS NOT NULL AND NOT {currency_sql('currency')}", ("currency",)),
+            (R_NO_CUSTOMER, f"customer_id IS NOT NULL AND ({_missing('_has_customer')})", ("customer_id",))),
+        (Parent("customers_clean", "customer_id", "_has_customer"),), "CAST(order_date AS date)", updated=True),
+    "order_items_clean": Screening(
+        "RAW.ORDER_ITEMS", "order_item_id", ITEM_COLUMNS, ITEM_TYPES, f"{_number('quantity')} > 0 AND {_number('unit_price')} >= 0", (
+            (R_QUANTITY, f"{_number('quantity')} <= 0", ("quantity",)),
+            (R_UNIT_PRICE, f"{_number('unit_price')} < 0", ("unit_price",)),
+            (R_NO_ORDER, _missing("_has_order"), ("order_id",)),
+            (R_NO_PRODUCT, _missing("_has_product"), ("product_id",))),
+        (Parent("orders_clean", "order_id", "_has_order"), Parent("products_clean", "product_id", "_has_product"))),
+    "returns_clean": Screening(
+        "RAW.RETURNS", "return_id", RETURN_COLUMNS, RETURN_TYPES, f"{_number('return_quantity')} > 0 AND {_number('refund_amount')} >= 0", (
+            (R_RETURN_QUANTITY, f"{_number('return_quantity')} <= 0", ("return_quantity",)),
+            (R_REFUND, f"{_number('refund_amount')} < 0", ("refund_amount",)),
+            (R_NO_ITEM, _missing("_has_item"), ("order_item_id",))),
+        (Parent("order_items_clean", "order_item_id", "_has_item"),)),
+}
+
+
 def latest_first() -> list:
     """What decides between accepted rows of a key in the feeds that carry ``updated_at``."""
     return [parse.timestamp("updated_at"), "ingestion_timestamp"]
@@ -87,20 +158,27 @@ def _with_parent(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str)
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def _missing(flag: str) -> Column:
-    """The parent isn't there, or came after the row had landed."""
-    return ~F.col(flag) | F.coalesce(F.col(f"{flag}_since") > F.expr(LANDED_ON), F.lit(False))
+def _rules(name: str, today: str = "") -> list[Rule]:
+    return [Rule(reason, F.expr(violated.replace("{today}", today)), payload) for reason, violated, payload in SCREENINGS[name].rules]
+
+
+def _accept(name: str, raw: DataFrame, parents=(), run_date: dt.date | None = None, judged_on: str | None = None) -> tuple[DataFrame, DataFrame]:
+    screening, today = SCREENINGS[name], f"DATE'{run_date}'"
+    df = _require_key(raw, screening.key)
+    for parent, table in zip(screening.parents, parents):
+        df = _with_parent(df, parent.key, table, parent.key, parent.flag)
+    rej = rejects(df, _rules(name, judged_on or today), screening.source, screening.key)
+    accepted = " AND ".join([screening.sound, *(p.flag for p in screening.parents), *([f"{screening.due} <= {today}"] if screening.due else [])])
+    return df.where(accepted), rej
 
 
 def accept_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    email_ok = accepted_email("email")
-    rules = [Rule(R_CUSTOMER_ID_NULL, F.col("customer_id").isNull(), ("first_name", "last_name", "email")),
-             Rule(R_BAD_EMAIL, F.col("customer_id").isNotNull() & ~email_ok, ("email",))]
+    rules, source = _rules("customers_clean"), SCREENINGS["customers_clean"].source
     with_id = raw.where(F.col("customer_id").isNotNull())
     null_id = raw.where(F.col("customer_id").isNull())
-    rej = rejects(with_id, rules[1:], "RAW.CUSTOMERS", "customer_id").unionByName(
-        rejects(null_id, rules[:1], "RAW.CUSTOMERS", "customer_id", null_key_row_id("customer_id")))
-    return with_id.where(email_ok), rej
+    rej = rejects(with_id, rules[1:], source, "customer_id").unionByName(
+        rejects(null_id, rules[:1], source, "customer_id", null_key_row_id("customer_id")))
+    return with_id.where(SCREENINGS["customers_clean"].sound), rej
 
 
 def stage_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,13 +194,7 @@ def _require_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def accept_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = _require_key(raw, "product_id")
-    lp, uc = parse.number("list_price"), parse.number("unit_cost")
-    rules = [Rule(R_LIST_PRICE, lp < 0, ("list_price",)),
-             Rule(R_UNIT_COST, uc < 0, ("unit_cost",)),
-             Rule(R_CATEGORY, F.col("category").isNull(), ("category",))]
-    rej = rejects(raw, rules, "RAW.PRODUCTS", "product_id")
-    return raw.where(F.col("category").isNotNull() & (lp >= 0) & (uc >= 0)), rej
+    return _accept("products_clean", raw)
 
 
 def stage_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,19 +203,9 @@ def stage_products(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.selectExpr(*PRODUCT_TYPES), rej
 
 
-def accept_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date,
-                  judged_on: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Orders that are acceptable by ``run_date``, and rejects as of ``judged_on`` (``run_date`` by default)."""
-    raw = _require_key(raw, "order_id")
-    od = parse.date("order_date")
-    df = _with_parent(raw, "customer_id", customers, "customer_id", "_has_customer")
-    known = accepted_currency("currency")
-    rules = [Rule(R_ORDER_CUSTOMER_NULL, F.col("customer_id").isNull(), ("customer_id",)),
-             Rule(R_FUTURE, od > (F.lit(run_date) if judged_on is None else judged_on), ("order_date",)),
-             Rule(R_CURRENCY, F.col("currency").isNotNull() & ~known, ("currency",)),
-             Rule(R_NO_CUSTOMER, F.col("customer_id").isNotNull() & _missing("_has_customer"), ("customer_id",))]
-    rej = rejects(df, rules, "RAW.ORDERS", "order_id")
-    return df.where(F.col("_has_customer") & (od <= F.lit(run_date)) & known), rej
+def accept_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date, judged_on: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Orders that are acceptable by ``run_date``, and rejects as of the day ``judged_on`` (SQL; ``run_date`` by default)."""
+    return _accept("orders_clean", raw, [customers], run_date, judged_on)
 
 
 def stage_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -153,16 +215,7 @@ def stage_orders(raw: DataFrame, customers: DataFrame, run_date: dt.date) -> tup
 
 
 def accept_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = _require_key(raw, "order_item_id")
-    qty, price = parse.number("quantity"), parse.number("unit_price")
-    df = _with_parent(raw, "order_id", orders, "order_id", "_has_order")
-    df = _with_parent(df, "product_id", products, "product_id", "_has_product")
-    rules = [Rule(R_QUANTITY, qty <= 0, ("quantity",)),
-             Rule(R_UNIT_PRICE, price < 0, ("unit_price",)),
-             Rule(R_NO_ORDER, _missing("_has_order"), ("order_id",)),
-             Rule(R_NO_PRODUCT, _missing("_has_product"), ("product_id",))]
-    rej = rejects(df, rules, "RAW.ORDER_ITEMS", "order_item_id")
-    return df.where((qty > 0) & (price >= 0) & F.col("_has_order") & F.col("_has_product")), rej
+    return _accept("order_items_clean", raw, [orders, products])
 
 
 def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,14 +226,7 @@ def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def accept_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    raw = _require_key(raw, "return_id")
-    qty, refund = parse.number("return_quantity"), parse.number("refund_amount")
-    df = _with_parent(raw, "order_item_id", items, "order_item_id", "_has_item")
-    rules = [Rule(R_RETURN_QUANTITY, qty <= 0, ("return_quantity",)),
-             Rule(R_REFUND, refund < 0, ("refund_amount",)),
-             Rule(R_NO_ITEM, _missing("_has_item"), ("order_item_id",))]
-    rej = rejects(df, rules, "RAW.RETURNS", "return_id")
-    return df.where((qty > 0) & (refund >= 0) & F.col("_has_item")), rej
+    return _accept("returns_clean", raw, [items])
 
 
 def stage_returns(raw: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,8 +17,10 @@ Steps without a dependency between them run as concurrent Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+import threading
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,9 @@ from pyspark.sql import types as T
 from martwright.context import RunContext
 from martwright.functions import parse
 from martwright.plans import warehouse as wh
+from martwright.plans.changes import CHANGES, DailyChanges
 from martwright.plans.store import Record, TableStore
+from martwright.session import without_compiling
 from martwright.sources import landing
 from martwright.sources.feeds import ALL_FEEDS, CUSTOMERS, Feed
 from martwright.sources.files import read_deliveries, read_delivered_file
@@ -43,7 +47,11 @@ BUILD_LEVELS = (
     ("returns_clean", "fact_sales"),
     ("fact_returns", "rejected_records"),
 )
-KEPT_TABLES = wh.STAGING_TABLES + wh.DIMENSION_TABLES + wh.FACT_TABLES + wh.MART_TABLES
+KEPT_TABLES = wh.STAGING_TABLES + wh.DIMENSION_TABLES + wh.FACT_TABLES + wh.MART_TABLES + CHANGES
+
+#: Days that a catch-up builds side by side, and how many delivered rows still count as few.
+DAYS_AT_ONCE = 3
+FEW_ROWS = 500_000
 
 
 class StopRequested(RuntimeError):
@@ -56,6 +64,65 @@ def _parallel(fns):
             f.result()
 
 
+class EarlierTables(Mapping):
+    """The tables that a run finds: stored ones, or those of a ``previous`` day that is still being built."""
+
+    def __init__(self, store: TableStore, day: str, previous: wh.Warehouse | None):
+        self.store, self.day, self.previous = store, day, previous
+        self._own: dict[str, DataFrame] = {}  # read, or added by this run
+        building = set() if previous is None else {*wh.BUILD_TABLES, *(CHANGES if isinstance(previous, DailyChanges) else ())}
+        self._names = building | {r.name for r in store.records("table") if r.day < day}
+
+    def record(self, name: str) -> Record | None:
+        """The last version's record, once it exists."""
+        if self.previous is not None and name in (*KEPT_TABLES, "rejected_records"):
+            self.previous[name]
+        return self.store.latest(name, before=self.day)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._own:
+            rec = self.record(name)
+            self._own[name] = self.store.appended(name, before=self.day) if name == "rejected_records" else self.store.read_record(rec)
+        return self._own[name]
+
+    def __setitem__(self, name: str, table: DataFrame) -> None:
+        self._own[name] = table
+        self._names.add(name)
+
+    def __contains__(self, name) -> bool:
+        return name in self._names
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def release(self) -> None:
+        """Lets go of the day before, which is complete."""
+        self.previous = None
+
+
+class KeyBases(Mapping):
+    """The largest surrogate key of each earlier table."""
+
+    def __init__(self, prior: EarlierTables):
+        self.prior = prior
+
+    def __getitem__(self, name: str) -> int:
+        if name not in self.prior or (rec := self.prior.record(name)) is None or rec.max_key is None:
+            raise KeyError(name)
+        return rec.max_key
+
+    def __iter__(self):
+        return iter(n for n in wh.KEY_COLUMNS if n in self.prior)
+
+    def __len__(self) -> int:
+        return len(list(iter(self)))
+
+
 class StoreSink(wh.Sink):
     """Writes each table of one run day into the store and commits it."""
 
@@ -95,12 +162,13 @@ class DailyPipeline:
     """Daily runs over the delivery tables in ``data_dir``, with state below ``root``.
 
     ``source`` gives a feed's deliveries if they don't lie in such a table. With ``quarantine``, rows without a
-    readable ``updated_at`` are set aside instead of failing the landing.
+    readable ``updated_at`` are set aside instead of failing the landing. A run works on what its deliveries change; with
+    ``rescan`` it stages all landed rows and binds all facts again, with the same result.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str, stop_hook=None, eager: bool = True, *,
                  feeds: tuple[Feed, ...] = ALL_FEEDS, source: Callable[[Feed], DataFrame] | None = None,
-                 quarantine: bool = False):
+                 quarantine: bool = False, rescan: bool = False):
         self.spark = spark
         self.eager = eager  # start each step when its inputs exist, instead of level by level
         self.data_dir = data_dir
@@ -109,7 +177,9 @@ class DailyPipeline:
         self.feeds = feeds
         self.deliveries = source or (lambda feed: read_deliveries(spark, data_dir, feed))
         self.quarantine = quarantine
+        self.rescan = rescan
         self._schedule = None
+        self._scheduling = threading.Lock()  # feeds land side by side, and one of them asks first
 
     # -- log
     def commit(self, rec: Record) -> Record:
@@ -120,17 +190,18 @@ class DailyPipeline:
     # -- deliveries
     def schedule(self) -> dict[str, dict[str, list[tuple[str, int]]]]:
         """Per feed table and day: the deliveries (batch id, rows), from one small aggregate per feed."""
-        if self._schedule is None:
-            out: dict[str, dict] = {}
-            for f in self.feeds:
-                rows = (self.deliveries(f)
-                        .groupBy(F.to_date("ingestion_timestamp").alias("day"), "batch_id", "ingestion_timestamp")
-                        .count().orderBy("ingestion_timestamp").collect())
-                per_day: dict[str, list] = {}
-                for r in rows:
-                    per_day.setdefault(r["day"].isoformat(), []).append((r["batch_id"], int(r["count"])))
-                out[f.table] = per_day
-            self._schedule = out
+        with self._scheduling:
+            if self._schedule is None:
+                out: dict[str, dict] = {}
+                for f in self.feeds:
+                    rows = (self.deliveries(f)
+                            .groupBy(F.to_date("ingestion_timestamp").alias("day"), "batch_id", "ingestion_timestamp")
+                            .count().orderBy("ingestion_timestamp").collect())
+                    per_day: dict[str, list] = {}
+                    for r in rows:
+                        per_day.setdefault(r["day"].isoformat(), []).append((r["batch_id"], int(r["count"])))
+                    out[f.table] = per_day
+                self._schedule = out
         return self._schedule
 
     def days(self) -> list[str]:
@@ -258,67 +329,86 @@ class DailyPipeline:
                     f"{c} {'timestamp_ntz' if c == 'ingestion_timestamp' else 'string'}" for c in f.landed_columns))
         return out
 
-    def warehouse(self, day: str) -> wh.Warehouse:
-        """The warehouse of ``day``: yesterday's tables as prior, today's committed ones as seed."""
-        prior, seed, bases = {}, {}, {}
-        for name in KEPT_TABLES:
-            rec = self.store.latest(name, before=day)
-            if rec:
-                prior[name] = self.store.read_record(rec)
-                if rec.max_key is not None:
-                    bases[name] = rec.max_key
-            today = self.store.latest(name, on=day)
-            if today:
-                seed[name] = self.store.read_record(today)
-            elif rec and name in FEEDS_OF and not any(self.store.records("delivery", feed, day) for feed in FEEDS_OF[name]):
-                seed[name] = prior[name]
-        logged = self.store.appended("rejected_records", before=day)
-        if logged is not None:
-            prior["rejected_records"] = logged
-        today = self.store.latest("rejected_records", on=day)
-        if today:
-            seed["rejected_records"] = self.store.read_record(today)
-        ctx = RunContext(run_date=dt.date.fromisoformat(day[:10]), batch_id=f"run_{day}")
-        fresh = self.raw_tables(day, only=True) if prior else None
-        return wh.Warehouse(self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, bases, fresh)
+    def warehouse(self, day: str, previous: wh.Warehouse | None = None) -> wh.Warehouse:
+        """The warehouse of ``day``: the last run's tables as prior, today's committed ones as seed.
 
-    def build_day(self, day: str, refresh: bool = True) -> wh.Warehouse:
+        ``previous`` is the day before if it is still being built; its tables are then awaited one by one.
+        """
+        seed = {name: self.store.read_record(rec) for name in (*KEPT_TABLES, "rejected_records") if (rec := self.store.latest(name, on=day))}
+        prior = EarlierTables(self.store, day, previous)
+        landed_today = {r.name for r in self.store.records("delivery", day=day)}
+        unchanged = {name for name, feeds in FEEDS_OF.items() if name in prior and not landed_today & set(feeds)}
+        ctx = RunContext(run_date=dt.date.fromisoformat(day[:10]), batch_id=f"run_{day}")
+        args = (self.spark, self.raw_tables(day), ctx, prior, StoreSink(self, day), seed, KeyBases(prior))
+        if self.rescan or not all(name in prior for name in wh.BUILD_TABLES if name != "rejected_records"):
+            return wh.Warehouse(*args, self.raw_tables(day, only=True) if prior else None, unchanged)
+        earlier = previous.day if previous else max(r.day for r in self.store.records("table") if r.day < day)
+        landed = {b for r in self.store.records("delivery") if r.day < day for b in r.batches}
+        again = any(b in landed for r in self.store.records("delivery", day=day) for b in r.batches)
+        return DailyChanges(*args, self.raw_tables(day, only=True), unchanged, last_run=earlier[:10],
+                            history=lambda: self.raw_tables(earlier), landed_again=again)
+
+    def build_day(self, day: str, refresh: bool = True, w: wh.Warehouse | None = None) -> wh.Warehouse:
         """Builds (and refreshes) one day. Every step starts as soon as its inputs are
         written, as its own Spark job; the warehouse builds each table once."""
-        w = self.warehouse(day)
+        w = w or self.warehouse(day)
         if self.eager:
             names = [n for level in BUILD_LEVELS for n in level] + (list(wh.MART_TABLES) if refresh else [])
             _parallel([lambda n=n: w[n] for n in names])
         else:
             for level in BUILD_LEVELS + ((wh.MART_TABLES,) if refresh else ()):
                 _parallel([lambda n=n: w[n] for n in level])
+        if isinstance(w, DailyChanges):
+            w.close()
         return w
 
-    def refresh_day(self, w: wh.Warehouse) -> None:
-        _parallel([lambda n=n: w[n] for n in wh.MART_TABLES])
-
     def run_day(self, day: str) -> None:
-        if self.store.done("run", "daily", day):
-            return
+        if not self.store.done("run", "daily", day):
+            self.catch_up(day[:10], day)
+            self._run_days([day])
+
+    def _run_days(self, days: list[str]) -> None:
+        """Builds and refreshes landed days, up to ``DAYS_AT_ONCE`` side by side.
+
+        A day's step starts when its own inputs and the day before's version of its table exist. Runs are recorded in order.
+        """
+        previous, recorded = None, None
+        with ThreadPoolExecutor(max_workers=DAYS_AT_ONCE) as pool:
+            running: list[Future] = []
+            for day in days:
+                if len(running) >= DAYS_AT_ONCE:
+                    running[-DAYS_AT_ONCE].result()
+                w = self.warehouse(day, previous)
+                w.day = day
+                recorded = pool.submit(self._finish, day, w, recorded)
+                running.append(recorded)
+                previous = w
+            for run in running:
+                run.result()
+
+    def _finish(self, day: str, w: wh.Warehouse, before: Future | None) -> None:
         started = dt.datetime.now().isoformat()
-        self.catch_up(day[:10], day)
-        self.build_day(day, refresh=True)
+        self.build_day(day, refresh=True, w=w)
+        if before is not None:
+            before.result()
+        w.prior.release()
         landed = sum(r.rows for r in self.store.records("delivery", day=day))
-        self.commit(Record("run", "daily", day, rows=landed, delivered=landed, started_at=started,
-                           batches=[f"run_{day}"]))
+        self.commit(Record("run", "daily", day, rows=landed, delivered=landed, started_at=started, batches=[f"run_{day}"]))
 
     def run(self, through: str | None = None) -> "DailyPipeline":
         """Runs every delivery day after the last one that ran, in order (up to ``through``)."""
         runs = [r.day for r in self.store.records("run") if r.name != "ingest"]
         last = max(runs, default="")
         pending = [d for d in self.days() if d > last[:10] and (through is None or d <= through)]
-        if pending:
-            self.catch_up(pending[-1], pending[0])
-        elif last and (any(self.due(f, last[:10]) for f in self.feeds)
+        if not pending and last and (any(self.due(f, last[:10]) for f in self.feeds)
                        or any(r.day > last and r.day[:10] == last[:10] for r in self.store.records("delivery"))):
             pending = [f"{last[:10]}.{sum(d[:10] == last[:10] for d in runs):03d}"]  # sorts between the last day and the next
-        for day in pending:
-            self.run_day(day)
+        pending = [day for day in pending if not self.store.done("run", "daily", day)]
+        if pending:
+            self.catch_up(pending[-1][:10], pending[0])
+            few = sum(n for per_day in self.schedule().values() for arrived in per_day.values() for _, n in arrived) <= FEW_ROWS
+            with without_compiling(self.spark) if few else nullcontext():
+                self._run_days(pending)
         return self
 
     def run_single(self, run_date: dt.date) -> "DailyPipeline":

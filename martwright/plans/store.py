@@ -115,7 +115,7 @@ class TableStore:
         """Last committed version of table ``name`` (written before day ``before`` or on day ``on``)."""
         recs = [r for r in self.records("table", name)
                 if (before is None or r.day < before) and (on is None or r.day == on)]
-        return recs[-1] if recs else None
+        return max(recs, key=lambda r: (r.day, r.seq), default=None)  # a later day's table can be written first
 
     def table(self, name: str, before: str | None = None) -> DataFrame | None:
         rec = self.latest(name, before)

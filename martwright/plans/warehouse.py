@@ -11,6 +11,7 @@ kept. A ``Sink`` decides what is written and where lineage is cut.
 from __future__ import annotations
 
 import threading
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,18 +87,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], ctx: RunContext | None = None,
                  prior: dict[str, DataFrame] | None = None, sink: Sink | None = None,
                  seed: dict[str, DataFrame] | None = None, key_bases: dict[str, int] | None = None,
-                 fresh_raw: dict[str, DataFrame] | None = None):
+                 fresh_raw: dict[str, DataFrame] | None = None, unchanged: Collection[str] = ()):
         self.spark = spark
         self.raw = raw
         self.ctx = ctx or RunContext(DEFAULT_RUN_DATE)
-        self.prior = prior or {}
+        self.prior = {} if prior is None else prior
         self.sink = sink or Sink()
         self._tables: dict[str, DataFrame] = dict(seed or {})
-        self.key_bases = key_bases or {}  # largest surrogate key of each prior table, if known
+        self.key_bases = {} if key_bases is None else key_bases  # largest surrogate key of each prior table, if known
         # Raw rows landed for this run only. A reject rule can start to hold only for a
         # newly landed row (parents are never removed and dates only move forward), so
         # rejects not logged before are found by screening these rows alone.
         self.fresh_raw = fresh_raw
+        self.unchanged = unchanged  # tables that keep the last run's version
         self._locks: dict[str, threading.Lock] = {}
         self._failures: dict[str, Exception] = {}
         self._guard = threading.Lock()
@@ -116,12 +118,19 @@ class Warehouse:
                 raise self._failures[name]
             if name not in self._tables:
                 try:
-                    self._tables[name] = getattr(self, f"_build_{name}")()
+                    self._tables[name] = self._build(name)
                 except Exception as failure:
                     self._failures[name] = failure
                     raise
         return self._tables[name]
 
+    def _build(self, name: str) -> DataFrame:
+        return self.prior[name] if name in self.unchanged else getattr(self, f"_build_{name}")()
+
+    def _merge(self, name: str, current: DataFrame, new: DataFrame, keys, keep) -> DataFrame:
+        """The next version of table ``name``: ``new`` rows upserted over the ``current`` ones."""
+        return upsert(current.select(*new.columns), new, keys, keep=keep)
+
     def _screened_lock(self, name: str) -> threading.RLock:
         with self._guard:
             return self._locks.setdefault(f"_screened_{name}", threading.RLock())
@@ -157,7 +166,7 @@ class Warehouse:
         clean = _stamp(self._screen(name)[0], self.ctx).withColumn("first_loaded_on", F.lit(self.ctx.run_date))
         current = self.prior.get(name)
         if current is not None:
-            clean = upsert(current.select(*clean.columns), clean, STAGING_KEYS[name], keep=("first_loaded_on",))
+            clean = self._merge(name, current, clean, [STAGING_KEYS[name]], ("first_loaded_on",))
         return self._keep(name, clean)
 
     def rejects_of(self, name: str) -> DataFrame | None:
@@ -228,7 +237,7 @@ class Warehouse:
         base = self.key_bases[name] if name in self.key_bases else largest_key(current, key)
         fresh = keys_with_gaps(fresh, key, keys, base)
         if current is not None:
-            fresh = upsert(current.select(*fresh.columns), fresh, keys, keep=("first_loaded_on", key))
+            fresh = self._merge(name, current, fresh, keys, ("first_loaded_on", key))
         return self._keep(name, fresh)
 
     def _build_fact_sales(self):
