@@ -35,6 +35,7 @@ class Record:
     batches: list[str] = field(default_factory=list)
     files: list[str] = field(default_factory=list)   # delivered files landed with this record
     met: str | None = None     # watermark that the delivery met, ISO timestamp
+    met_by: dict[str, str | None] = field(default_factory=dict)  # the same for each of several deliveries
     by_batch: dict[str, list] = field(default_factory=dict)  # per delivery: rows delivered, rows landed, watermark after it
     parts: dict[str, str] = field(default_factory=dict)  # other tables written with this one
     schemas: dict[str, str] = field(default_factory=dict)  # schema JSON per written folder

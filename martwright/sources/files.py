@@ -43,13 +43,16 @@ def read_json(spark: SparkSession, path: str, columns, multiline: bool | None =
 def read_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     """Reads a UTF-8 CSV with a header row, binding fields by header name.
 
-    Doubled quotes inside quoted cells are unescaped; cells may hold newlines.
+    Doubled quotes inside quoted cells are unescaped; cells may hold newlines. A row with too few or too many
+    cells, as where a file breaks off, fails the job.
     """
     df = (spark.read
           .option("header", True)
           .option("escape", '"')
           .option("multiLine", True)
           .option("inferSchema", False)
+          .option("mode", "FAILFAST")
+          .option("columnPruning", False)
           .csv(path))
     present = set(df.columns)
     return df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c)

@@ -76,28 +76,38 @@ class DeliveryStream:
         batch = batch.persist()
         try:
             for f in self.feeds:
-                landed_ids = {b for r in store.records("delivery", f.table) for b in r.batches}
+                before = store.records("delivery", f.table)
+                files, met = sorted({name for r in before for name in r.files}), {b: m for r in before for b, m in r.met_by.items()}
                 rows = unpack(batch, f)
-                if landed_ids:
-                    rows = rows.where(~F.col("batch_id").isin(sorted(landed_ids)))
-                per_delivery = {r["batch_id"]: int(r["n"]) for r in
-                                rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-                if not per_delivery:
-                    continue
-                marks = [r for r in store.records("delivery", f.table) if r.mark]
-                prior = dt.datetime.fromisoformat(marks[-1].mark) if marks else None
-                extra = [F.max(landing.updated_second()).alias("m")] if f.watermarked else []
-                tag = f"e{epoch:06d}"
-                path, m = store.write(f.table, tag, landing.land(rows, f, prior), *extra)
-                mark = max([x for x in (prior, m.get("m")) if x is not None], default=None)
-                store.commit(Record("delivery", f.table, tag, [path], rows=m["rows"],
-                                    delivered=sum(per_delivery.values()), batches=sorted(per_delivery),
-                                    mark=mark.isoformat() if mark else None))
+                if files:
+                    rows = rows.where(~F.col("source_file").isin(files))
+                found = rows.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+                prior = max((r.mark for r in before if r.mark), default=None)
+                # A later file of a delivery meets the watermark that its first file met.
+                begun = sorted({r["batch_id"] for r in found} & set(met))
+                for batches, mark in [(sorted({r["batch_id"] for r in found} - set(met)), prior), *(([b], met[b]) for b in begun)]:
+                    if batches:
+                        self._land(store, f, rows.where(F.col("batch_id").isin(batches)), [r for r in found if r["batch_id"] in batches], mark, epoch)
         finally:
             batch.unpersist()
         if self.on_batch is not None:
             self.on_batch(epoch)
 
+    def _land(self, store: TableStore, f: Feed, rows: DataFrame, found: list, prior: str | None, epoch: int) -> None:
+        """Lands the new files of some deliveries behind the watermark ``prior``, and notes what each delivery met."""
+        mark, extra = dt.datetime.fromisoformat(prior) if prior else None, []
+        met = {r["batch_id"]: prior for r in found}
+        if f.watermarked:
+            extra = [F.max(landing.updated_second()).alias("m")]
+            if len(met) > 1:
+                marks = landing.delivery_marks(landing.with_lineage(rows, f), mark).select("batch_id", "watermark").collect()
+                met = {r["batch_id"]: r["watermark"].isoformat() if r["watermark"] else None for r in marks}
+        tag = f"e{epoch:06d}"
+        path, m = store.write(f.table, tag, landing.land(rows, f, mark), *extra)
+        mark = max([x for x in (mark, m.get("m")) if x is not None], default=None)
+        store.commit(Record("delivery", f.table, tag, [path], rows=m["rows"], delivered=sum(r["n"] for r in found), batches=sorted(met),
+                            files=sorted({r["source_file"] for r in found}), met_by=met, mark=mark.isoformat() if mark else None))
+
     def run(self) -> "DeliveryStream":
         """Processes every delivery available now, then stops; a rerun resumes from the checkpoint."""
         q = (self._stream().writeStream
@@ -116,7 +126,7 @@ class DeliveryStream:
             recs = store.records("delivery", f.table)
             marks = [r.mark for r in recs if r.mark]
             rows.append((f.source_system, sum(r.rows for r in recs),
-                         dt.datetime.fromisoformat(marks[-1]) if (f.watermarked and marks) else None))
+                         dt.datetime.fromisoformat(max(marks)) if (f.watermarked and marks) else None))
         return self.spark.createDataFrame(rows, "source_system string, rows_landed bigint, watermark timestamp_ntz")
 
     def landed(self, feed: Feed) -> DataFrame | None:

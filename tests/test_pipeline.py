@@ -80,7 +80,7 @@ def test_a_failed_step_is_logged_and_not_committed(spark, tiny):
 
 
 def test_rejects_from_new_rows_equal_a_full_rescan(spark, tiny, uninterrupted):
-    full = DailyPipeline(spark, tiny, fresh_folder(spark, "test-full-rescan"))
+    full = DailyPipeline(spark, tiny, fresh_folder(spark, "test-full-rescan"), rescan=True)
     whole = full.raw_tables
     full.raw_tables = lambda through, only=False: None if only else whole(through)
     full.run(through=uninterrupted.days()[DAYS - 1])

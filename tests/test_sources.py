@@ -97,3 +97,13 @@ def test_json_lines_and_broken_files(spark, tmp_path):
     assert read_json(spark, str(lines), ORDERS.fields).count() == 5
     with pytest.raises(Exception):
         read_json(spark, str(broken), ORDERS.fields).collect()
+
+
+def test_a_csv_file_that_breaks_off_fails(spark, tmp_path):
+    """Made-up stores; the second file ends inside a row."""
+    head, row = ",".join(STORES.fields), 'S1,"Shop, one",OUTLET,Rome,Italy,South,2020-01-01'
+    (tmp_path / "whole.csv").write_text(f"{head}\n{row}\n")
+    (tmp_path / "cut.csv").write_text(f"{head}\n{row}\nS2,Shop two,OUTL")
+    assert read_csv(spark, str(tmp_path / "whole.csv"), STORES.fields).select("store_id").count() == 1
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, str(tmp_path / "cut.csv"), STORES.fields).collect()

@@ -64,3 +64,21 @@ def test_streaming_mart_ends_as_the_batch_build(spark, tiny):
         return tuple("" if v is None else str(v) for v in t)
 
     assert sorted(map(tuple, mart.collect()), key=key) == sorted(map(tuple, batch.collect()), key=key)
+
+
+def test_a_delivery_in_two_files_lands_whole(spark):
+    """Made-up customers; the second file holds a row that is older than the first file's latest."""
+    folder, root = fresh_folder(spark, "test-two-files-src"), fresh_folder(spark, "test-two-files")
+    at = dt.datetime(2026, 5, 2, 3)
+
+    def arrive(name, batch, hour, *rows):
+        fields = [(i, *["x"] * (len(CUSTOMERS.fields) - 2), t, name, at + dt.timedelta(hours=hour), batch) for i, t in rows]
+        spark.createDataFrame(fields, ", ".join(f"{c} string" for c in (*CUSTOMERS.fields, "source_file")) + ", ingestion_timestamp timestamp_ntz, "
+                              "batch_id string").coalesce(1).write.parquet(f"{folder}/{name}")
+        return DeliveryStream(spark, {CUSTOMERS.table: f"{folder}/*"}, root, (CUSTOMERS,)).run()
+
+    arrive("a", "b1", 0, ("C1", "2026-05-01T10:00:00"))
+    arrive("b", "b2", 1, ("C2", "2026-05-02T12:00:00"))
+    s = arrive("c", "b2", 1, ("C3", "2026-05-02T11:00:00"), ("C4", "2026-05-01T09:00:00"))
+    assert sorted(r["customer_id"] for r in s.landed(CUSTOMERS).collect()) == ["C1", "C2", "C3"]
+    assert s.totals().first()["watermark"] == dt.datetime(2026, 5, 2, 12)
