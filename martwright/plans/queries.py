@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -498,6 +498,19 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.append_quality(results, f"quality_{DEFAULT_RUN_DATE.isoformat()}").select(*quality.RESULT_COLUMNS)
 
 
+def custom_quality_rules(spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule] = quality.PARENT_RULES) -> DataFrame:
+    """A caller's own quality rules over the landed feeds (``RAW.ORDERS``) and the built warehouse (``DWH.FACT_SALES``).
+
+    The warehouse is built only if a rule names one of its tables.
+    """
+    named = set().union(*(r.tables for r in rules))
+    p = ingested(spark, data_dir) if all(name.startswith("RAW.") for name in named) else single_run(spark, data_dir)
+    raw = p.raw_tables(DEFAULT_RUN_DATE.isoformat())
+    tables = {name: raw[name.replace(".", "_").lower()] if name.startswith("RAW.") else p.table(name.removeprefix("DWH.").lower()) for name in named}
+    results = quality.check_rules(spark, tables, rules)
+    return p.append_quality(results, f"rules_{DEFAULT_RUN_DATE.isoformat()}").select(*quality.RESULT_COLUMNS)
+
+
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six invariants between the layers that the daily runs stored."""
     p = replayed(spark, data_dir)
