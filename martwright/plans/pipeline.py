@@ -257,7 +257,10 @@ class DailyPipeline:
         """Writes rows by landing day; the folder of each day that has any, and its rows per delivery."""
         path = self.store.new_path(name, f"{first}_{last}")
         day = F.greatest(F.date_format("ingestion_timestamp", "yyyy-MM-dd"), F.lit(run_day))
-        rows.withColumn("landing_day", day).write.partitionBy("landing_day").parquet(path)
+        by_day = rows.withColumn("landing_day", day)
+        if first != last:  # or else every task writes a file for every day; large days are still split
+            by_day = by_day.hint("rebalance", F.col("landing_day"))
+        by_day.write.partitionBy("landing_day").parquet(path)
         written = self.spark.read.schema(T.StructType([*rows.schema, T.StructField("landing_day", T.StringType())])).parquet(path)
         found: dict[str, tuple[str, dict[str, int]]] = {}
         for r in written.groupBy("landing_day", "batch_id").count().collect():
