@@ -107,3 +107,15 @@ def test_changed_rows_compare_nulls_and_ignore_bookkeeping(spark):
     before = spark.createDataFrame([(1, None, 1), (2, "a", 1), (3, None, 1), (4, "x", 1)], columns)
     after = spark.createDataFrame([(1, None, 2), (2, "b", 2), (3, "c", 2), (5, "x", 2)], columns)
     assert changed_rows(before, after, ("id",), ("stamp",)).first()["rows_changed"] == 2
+
+
+def test_deliveries_that_land_on_one_day_are_written_where_they_are_read(spark):
+    rows = [customer(f"C{i}", "2026-05-01T00:00:00", f"b{i % 2}", dt.datetime(2026, 5, 1 + i % 2)) for i in range(40)]
+    rows = [r for r in rows if r[-1] == "b0"] + [(*r[:9], "2026-05-02T00:00:00", *r[10:]) for r in rows if r[-1] == "b1"]
+    p = DailyPipeline(spark, "", fresh_folder(spark, "one-landing-day"), feeds=(CUSTOMERS,),
+                      source=lambda feed: spark.createDataFrame(rows, COLUMNS).repartition(4))
+    p.catch_up("2026-05-02", "2026-05-03")
+    record, = p.store.records("delivery")
+    stored = p.store.read(record.paths)
+    assert record.day == "2026-05-03" and stored.count() == 40 == record.rows
+    assert len(stored.inputFiles()) == 4  # one for each task that read; a single task would have to sort the whole feed
