@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from martwright.operators import dimensions as dims
 from martwright.operators import facts, marts, staging
-from martwright.operators.keys import assign_keys
+from martwright.operators.keys import assign_keys, keys_with_gaps
 from martwright.operators.latest import keep_latest
 from martwright.operators.upsert import upsert
 from martwright.sources import landing
@@ -199,3 +199,20 @@ def test_line_arriving_before_its_order_is_accepted_on_the_next_run(spark):
     orders = spark.createDataFrame([("O9",)], "order_id string")
     clean, rej = staging.stage_order_items(raw, orders, products)
     assert [r["order_item_id"] for r in clean.collect()] == ["I1"] and rej.count() == 0
+
+
+def test_fact_keys_need_no_shuffle(spark):
+    keyed = keys_with_gaps(spark.range(0, 1000, 1, 7), "key", 41)
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
+    keys = [r["key"] for r in keyed.collect()]
+    assert len(set(keys)) == 1000 and min(keys) == 42
+
+
+def test_lines_are_screened_without_their_record_hash(spark):
+    lines = spark.createDataFrame(
+        [("L1", "O1", "P1", "2", "5.00", "0", "0"), ("L2", None, "P1", "1", "5.00", "0", "0"), ("L3", "O1", "P9", "1", "5.00", "0", "0")],
+        ", ".join(f"{c} string" for c in staging.ITEM_COLUMNS)).selectExpr("*", "TIMESTAMP_NTZ'2026-05-01 00:00:00' AS ingestion_timestamp", "'b1' AS batch_id")
+    clean, rejected = staging.stage_order_items(lines, spark.sql("SELECT 'O1' AS order_id"), spark.sql("SELECT 'P1' AS product_id"))
+    assert [r["order_item_id"] for r in clean.collect()] == ["L1"]
+    assert sorted((r["record_key"], r["rejection_reason"]) for r in rejected.collect()) == [
+        ("L2", staging.R_NO_ORDER), ("L3", staging.R_NO_PRODUCT)]
