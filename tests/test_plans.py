@@ -2,6 +2,8 @@
 
 from martwright.operators import layout, marts
 from martwright.plans import queries
+from martwright.plans.materialize import Scratch
+from martwright.plans.store import TableStore
 from martwright.session import fresh_folder
 
 
@@ -46,3 +48,19 @@ def test_sales_fact_build_has_no_nested_loop_join(spark, tiny):
     df.count()
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_hashes_are_stored_as_bytes_and_read_as_text(spark):
+    store = TableStore(spark, fresh_folder(spark, "test-store"))
+    rows = spark.sql("SELECT 'a' AS id, sha2('a', 256) AS record_hash UNION ALL SELECT 'b', NULL")
+    path, _ = store.write("raw_orders", "2026-05-01", rows)
+    assert dict(spark.read.parquet(path).dtypes)["record_hash"] == "binary"
+    older = store.new_path("raw_orders", "2026-04-30")  # a folder that holds the text
+    rows.write.parquet(older)
+    store.describe(older, rows.schema)
+    expected = sorted(map(tuple, rows.collect()))
+    for paths in ([path], [older], [older, path]):
+        assert sorted(map(tuple, store.read(paths, store.schema_of(paths[0])).collect())) == sorted(expected * len(paths))
+    scratch = Scratch(spark, "test-scratch")
+    assert sorted(map(tuple, scratch("orders", rows).collect())) == expected
+    assert dict(spark.read.parquet(f"{scratch.root}/orders").dtypes)["record_hash"] == "binary"
