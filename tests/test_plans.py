@@ -5,6 +5,9 @@ from martwright.plans import queries
 from martwright.plans.materialize import Scratch
 from martwright.plans.store import TableStore
 from martwright.session import fresh_folder
+from martwright.sources import landing
+from martwright.sources.feeds import ORDER_ITEMS
+from martwright.sources.files import read_deliveries
 
 
 def _plan(df):
@@ -64,3 +67,12 @@ def test_hashes_are_stored_as_bytes_and_read_as_text(spark):
     scratch = Scratch(spark, "test-scratch")
     assert sorted(map(tuple, scratch("orders", rows).collect())) == expected
     assert dict(spark.read.parquet(f"{scratch.root}/orders").dtypes)["record_hash"] == "binary"
+
+
+def test_a_build_works_out_record_hashes_only_where_they_are_read(spark, tiny):
+    landed = queries.first_build(spark, tiny)["raw_order_items"]
+    hashed = landing.land(read_deliveries(spark, tiny, ORDER_ITEMS), ORDER_ITEMS)
+    assert landed.columns == hashed.columns
+    assert landed.exceptAll(hashed).count() == 0 and hashed.exceptAll(landed).count() == 0
+    assert "record_hash" not in spark.read.parquet(*landed.inputFiles()).columns
+    assert "sha2" in _plan(landed) and "sha2" not in _plan(landed.drop("record_hash"))
