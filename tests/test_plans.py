@@ -1,6 +1,6 @@
 """Physical plans: no Python in the hot path, pruning and pushdown reach the scan."""
 
-from martwright.operators import layout, marts
+from martwright.operators import facts, layout, marts
 from martwright.plans import queries
 from martwright.plans.materialize import Scratch
 from martwright.plans.store import TableStore
@@ -14,6 +14,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _joined(df):
+    """The columns on the left side of every join of a plan."""
+    def walk(node):
+        inputs = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            yield {inputs[0].output().apply(i).name() for i in range(inputs[0].output().size())}
+        for one in inputs:
+            yield from walk(one)
+    return list(walk(df._jdf.queryExecution().optimizedPlan()))
+
+
 def test_marts_run_without_python(spark, tiny):
     for name in ("daily_sales", "customer_360_summary", "monthly_product_performance", "kpis"):
         plan = _plan(getattr(queries, name)(spark, tiny))
@@ -44,7 +55,6 @@ def test_no_nested_loop_or_cartesian_joins(spark, tiny):
 
 
 def test_sales_fact_build_has_no_nested_loop_join(spark, tiny):
-    from martwright.operators import facts
     w = queries.first_build(spark, tiny)
     df = facts.sales_fact(w["order_items_clean"], w["orders_clean"], w["dim_customer"], w["dim_product"],
                           w["dim_store"], w["dim_order_status"], w["dim_sales_channel"])
@@ -76,3 +86,10 @@ def test_a_build_works_out_record_hashes_only_where_they_are_read(spark, tiny):
     assert landed.exceptAll(hashed).count() == 0 and hashed.exceptAll(landed).count() == 0
     assert "record_hash" not in spark.read.parquet(*landed.inputFiles()).columns
     assert "sha2" in _plan(landed) and "sha2" not in _plan(landed.drop("record_hash"))
+
+
+def test_lines_move_for_their_product_and_order_only(spark, tiny):
+    w = queries.first_build(spark, tiny)
+    df = facts.sales_fact(w["order_items_clean"], w["orders_clean"], w["dim_customer"], w["dim_product"],
+                          w["dim_store"], w["dim_order_status"], w["dim_sales_channel"])
+    assert sum("order_item_id" in columns for columns in _joined(df)) == 2
