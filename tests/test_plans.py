@@ -1,6 +1,6 @@
 """Physical plans: no Python in the hot path, pruning and pushdown reach the scan."""
 
-from martwright.operators import facts, layout, marts
+from martwright.operators import facts, layout, marts, staging
 from martwright.plans import queries
 from martwright.plans.materialize import Scratch
 from martwright.plans.store import TableStore
@@ -93,3 +93,10 @@ def test_lines_move_for_their_product_and_order_only(spark, tiny):
     df = facts.sales_fact(w["order_items_clean"], w["orders_clean"], w["dim_customer"], w["dim_product"],
                           w["dim_store"], w["dim_order_status"], w["dim_sales_channel"])
     assert sum("order_item_id" in columns for columns in _joined(df)) == 2
+
+
+def test_rejects_meet_a_parent_with_its_own_fields_only(spark, tiny):
+    w = queries.first_build(spark, tiny)
+    _, rejects = staging.stage_order_items(w["raw_order_items"], w["orders_clean"], w["products_clean"])
+    lines = [columns for columns in _joined(rejects) if "order_item_id" in columns]
+    assert len(lines) == 2 and not any({"order_id", "product_id"} <= columns or "quantity" in columns for columns in lines)
