@@ -3,6 +3,7 @@
 from martwright.operators import facts, layout, marts, staging
 from martwright.plans import queries
 from martwright.plans.materialize import Scratch
+from martwright.plans.pipeline import DailyPipeline
 from martwright.plans.store import TableStore
 from martwright.session import fresh_folder
 from martwright.sources import landing
@@ -100,3 +101,15 @@ def test_rejects_meet_a_parent_with_its_own_fields_only(spark, tiny):
     _, rejects = staging.stage_order_items(w["raw_order_items"], w["orders_clean"], w["products_clean"])
     lines = [columns for columns in _joined(rejects) if "order_item_id" in columns]
     assert len(lines) == 2 and not any({"order_id", "product_id"} <= columns or "quantity" in columns for columns in lines)
+
+
+def test_landed_feeds_store_no_record_hash(spark, tiny):
+    p = DailyPipeline(spark, tiny, fresh_folder(spark, "test-landed"), feeds=(ORDER_ITEMS,))
+    p.catch_up(p.days()[-1])
+    paths = [path for r in p.store.records("delivery") for path in r.paths]
+    assert "record_hash" not in spark.read.parquet(*paths).columns
+    landed, hashed = p.raw_tables(p.days()[-1])["raw_order_items"], landing.land(read_deliveries(spark, tiny, ORDER_ITEMS), ORDER_ITEMS)
+    assert landed.columns == hashed.columns
+    assert landed.exceptAll(hashed).count() == 0 and hashed.exceptAll(landed).count() == 0
+    older, _ = p.store.write("raw_order_items", "2026-04-30", hashed)  # a folder that holds the hashes
+    assert p.store.read([older, *paths], p.store.schema_of(older), without=("record_hash",)).count() == 2 * hashed.count()
