@@ -89,11 +89,11 @@ def test_a_build_works_out_record_hashes_only_where_they_are_read(spark, tiny):
     assert "sha2" in _plan(landed) and "sha2" not in _plan(landed.drop("record_hash"))
 
 
-def test_lines_move_for_their_product_and_order_only(spark, tiny):
+def test_rows_meet_a_parent_without_a_second_copy_of_its_key(spark, tiny):
     w = queries.first_build(spark, tiny)
-    df = facts.sales_fact(w["order_items_clean"], w["orders_clean"], w["dim_customer"], w["dim_product"],
-                          w["dim_store"], w["dim_order_status"], w["dim_sales_channel"])
-    assert sum("order_item_id" in columns for columns in _joined(df)) == 2
+    clean, _ = staging.stage_order_items(w["raw_order_items"], w["orders_clean"], w["products_clean"])
+    lines = [columns for columns in _joined(clean) if "order_item_id" in columns]
+    assert len(lines) == 2 and not any("_jk" in columns for columns in lines)
 
 
 def test_rejects_meet_a_parent_with_its_own_fields_only(spark, tiny):
