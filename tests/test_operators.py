@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from martwright.operators import dimensions as dims
-from martwright.operators import facts, marts, staging
+from martwright.operators import facts, marts, scd2, staging, timeline
 from martwright.operators.keys import assign_keys, keys_with_gaps
 from martwright.operators.latest import keep_latest
 from martwright.operators.upsert import upsert
@@ -216,3 +216,18 @@ def test_lines_are_screened_without_their_record_hash(spark):
     assert [r["order_item_id"] for r in clean.collect()] == ["L1"]
     assert sorted((r["record_key"], r["rejection_reason"]) for r in rejected.collect()) == [
         ("L2", staging.R_NO_ORDER), ("L3", staging.R_NO_PRODUCT)]
+
+
+def _text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_states_of_a_key_move_its_rows_once(spark):
+    items = [("L1", "1", 1), ("L1", "2", 2), ("L1", "2", 3), ("L1", "4", 3), ("L2", "1", 2)]
+    landed = spark.createDataFrame([(i, "O1", "P1", q, "5.00", "0", "0", dt.datetime(2026, 5, d, 1)) for i, q, d in items],
+                                   ", ".join(f"{c} string" for c in staging.ITEM_COLUMNS) + ", ingestion_timestamp timestamp_ntz")
+    found = timeline.states(landed, "order_item_id", staging.ITEM_COLUMNS, staging.ITEM_TYPES, ["ingestion_timestamp"])
+    assert _text(found).count("Exchange") == 1
+    day = lambda d: dt.date(2026, 5, d)
+    assert sorted((r["order_item_id"], r["valid_from"], r["valid_to"], r["quantity"]) for r in found.collect()) == [
+        ("L1", day(1), day(2), 1), ("L1", day(2), day(3), 2), ("L1", day(3), None, 4), ("L2", day(2), None, 1)]
