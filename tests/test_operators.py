@@ -231,3 +231,14 @@ def test_states_of_a_key_move_its_rows_once(spark):
     day = lambda d: dt.date(2026, 5, d)
     assert sorted((r["order_item_id"], r["valid_from"], r["valid_to"], r["quantity"]) for r in found.collect()) == [
         ("L1", day(1), day(2), 1), ("L1", day(2), day(3), 2), ("L1", day(3), None, 4), ("L2", day(2), None, 1)]
+
+
+def test_restatements_pick_the_first_and_last_cost(spark):
+    lines = spark.sql("""SELECT * FROM VALUES ('L1', 'P1', 3L, 9.00, 0.00, 2.00, DATE'2026-05-01', DATE'2026-05-02'),
+                                              ('L1', 'P1', 4L, 9.00, 0.00, 2.00, DATE'2026-05-03', DATE'2026-05-09')
+                         AS t(order_item_id, product_id, quantity, unit_price, discount_amount, tax_amount, first_day, last_day)""")
+    costs = spark.sql("""SELECT * FROM VALUES ('P1', 4.00, DATE'2026-05-01', DATE'2026-05-04'), ('P1', 5.00, DATE'2026-05-05', NULL)
+                         AS t(product_id, unit_cost, effective_from, effective_to)""")
+    found = timeline.restatements(lines, costs)
+    assert [(r["first_day"].day, float(r["first_cost"]), float(r["first_profit"]), float(r["final_cost"]), float(r["final_profit"]))
+            for r in found.collect()] == [(1, 12.0, 17.0, 20.0, 18.0)]
