@@ -123,6 +123,15 @@ def test_ingest_lands_each_delivery_once(spark, tiny):
         assert p.watermarks().count() == 3
 
 
+def test_watermarks_need_no_warehouse(spark, tiny, monkeypatch):
+    monkeypatch.setattr(queries, "single_run", None)
+    latest = {}
+    for r in queries.ingest_sources(spark, tiny).where("watermark_after IS NOT NULL").collect():
+        latest[r["source_system"]] = max(r["watermark_after"], latest.get(r["source_system"], r["watermark_after"]))
+    marks = queries.feed_watermarks(spark, tiny).collect()
+    assert len(marks) == 3 and {r["source_name"]: r["last_successful_timestamp"] for r in marks} == latest
+
+
 def test_checks_read_the_stored_warehouse_and_append_results(spark, two_days):
     for times in (1, 2):
         assert queries.run_quality_checks(spark, two_days).count() == 12
