@@ -242,3 +242,14 @@ def test_restatements_pick_the_first_and_last_cost(spark):
     found = timeline.restatements(lines, costs)
     assert [(r["first_day"].day, float(r["first_cost"]), float(r["first_profit"]), float(r["final_cost"]), float(r["final_profit"]))
             for r in found.collect()] == [(1, 12.0, 17.0, 20.0, 18.0)]
+
+
+def test_sales_keep_the_keys_of_their_lines(spark):
+    lines = spark.sql("""SELECT * FROM VALUES ('L1', 'O1', 'P1', 2L, 5.00, 0.00, 0.00, 7L), ('L2', 'O2', 'P1', 1L, 5.00, 0.00, 0.00, 8L)
+                         AS t(order_item_id, order_id, product_id, quantity, unit_price, discount_amount, tax_amount, sales_key)""")
+    orders = spark.sql("""SELECT * FROM VALUES ('O1', 'C1', 'S1', DATE'2026-05-01', 'PLACED'), ('O2', 'C9', 'S1', DATE'2026-05-01', 'PLACED')
+                          AS t(order_id, customer_id, store_id, order_date, order_status)""")
+    sales = facts.sales_fact(lines, orders, spark.sql("SELECT 'C1' AS customer_id, 1L AS customer_key, 1 AS is_current"),
+                             spark.sql("SELECT 'P1' AS product_id, 1L AS product_key, 3.00 AS unit_cost, 1 AS is_current"),
+                             spark.sql("SELECT 'S1' AS store_id, 1L AS store_key"), dims.order_statuses(spark), dims.channels(spark))
+    assert [(r["order_item_id"], r["sales_key"], r["customer_key"]) for r in sales.collect()] == [("L1", 7, 1)]
