@@ -253,3 +253,12 @@ def test_sales_keep_the_keys_of_their_lines(spark):
                              spark.sql("SELECT 'P1' AS product_id, 1L AS product_key, 3.00 AS unit_cost, 1 AS is_current"),
                              spark.sql("SELECT 'S1' AS store_id, 1L AS store_key"), dims.order_statuses(spark), dims.channels(spark))
     assert [(r["order_item_id"], r["sales_key"], r["customer_key"]) for r in sales.collect()] == [("L1", 7, 1)]
+
+
+def test_a_first_dimension_is_hashed_after_its_rows_moved(spark):
+    clean = spark.createDataFrame([("C1", *"abcdefgh")], ", ".join(f"{c} string" for c in ("customer_id", *dims.CUSTOMER_ATTRIBUTES)))
+    versions = dims.load_customers(clean, None, dt.date(2026, 5, 1))
+    plan = _text(versions)
+    assert 0 < plan.index("sha2(") < plan.index("Exchange")
+    expected = clean.select(scd2.joined_text_hash(dims.CUSTOMER_TRACKED).alias("h")).first()["h"]
+    assert versions.first()["record_hash"] == expected

@@ -113,3 +113,9 @@ def test_landed_feeds_store_no_record_hash(spark, tiny):
     assert landed.exceptAll(hashed).count() == 0 and hashed.exceptAll(landed).count() == 0
     older, _ = p.store.write("raw_order_items", "2026-04-30", hashed)  # a folder that holds the hashes
     assert p.store.read([older, *paths], p.store.schema_of(older), without=("record_hash",)).count() == 2 * hashed.count()
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark):
+    store = TableStore(spark, fresh_folder(spark, "test-store"))
+    path, _ = store.write("orders_clean", "2026-05-01", spark.range(3))
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(path).inputFiles())
